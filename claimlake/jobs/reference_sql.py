@@ -282,6 +282,46 @@ FORMULARY_IN_PLACE = ONE_DRUG_PER_CODE
 
 PRESCRIBER_SNAPSHOT = ONE_PRESCRIBER_PER_KEY
 
+_EVENT_TS = "json_extract_string(j, '$.event_timestamp')"
+
+PARSED_EVENTS = f"""
+SELECT event_seq, enqueued_at,
+  json_extract_string(j, '$.event_id') AS event_id,
+  json_extract_string(j, '$.event_type') AS event_type,
+  json_extract_string(j, '$.fill_id') AS fill_id,
+  json_extract_string(j, '$.pharmacy_id') AS pharmacy_id,
+  json_extract_string(j, '$.status') AS status,
+  CASE WHEN regexp_full_match({_EVENT_TS}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z')
+    THEN try_strptime({_EVENT_TS}, '%Y-%m-%dT%H:%M:%SZ') END AS event_timestamp,
+  payload AS _raw
+FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT' THEN payload END AS j FROM pos_events)
+"""
+
+EVENT_INGEST = PARSED_EVENTS
+
+EVENT_DEDUPE = f"""
+SELECT event_id, event_type, fill_id, pharmacy_id, status, event_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_seq) AS rn
+  FROM ({PARSED_EVENTS}) WHERE event_id IS NOT NULL AND event_timestamp IS NOT NULL) WHERE rn = 1
+"""
+
+HOURLY_STATUS = f"""
+SELECT pharmacy_id, date_trunc('hour', event_timestamp) AS window_start,
+  count(*) FILTER (WHERE status = 'APPROVED') AS approved, count(*) FILTER (WHERE status = 'REJECTED') AS rejected,
+  count(*) AS events
+FROM ({EVENT_DEDUPE}) GROUP BY 1, 2
+"""
+
+STATUS_RECONCILE = f"""
+WITH claims AS (
+  SELECT fill_id, max(CASE WHEN coalesce(trim(reject_code), '') <> '' THEN 1 ELSE 0 END) AS rej
+  FROM ({FLAGGED_FILLS}) GROUP BY fill_id)
+SELECT e.event_id, e.fill_id, e.status, c.fill_id IS NOT NULL AS fill_found,
+  CASE c.rej WHEN 1 THEN 'REJECTED' WHEN 0 THEN 'APPROVED' END AS claim_status,
+  e.status = CASE c.rej WHEN 1 THEN 'REJECTED' WHEN 0 THEN 'APPROVED' END AS agrees
+FROM ({EVENT_DEDUPE}) e LEFT JOIN claims c ON e.fill_id = c.fill_id
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -313,4 +353,8 @@ BY_JOB = {
     "masked_patients": MASKED_PATIENTS,
     "formulary_in_place": FORMULARY_IN_PLACE,
     "prescriber_snapshot": PRESCRIBER_SNAPSHOT,
+    "event_ingest": EVENT_INGEST,
+    "event_dedupe": EVENT_DEDUPE,
+    "hourly_status": HOURLY_STATUS,
+    "status_reconcile": STATUS_RECONCILE,
 }
