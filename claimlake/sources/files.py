@@ -50,26 +50,38 @@ def with_file_columns(df: DataFrame, root: str) -> DataFrame:
     )
 
 
-def read_fill_csv(spark: SparkSession, paths: str | list[str], root: str) -> DataFrame:
+# Every ``*.csv`` file below the given folder, at any depth.
+RECURSIVE_CSV = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+
+
+def read_fill_csv(spark: SparkSession, root: str, paths: str | list[str] | None = None) -> DataFrame:
     """Read landed fill CSV files: 21 text columns, empty fields as null, plus file metadata.
 
-    ``paths`` may hold globs; ``root`` is the landing root that recorded paths are
-    relative to.  Text is kept as written: no trimming, no inference.
+    Reads every ``*.csv`` below ``root`` (or the given ``paths``, which may hold globs);
+    recorded paths are relative to ``root``.  Text is kept as written: no trimming, no
+    inference.
     """
     reader = spark.read.schema(RAW_FILL_CSV_SCHEMA).options(**CSV_OPTIONS)
+    if paths is None:
+        return with_file_columns(reader.options(**RECURSIVE_CSV).csv(root), root)
     return with_file_columns(reader.csv(paths), root)
 
 
-def stream_fill_csv(spark: SparkSession, path_glob: str, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fill CSV files as a stream of arriving files, oldest modification time first.
+def stream_fill_csv(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fill CSV files below ``root`` as a stream of arriving files, oldest first.
 
     Files are never skipped for an old modification time (``maxFileAge`` is set far
     beyond any retention), and each path is processed once.
     """
-    reader = spark.readStream.schema(RAW_FILL_CSV_SCHEMA).options(**CSV_OPTIONS).option("maxFileAge", "36500d")
+    reader = (
+        spark.readStream.schema(RAW_FILL_CSV_SCHEMA)
+        .options(**CSV_OPTIONS)
+        .options(**RECURSIVE_CSV)
+        .option("maxFileAge", "36500d")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return with_file_columns(reader.csv(path_glob), root)
+    return with_file_columns(reader.csv(root), root)
 
 
 def read_json_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:

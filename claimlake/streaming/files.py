@@ -48,7 +48,6 @@ def load_file_batch(lake: Lake, drugs: DataFrame, prescribers: DataFrame):
 
 def fills_file_stream(
     lake: Lake,
-    path_glob: str,
     root: str,
     checkpoint: str,
     drugs: DataFrame,
@@ -56,8 +55,8 @@ def fills_file_stream(
     max_files_per_trigger: int | None = None,
     until_caught_up: bool = True,
 ) -> StreamingQuery:
-    """Start (and by default run until caught up) the arriving-files load."""
-    files = stream_fill_csv(lake.spark, path_glob, root, max_files_per_trigger)
+    """Start (and by default run until caught up) the load of CSV files arriving below ``root``."""
+    files = stream_fill_csv(lake.spark, root, max_files_per_trigger)
     writer = files.writeStream.foreachBatch(load_file_batch(lake, drugs, prescribers)).option(
         "checkpointLocation", checkpoint
     )
