@@ -132,7 +132,10 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
     prev_bucket = last_in_bucket.select(
         *group, "__bucket", F.lag("__last").over(Window.partitionBy(*group).orderBy("__bucket")).alias("__before")
     )
-    joined = with_prev.join(prev_bucket, [*group, "__bucket"], "left")
+    # Null patient ids form one group, as in the window, so the keys compare null-safely.
+    before = prev_bucket.select(*[F.col(c).alias(f"__b_{c}") for c in [*group, "__bucket"]], "__before")
+    cond = [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in [*group, "__bucket"]]
+    joined = with_prev.join(before, cond, "left")
     first = F.col("__prev_id").isNull()
     prev_id = F.when(first, F.col("__before.fill_id")).otherwise(F.col("__prev_id"))
     prev_day = F.when(first, F.col("__before.fill_day")).otherwise(F.col("__prev_day"))
