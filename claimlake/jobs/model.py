@@ -20,8 +20,7 @@ def reject_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = new_lake(spark, "reject_risk_model")
     rows = MD.training_rows(gold_fact(t), t.read("health_plans"))
     lake.overwrite(rows, "silver", "reject_model_rows")
-    run = MD.train_and_score(lake.read("silver", "reject_model_rows"))
-    run.model.write().overwrite().save(lake.path("gold", f"models/{MODEL_PATH}"))
+    run = MD.train_and_score(lake.read("silver", "reject_model_rows"), lake.path("gold", f"models/{MODEL_PATH}"))
     lake.overwrite(run.scored, "gold", "reject_risk_scores")
     metrics = spark.createDataFrame([("held_out_roc_auc", float(run.auc))], "metric string, value double")
     lake.overwrite(metrics, "gold", "reject_risk_metrics")

@@ -73,11 +73,18 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train_and_score(rows: DataFrame) -> ModelRun:
-    """Fit on the training rows, score the held-out rows, and measure their ROC AUC."""
+def train_and_score(rows: DataFrame, model_path: str) -> ModelRun:
+    """Fit on the training rows, save the model, score the held-out rows with the saved
+    model, and measure their ROC AUC.
+
+    Scoring uses the model as loaded back from ``model_path``, so the scores are those
+    the stored model gives (a reloaded model also carries no training summary, which
+    holds on to the session).
+    """
     train = rows.filter(~F.col("holdout"))
     held = rows.filter(F.col("holdout"))
-    model = build_pipeline().fit(train)
+    build_pipeline().fit(train).write().overwrite().save(model_path)
+    model = PipelineModel.load(model_path)
     scored = model.transform(held).select(
         "fill_id", "rejected", LABEL, vector_to_array("probability")[1].alias("score")
     )

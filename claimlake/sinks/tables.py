@@ -7,6 +7,9 @@ DataFrame writer, so Spark does the parallel, fault-tolerant I/O; reads are
 
 from __future__ import annotations
 
+import os
+from urllib.parse import urlparse
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -35,8 +38,11 @@ class Lake:
 
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a table never written reads as empty when a schema is given."""
+        path = self.path(layer, table)
+        if schema is not None and _known_missing(path):
+            return self.spark.createDataFrame([], schema)
         try:
-            return self.spark.read.parquet(self.path(layer, table))
+            return self.spark.read.parquet(path)
         except AnalysisException:
             if schema is None:
                 raise
@@ -76,6 +82,14 @@ class Lake:
         return view_name
 
 
+def _known_missing(path: str) -> bool:
+    """True when ``path`` is on the local file system and absent (other stores are probed by reading)."""
+    parsed = urlparse(path)
+    if parsed.scheme in ("", "file"):
+        return not os.path.exists(parsed.path if parsed.scheme else path)
+    return False
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the rows and schema of the table at ``path``."""
     writer = df.write.mode("overwrite")
