@@ -70,9 +70,10 @@ def _star_rows(t: TableFolder, fact: DataFrame) -> DataFrame:
         (first_by_columns(t.read("pharmacies")), "pharmacy_id", "pharmacy_id", {"pharmacy_channel": "channel"}),
         (first_by_columns(t.read("health_plans")), "plan_id", "plan_id", {"plan_payer": "payer"}),
         (drug_reference(t.read("formulary_drugs")), "ndc", "ndc", {"dim_drug_class": "drug_class"}),
-        (S.date_dimension(fact), "date_key", "date_key", {"date_year": "year", "date_month": "month"}),
     ]
-    return S.star_join(fact, dims)
+    # The date dimension holds exactly the days of this fact, so every non-null key
+    # matches: its attributes are read off the key instead of rebuilding the fact.
+    return S.with_date_attributes(S.star_join(fact, dims), "date_key", {"date_year": "year", "date_month": "month"})
 
 
 def star_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -102,7 +102,9 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
     not one partition per (patient, class): it is split by calendar month.  The
     predecessor of a month's first fill is the last fill of the group's previous
     non-empty month, found from a per-month aggregate (one row per month) and joined
-    back on the same keys the window is partitioned by.
+    back on the same keys the window is partitioned by, so the fills are not shuffled
+    again.  Null patient ids form one group: the keys are a non-null stand-in plus a
+    null flag, which keeps the join a plain equi-join.
     """
     ts = F.col("fill_date_parsed")
     rows = (
@@ -116,9 +118,11 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
             "days_supply",
             F.to_date(ts).alias("fill_day"),
             F.trunc(F.to_date(ts), "month").alias("__bucket"),
+            F.coalesce(F.col("patient_id"), F.lit("")).alias("__pk"),
+            F.col("patient_id").isNull().alias("__pnull"),
         )
     )
-    group = ["patient_id", "drug_class"]
+    group = ["__pk", "__pnull", "drug_class"]
     in_bucket = Window.partitionBy(*group, "__bucket").orderBy("fill_date_parsed", "fill_id")
     with_prev = rows.select(
         "*",
@@ -132,10 +136,7 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
     prev_bucket = last_in_bucket.select(
         *group, "__bucket", F.lag("__last").over(Window.partitionBy(*group).orderBy("__bucket")).alias("__before")
     )
-    # Null patient ids form one group, as in the window, so the keys compare null-safely.
-    before = prev_bucket.select(*[F.col(c).alias(f"__b_{c}") for c in [*group, "__bucket"]], "__before")
-    cond = [F.col(c).eqNullSafe(F.col(f"__b_{c}")) for c in [*group, "__bucket"]]
-    joined = with_prev.join(before, cond, "left")
+    joined = with_prev.join(prev_bucket, [*group, "__bucket"], "left")
     first = F.col("__prev_id").isNull()
     prev_id = F.when(first, F.col("__before.fill_id")).otherwise(F.col("__prev_id"))
     prev_day = F.when(first, F.col("__before.fill_day")).otherwise(F.col("__prev_day"))

@@ -43,6 +43,20 @@ def date_dimension(fact: DataFrame, date_col: str = "fill_date_parsed") -> DataF
     )
 
 
+def with_date_attributes(fact: DataFrame, key_col: str, attributes: dict[str, str]) -> DataFrame:
+    """Calendar attributes (``year``, ``month``, ``day``) of an integer ``yyyyMMdd`` key.
+
+    Equal to joining the date dimension built from the same fact; null keys give nulls.
+    """
+    key = F.col(key_col)
+    parts = {
+        "year": (key / 10000).cast("int"),
+        "month": ((key / 100).cast("int") % 100).cast("int"),
+        "day": (key % 100).cast("int"),
+    }
+    return fact.withColumns({name: parts[src] for name, src in attributes.items()})
+
+
 def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, attributes: dict[str, str]) -> DataFrame:
     """Left join one dimension, adding its attributes under the given names.
 
