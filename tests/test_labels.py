@@ -119,3 +119,28 @@ def test_blend_matches_on_normalised_generic_name_one_row_per_drug(spark):
     assert len(got) == 2
     assert got["1"].label_ndc == "A1" and got["1"].label_brand_name == "B3"
     assert got["2"].label_ndc is None
+
+
+def test_http_page_source_reads_pages_in_parallel_up_to_cap(spark, scratch):
+    import os
+
+    from claimlake.sources.label_api import LabelApiDataSource
+
+    folder = f"{scratch}/api-pages"
+    os.makedirs(folder, exist_ok=True)
+    for skip in (0, 100, 200):
+        n = 100 if skip < 200 else 30
+        with open(f"{folder}/page-{skip}.json", "w", encoding="utf-8") as fh:
+            fh.write(page(skip, 230, [record(skip + i, ndc=f"N{skip + i}") for i in range(n)]))
+    spark.dataSource.register(LabelApiDataSource)
+    df = (
+        spark.read.format("label_api")
+        .option("url_template", f"file://{folder}/page-{{skip}}.json")
+        .option("max_records", "150")
+        .option("max_partitions", "2")
+        .load()
+    )
+    rows = df.collect()
+    assert sorted(r.position for r in rows) == list(range(150))
+    flat = L.flatten_records(df)
+    assert {r.position: r.ndc for r in flat.collect()}[120] == "N120"
