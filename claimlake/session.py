@@ -41,12 +41,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold tables.
 
-    ``claimlake.lake.root`` when set, else a folder under the shared checkpoint folder.
+    ``claimlake.lake.root`` when set; else a folder under the shared checkpoint folder
+    (``spark.checkpoint.dir``); else one under the session's warehouse folder, the
+    location the cluster configures for managed tables.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/claimlake"
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        return shared.rstrip("/") + "/claimlake"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/claimlake"
 
 
 def new_run_id() -> str:
