@@ -99,11 +99,10 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
     minus (previous fill day + previous days supply), negative when early.
 
     A single patient may hold a large share of all fills, so the ordering window is
-    not one partition per (patient, class): it is split by calendar month.  The
-    predecessor of a month's first fill is the last fill of the group's previous
-    non-empty month, found from a per-month aggregate (one row per month) and joined
-    back on the same keys the window is partitioned by, so the fills are not shuffled
-    again.  Null patient ids form one group: the keys are a non-null stand-in plus a
+    not one partition per (patient, class): it is split by fill day.  The predecessor
+    of a day's first fill is the last fill of the group's previous day with fills,
+    found from a per-day aggregate (one row per day) and joined back on the same keys
+    the window is partitioned by, so the fills are not shuffled again.  Null patient ids form one group: the keys are a non-null stand-in plus a
     null flag, which keeps the join a plain equi-join.
     """
     ts = F.col("fill_date_parsed")
@@ -117,7 +116,7 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
             "fill_date_parsed",
             "days_supply",
             F.to_date(ts).alias("fill_day"),
-            F.trunc(F.to_date(ts), "month").alias("__bucket"),
+            F.to_date(ts).alias("__bucket"),
             F.coalesce(F.col("patient_id"), F.lit("")).alias("__pk"),
             F.col("patient_id").isNull().alias("__pnull"),
         )
