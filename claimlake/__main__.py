@@ -24,6 +24,7 @@ JOBS = {
     "split_rejected": fills.rejected_split,
     "cleanse_fills": fills.cleanse_fills,
     "duplicate_claim_audit": fills.duplicate_claims,
+    "claim_quality_profile": fills.quality_profile,
     "file_high_water_mark": fills.high_water_marks,
     "incremental_file_scan": fills.incremental_scan,
     "fills_incremental_load": fills.incremental_load,

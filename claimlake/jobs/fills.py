@@ -196,3 +196,9 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The gold claims fact, built lazily."""
     return gold_fact(source(spark, tables_dir))
 
+
+
+def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing quality of raw fills per source system and ingest month."""
+    t = source(spark, tables_dir)
+    return Q.claim_quality_profile(t.read("fills_raw"), t.read("pharmacies"))

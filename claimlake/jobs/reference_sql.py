@@ -322,6 +322,27 @@ SELECT e.event_id, e.fill_id, e.status, c.fill_id IS NOT NULL AS fill_found,
 FROM ({EVENT_DEDUPE}) e LEFT JOIN claims c ON e.fill_id = c.fill_id
 """
 
+QUALITY_PROFILE = f"""
+WITH ph AS ({ONE_PHARMACY_PER_KEY}),
+r AS (
+  SELECT f.*, ph.channel AS pharmacy_channel,
+    {_parse_iso_local('f._ingested_at')} AS ing, {_parse_fill_date('f.fill_date')} AS filled,
+    {_parse_int('f.refill_number')} AS refill_no,
+    CASE lower(f.is_refill) WHEN 'true' THEN true WHEN 'false' THEN false END AS refill_flag
+  FROM fills_raw f LEFT JOIN ph ON f.pharmacy_id = ph.pharmacy_id)
+SELECT _source_system, CAST(date_trunc('month', ing) AS DATE) AS ingest_month, count(*) AS rows,
+  count(*) FILTER (WHERE CAST(ing AS DATE) - CAST(filled AS DATE) >= 3) AS late_rows,
+  count(*) FILTER (WHERE fill_date IS NOT NULL AND filled IS NULL) AS unparsed_dates,
+  count(*) FILTER (WHERE (ingredient_cost IS NOT NULL AND {_money('ingredient_cost')} IS NULL)
+    OR (dispensing_fee IS NOT NULL AND {_money('dispensing_fee')} IS NULL)
+    OR (copay_amount IS NOT NULL AND {_money('copay_amount')} IS NULL)
+    OR (plan_paid_amount IS NOT NULL AND {_money('plan_paid_amount')} IS NULL)
+    OR (total_paid_amount IS NOT NULL AND {_money('total_paid_amount')} IS NULL)) AS invalid_amounts,
+  count(*) FILTER (WHERE refill_flag <> (refill_no > 0)) AS refill_flag_mismatches,
+  count(*) FILTER (WHERE channel <> pharmacy_channel) AS channel_mismatches
+FROM r GROUP BY 1, 2
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -357,4 +378,5 @@ BY_JOB = {
     "event_dedupe": EVENT_DEDUPE,
     "hourly_status": HOURLY_STATUS,
     "status_reconcile": STATUS_RECONCILE,
+    "quality_profile": QUALITY_PROFILE,
 }

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlake import functions as CF
+from claimlake.operators.dedupe import first_by_columns
 from claimlake.schemas import MONEY_COLUMNS
 
 CHECK_COLUMNS = ["check", "subject", "expected", "actual", "passed"]
@@ -89,3 +91,32 @@ def reconcile_fills(
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def claim_quality_profile(raw: DataFrame, pharmacies: DataFrame, late_days: int = 3) -> DataFrame:
+    """Landing quality per source system and ingest month, over every raw row.
+
+    Counts rows, late rows (ingested ``late_days`` or more days after the fill), fill
+    dates that no layout parses, rows with an amount that is present but not a valid
+    DECIMAL(10,2), refill flags that disagree with the refill number, and channels that
+    disagree with the pharmacy's.  One grouped aggregate after a lookup of one channel
+    per pharmacy; rows whose ingest time does not parse form a null month.
+    """
+    channel = first_by_columns(pharmacies, "pharmacy_id").select("pharmacy_id", F.col("channel").alias("__pharmacy_channel"))
+    rows = raw.join(channel, "pharmacy_id", "left")
+    ingested = CF.parse_iso_local("_ingested_at")
+    filled = CF.parse_fill_date("fill_date")
+    bad_amount = None
+    for c in MONEY_COLUMNS:
+        cond = F.col(c).isNotNull() & CF.parse_money(c).isNull()
+        bad_amount = cond if bad_amount is None else (bad_amount | cond)
+    refill_number = CF.parse_int("refill_number")
+    refill_flag = CF.parse_bool("is_refill")
+    return rows.groupBy("_source_system", F.trunc(F.to_date(ingested), "month").alias("ingest_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.datediff(F.to_date(ingested), F.to_date(filled)) >= late_days).alias("late_rows"),
+        F.count_if(F.col("fill_date").isNotNull() & filled.isNull()).alias("unparsed_dates"),
+        F.count_if(bad_amount).alias("invalid_amounts"),
+        F.count_if(refill_flag != (refill_number > 0)).alias("refill_flag_mismatches"),
+        F.count_if(F.col("channel") != F.col("__pharmacy_channel")).alias("channel_mismatches"),
+    )
