@@ -31,6 +31,12 @@ JOBS = {
     "fills_batch_replay": fills.batch_replay,
     "run_metrics": fills.load_run_metrics,
     "fills_reconciliation": fills.reconciliation,
+    "qa_layer_counts": fills.check_layer_counts,
+    "qa_fanout": fills.check_fanout,
+    "qa_null_keys": fills.check_null_date_keys,
+    "qa_column_types": fills.check_money_types,
+    "qa_sum_match": fills.check_plan_paid_sum,
+    "qa_quarantine_valid": fills.check_quarantine_valid,
     "build_star_schema": gold.build_star_schema,
     "date_dimension": gold.calendar_dimension,
     "publish_dimensions": gold.published_dimensions,

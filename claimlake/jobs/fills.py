@@ -98,10 +98,6 @@ def duplicate_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.duplicate_claim_audit(t.read("fills_raw"))
 
 
-def _old_fills_mark(t) -> DataFrame:
-    return M.current_mark(t.read("load_marks"), "fills").select(F.col("last_watermark_utc").alias("old_mark"))
-
-
 def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next file mark per entity: the later of its stored mark and its newest landed file."""
     t = source(spark, tables_dir)
@@ -202,3 +198,47 @@ def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing quality of raw fills per source system and ingest month."""
     t = source(spark, tables_dir)
     return Q.claim_quality_profile(t.read("fills_raw"), t.read("pharmacies"))
+
+
+def _layers(spark: SparkSession, tables_dir: str):
+    t = source(spark, tables_dir)
+    flagged = flagged_fills(t)
+    clean = flagged.filter(~F.col("quarantined")).drop("quarantined")
+    quarantine = flagged.filter(F.col("quarantined")).drop("quarantined")
+    return t, clean, quarantine, gold_fact(t)
+
+
+def check_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze holds at least the clean plus quarantined claims."""
+    t, clean, quarantine, _ = _layers(spark, tables_dir)
+    return Q.layer_counts(t.read("fills_raw"), clean, quarantine)
+
+
+def check_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold holds exactly the clean claims (more would mean a duplicated dimension key)."""
+    _, clean, _, gold = _layers(spark, tables_dir)
+    return Q.fanout(clean, gold)
+
+
+def check_null_date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold claims without a date key, i.e. fill dates that did not parse."""
+    _, _, _, gold = _layers(spark, tables_dir)
+    return Q.null_keys(gold)
+
+
+def check_money_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five money columns of gold exist and are decimal."""
+    _, _, _, gold = _layers(spark, tables_dir)
+    return Q.column_types(gold)
+
+
+def check_plan_paid_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The plan-paid total is exactly equal in clean and gold."""
+    _, clean, _, gold = _layers(spark, tables_dir)
+    return Q.sum_match(clean, gold)
+
+
+def check_quarantine_valid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """No quarantined claim has a prescriber that exists in the roster."""
+    t, _, quarantine, _ = _layers(spark, tables_dir)
+    return Q.quarantine_valid(quarantine, t.read("prescriber_roster"))

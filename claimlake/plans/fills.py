@@ -104,7 +104,9 @@ def land_new_files(lake: Lake, landing: DataFrame, old_mark, upper_mark=None) ->
     from one aggregate over the per-file summary.
     """
     candidates = M.files_between(landing, old_mark, upper_mark)
-    already = read_bronze(lake).select("_source_file").distinct()
+    # Only files newer than the mark can have been landed by an unfinished earlier run;
+    # the time filter lets the bronze scan skip everything older.
+    already = M.files_between(read_bronze(lake), old_mark, upper_mark).select("_source_file").distinct()
     to_land = candidates.join(already, "_source_file", "left_anti").select(*RAW_FILL_SCHEMA.fieldNames())
     summary = (
         to_land.groupBy("_source_file")

@@ -96,15 +96,23 @@ def hourly_counts_stream(
     return _run(writer, gold_path, until_caught_up)
 
 
-def close_open_windows(deduped: DataFrame, emitted: DataFrame) -> DataFrame:
+def close_open_windows(deduped: DataFrame, emitted: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Final counts once the stream has ended: emitted windows plus those still open.
 
     Windows the watermark has not yet passed are held in state; when the input is known
-    to be complete, their counts are computed from the deduplicated events (one grouped
-    aggregate) and added to the windows already emitted.
+    to be complete, their counts are computed from the deduplicated events and added to
+    the windows already emitted.  Only windows ending after the final watermark (the
+    latest event time minus ``lateness``) can still be open, so only events from one
+    hour before that watermark on are aggregated (a filter the scan can use), not the
+    whole history.
     """
     keys = ["pharmacy_id", "window_start"]
-    pending = hourly_status_counts(deduped).alias("p")
+    latest = deduped.agg(F.max("event_timestamp")).collect()[0][0]
+    if latest is None:
+        return emitted.select(*keys, "approved", "rejected", "events")
+    horizon = F.lit(latest) - F.expr(f"INTERVAL {lateness}") - F.expr("INTERVAL 1 HOUR")
+    recent = deduped.filter(F.col("event_timestamp") >= horizon)
+    pending = hourly_status_counts(recent).alias("p")
     done = emitted.select(*keys).alias("e")
     cond = F.col("p.pharmacy_id").eqNullSafe(F.col("e.pharmacy_id")) & (F.col("p.window_start") == F.col("e.window_start"))
     still_open = pending.join(done, cond, "left_anti")
