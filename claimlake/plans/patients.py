@@ -1,8 +1,9 @@
 """Type 2 patient history, loaded extract by extract.
 
-Each full extract is applied in time order; the new history is written through a
-staging table before it replaces the old one, so a failure never leaves a half-applied
-history.  Extract times are the only values brought to the driver (a handful per
+Each full extract is applied in time order; the new history is written as a new
+version folder and becomes current only when its pointer row is committed, so a
+failure never leaves a half-applied history and the old history is never overwritten
+while it is being read.  Extract times are the only values brought to the driver (a handful per
 load); all rows stay on the executors.
 """
 
@@ -44,7 +45,8 @@ def extract_times(snapshots: DataFrame, time_col: str = "snapshot_at") -> list:
 
 
 def read_history(lake: Lake) -> DataFrame:
-    return lake.read("silver", HISTORY_TABLE, HISTORY_SCHEMA)
+    """The current committed history (empty before the first extract)."""
+    return lake.read_current("silver", HISTORY_TABLE, HISTORY_SCHEMA)
 
 
 def latest_applied(history: DataFrame):
@@ -56,7 +58,7 @@ def initial_history(lake: Lake, extract: DataFrame, as_of) -> ExtractResult:
     """Create the history from one extract, replacing any previous one."""
     rows = H.initial_load(extract, F.lit(as_of), PATIENT_TRACKED_COLUMNS)
     obs = Observation("initial")
-    lake.overwrite(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", HISTORY_TABLE)
+    lake.commit_version(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", HISTORY_TABLE)
     return ExtractResult(as_of, 0, int(obs.get.get("rows", 0)), 0, True)
 
 
@@ -70,7 +72,7 @@ def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> Extract
         return initial_history(lake, extract, as_of)
     obs = Observation(f"apply-{stage_name}")
     nxt = H.apply_extract(history, extract, F.lit(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
-    lake.replace_via_staging(nxt, "silver", HISTORY_TABLE, stage_name)
+    lake.commit_version(nxt, "silver", HISTORY_TABLE)
     m = obs.get
     return ExtractResult(as_of, int(m.get(H.CHANGED, 0)), int(m.get(H.NEW, 0)), int(m.get(H.UNCHANGED, 0)), True)
 

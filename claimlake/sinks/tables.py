@@ -12,12 +12,24 @@ from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlake import session as _session
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 
+# Append-only log of committed table versions: (layer, table_name, path, committed_at).
+VERSION_LOG = "table_versions"
+VERSION_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("layer", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
+)
+
 
 class Lake:
     """A set of layered tables under one root folder."""
@@ -75,6 +87,42 @@ class Lake:
         self.overwrite(self.spark.read.parquet(staging), layer, table)
         return self.path(layer, table)
 
+    def commit_version(self, df: DataFrame, layer: str, table: str) -> str:
+        """Write a new version of a table to its own folder, then make it current.
+
+        The rows go to a fresh version folder first (staging); the version becomes
+        current only when one pointer row is appended to the ``ops`` version log, so a
+        failure at any point leaves the previous version current and whole.  Readers use
+        :meth:`read_current`.  Old versions stay readable for audit.
+        """
+        version = _session.new_run_id()
+        path = f"{self.path(layer, table)}/version={version}"
+        df.write.mode("errorifexists").parquet(path)
+        pointer = self.spark.createDataFrame(
+            [(layer, table, path)], "layer string, table_name string, path string"
+        ).withColumn("committed_at", F.current_timestamp())
+        self.append(pointer, "ops", VERSION_LOG)
+        return path
+
+    def current_version_path(self, layer: str, table: str) -> str | None:
+        """Folder of the table's latest committed version (one small aggregate), or None."""
+        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
+        row = (
+            log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
+            .agg(F.max_by("path", "committed_at").alias("path"))
+            .collect()
+        )
+        return row[0]["path"] if row else None
+
+    def read_current(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """The latest committed version of a table (empty with ``schema`` when none)."""
+        path = self.current_version_path(layer, table)
+        if path is None:
+            if schema is None:
+                raise FileNotFoundError(f"no committed version of {layer}.{table}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path)
+
     def view(self, layer: str, table: str, name: str | None = None) -> str:
         """Register a table as a temporary view named ``layer_table`` (or ``name``)."""
         view_name = name or f"{layer}_{table}"
