@@ -9,19 +9,19 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake.operators import cleanse as C
 from claimlake.operators import marks as M
 from claimlake.plans import runs
-from claimlake.schemas import RAW_FILL_SCHEMA
+from claimlake.schemas import CLEAN_FILL_SCHEMA, RAW_FILL_SCHEMA
 from claimlake.sinks.tables import Lake
 
 BRONZE_FILLS = "fact_fills_raw"
-CLEAN_FILLS = "fact_fills"
-QUARANTINE_FILLS = "fact_fills_quarantine"
+# Clean and quarantined claims, one table partitioned by ``quarantined``: its
+# ``quarantined=false`` folder is the clean fills table, ``quarantined=true`` the quarantine.
+FLAGGED_FILLS = "fact_fills"
 
 
 @dataclass
@@ -39,30 +39,38 @@ def _count(obs: Observation) -> int:
 def cleanse_to_silver(lake: Lake, bronze: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> CleanseCounts:
     """Cleanse all of bronze and overwrite the clean and quarantine tables.
 
-    The flagged claims are computed once (persisted, recomputed from lineage if an
-    executor is lost) and both tables are written from them.  The counts come from
-    observations on the same executions that write, not from a second reading.
+    Both tables come from one pass and one write: the flagged claims are written
+    partitioned by ``quarantined``, and the clean and quarantine tables are its two
+    partition folders.  Nothing is cached, so the data is never held twice, and the
+    overwrite replaces both tables together (never an append).  Counts come from
+    observations on that same execution, not from a second reading.
     """
-    raw_obs, clean_obs, quarantine_obs = Observation("raw"), Observation("clean"), Observation("quarantine")
+    raw_obs, flagged_obs = Observation("raw"), Observation("flagged")
     raw = bronze.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    flagged = C.cleanse(raw, drugs, prescribers).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = flagged.filter(~F.col("quarantined")).drop("quarantined")
-        quarantine = flagged.filter(F.col("quarantined")).drop("quarantined")
-        lake.overwrite(clean.observe(clean_obs, F.count(F.lit(1)).alias("rows")), "silver", CLEAN_FILLS)
-        lake.overwrite(quarantine.observe(quarantine_obs, F.count(F.lit(1)).alias("rows")), "silver", QUARANTINE_FILLS)
-    finally:
-        flagged.unpersist()
-    clean_rows, quarantined_rows = _count(clean_obs), _count(quarantine_obs)
+    flagged = C.cleanse(raw, drugs, prescribers).observe(
+        flagged_obs,
+        F.count_if(~F.col("quarantined")).alias("clean"),
+        F.count_if(F.col("quarantined")).alias("quarantined"),
+    )
+    lake.overwrite(flagged, "silver", FLAGGED_FILLS, partition_by=["quarantined"])
+    m = flagged_obs.get
+    clean_rows, quarantined_rows = int(m.get("clean", 0) or 0), int(m.get("quarantined", 0) or 0)
     return CleanseCounts(_count(raw_obs), clean_rows + quarantined_rows, clean_rows, quarantined_rows)
 
 
+def _flagged_part(lake: Lake, quarantined: bool) -> DataFrame:
+    path = f"{lake.path('silver', FLAGGED_FILLS)}/quarantined={str(quarantined).lower()}"
+    return lake.read_path(path, CLEAN_FILL_SCHEMA)
+
+
 def read_clean(lake: Lake) -> DataFrame:
-    return lake.read("silver", CLEAN_FILLS)
+    """The clean fills table (claims with a known prescriber)."""
+    return _flagged_part(lake, False)
 
 
 def read_quarantine(lake: Lake) -> DataFrame:
-    return lake.read("silver", QUARANTINE_FILLS)
+    """The quarantine table (claims whose prescriber is null or unknown)."""
+    return _flagged_part(lake, True)
 
 
 def read_bronze(lake: Lake) -> DataFrame:

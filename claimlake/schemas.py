@@ -70,6 +70,21 @@ CLEAN_FILL_COLUMNS = [
     "_ingested_at",
 ]
 
+CLEAN_FILL_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in CLEAN_FILL_COLUMNS[:7]]
+    + [
+        T.StructField("fill_date_parsed", T.TimestampType()),
+        T.StructField("days_supply", T.IntegerType()),
+        T.StructField("quantity_dispensed", T.IntegerType()),
+        T.StructField("refill_number", T.IntegerType()),
+        T.StructField("is_refill", T.BooleanType()),
+        T.StructField("channel", T.StringType()),
+        T.StructField("reject_code", T.StringType()),
+    ]
+    + [T.StructField(c, MONEY_TYPE) for c in MONEY_COLUMNS]
+    + [T.StructField("_source_system", T.StringType()), T.StructField("_ingested_at", T.TimestampType())]
+)
+
 DRUG_ATTRIBUTE_COLUMNS = ["drug_class", "is_opioid", "is_controlled_substance", "is_generic"]
 
 PATIENT_COLUMNS = ["patient_id", "first_name", "last_name", "date_of_birth", "gender", "state", "plan_id"]

@@ -60,6 +60,15 @@ class Lake:
                 raise
             return self.spark.createDataFrame([], schema)
 
+    def read_path(self, path: str, schema: T.StructType) -> DataFrame:
+        """Read a table folder under this lake; an absent folder reads as empty with ``schema``."""
+        if _known_missing(path):
+            return self.spark.createDataFrame([], schema)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], schema)
+
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
         """Replace a table's rows and schema.  Reruns with the same input are idempotent."""
         writer = df.write.mode("overwrite")

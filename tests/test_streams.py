@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimlake.jobs.common import source
 from claimlake.operators import cleanse as C
+from claimlake.plans import fills as P
 from claimlake.sinks.tables import Lake
 from claimlake.streaming import events as SE
 from claimlake.streaming import files as SF
@@ -117,8 +118,8 @@ def test_fill_file_stream_loads_each_file_once_even_with_old_mtime(spark, scratc
     landed = {r.source_file: r.rows_landed for r in SF.files_landed(lake).collect()}
     assert landed == {f: len(by_file[f]) for f in files}
     expected = C.cleanse(raw.filter(F.col("_source_file").isin(files)), drugs, roster)
-    clean = lake.read("silver", "fact_fills")
-    quarantine = lake.read("silver", "fact_fills_quarantine")
+    clean = P.read_clean(lake)
+    quarantine = P.read_quarantine(lake)
     assert clean.exceptAll(expected.filter(~F.col("quarantined")).drop("quarantined")).count() == 0
     assert expected.filter(~F.col("quarantined")).drop("quarantined").exceptAll(clean).count() == 0
     assert quarantine.count() == expected.filter(F.col("quarantined")).count()
