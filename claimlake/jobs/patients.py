@@ -11,7 +11,6 @@ from claimlake.operators import history as H
 from claimlake.operators.dedupe import latest_per_key
 from claimlake.plans import patients as PP
 from claimlake.schemas import PATIENT_COLUMNS, PATIENT_TRACKED_COLUMNS
-from claimlake.sinks.tables import Lake
 
 
 def _extract(spark: SparkSession, tables_dir: str, nth: int):
@@ -82,7 +81,7 @@ def tracked_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.withColumn("_row_hash", CF.row_hash(*PATIENT_TRACKED_COLUMNS))
 
 
-def publish_masked_view(lake_or_spark, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
+def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
     """Register a masked projection of patient rows as a view and return it.
 
     Names keep their first character followed by a fixed mask, dates of birth become a
@@ -98,7 +97,6 @@ def publish_masked_view(lake_or_spark, patients: DataFrame, view_name: str = "pa
         "plan_id",
     )
     masked.createOrReplaceTempView(view_name)
-    spark = lake_or_spark.spark if isinstance(lake_or_spark, Lake) else lake_or_spark
     return spark.table(view_name)
 
 

@@ -119,6 +119,26 @@ def close_open_windows(deduped: DataFrame, emitted: DataFrame, lateness: str = L
     return emitted.select(*keys, "approved", "rejected", "events").unionByName(still_open)
 
 
+def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """Messages of a Kafka topic as ``(event_seq, enqueued_at, payload)``, backlog included.
+
+    ``event_seq`` combines partition and offset into one unique, per-partition increasing
+    number.  Needs the Spark Kafka connector on the classpath.
+    """
+    raw = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return raw.select(
+        (F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")).alias("event_seq"),
+        F.col("timestamp").alias("enqueued_at"),
+        F.col("value").cast("string").alias("payload"),
+    )
+
+
 def stream_of_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table written by an earlier stage, read as a stream from its start."""
     return spark.readStream.schema(schema).parquet(path)
