@@ -49,30 +49,35 @@ def read_history(lake: Lake) -> DataFrame:
     return lake.read_current("silver", HISTORY_TABLE, HISTORY_SCHEMA)
 
 
-def latest_applied(history: DataFrame):
-    """The newest time recorded in a history: no extract at or before it is applied again."""
-    return history.agg(F.greatest(F.max(H.START), F.max(H.END))).collect()[0][0]
+def latest_applied(lake: Lake):
+    """Time of the last extract applied (recorded with the committed history), or None.
+
+    An extract older than it is never applied again.
+    """
+    current = lake.current_version("silver", HISTORY_TABLE)
+    return current[1] if current else None
 
 
 def initial_history(lake: Lake, extract: DataFrame, as_of) -> ExtractResult:
     """Create the history from one extract, replacing any previous one."""
     rows = H.initial_load(extract, F.lit(as_of), PATIENT_TRACKED_COLUMNS)
     obs = Observation("initial")
-    lake.commit_version(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", HISTORY_TABLE)
+    lake.commit_version(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", HISTORY_TABLE, as_of)
     return ExtractResult(as_of, 0, int(obs.get.get("rows", 0)), 0, True)
 
 
 def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> ExtractResult:
     """Apply one extract to the stored history via staging; replays change nothing."""
-    history = read_history(lake)
-    last = latest_applied(history)
+    current = lake.current_version("silver", HISTORY_TABLE)
+    if current is None:
+        return initial_history(lake, extract, as_of)
+    path, last = current
     if last is not None and as_of < last:
         return ExtractResult(as_of, 0, 0, 0, False)
-    if last is None:
-        return initial_history(lake, extract, as_of)
+    history = lake.spark.read.parquet(path)
     obs = Observation(f"apply-{stage_name}")
     nxt = H.apply_extract(history, extract, F.lit(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
-    lake.commit_version(nxt, "silver", HISTORY_TABLE)
+    lake.commit_version(nxt, "silver", HISTORY_TABLE, as_of)
     m = obs.get
     return ExtractResult(as_of, int(m.get(H.CHANGED, 0)), int(m.get(H.NEW, 0)), int(m.get(H.UNCHANGED, 0)), True)
 

@@ -27,6 +27,7 @@ VERSION_LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("as_of", T.TimestampType()),
     ]
 )
 
@@ -96,32 +97,39 @@ class Lake:
         self.overwrite(self.spark.read.parquet(staging), layer, table)
         return self.path(layer, table)
 
-    def commit_version(self, df: DataFrame, layer: str, table: str) -> str:
+    def commit_version(self, df: DataFrame, layer: str, table: str, as_of=None) -> str:
         """Write a new version of a table to its own folder, then make it current.
 
         The rows go to a fresh version folder first (staging); the version becomes
         current only when one pointer row is appended to the ``ops`` version log, so a
         failure at any point leaves the previous version current and whole.  Readers use
-        :meth:`read_current`.  Old versions stay readable for audit.
+        :meth:`read_current`.  Old versions stay readable for audit.  ``as_of`` (the time
+        the version describes) is recorded with the pointer.
         """
         version = _session.new_run_id()
         path = f"{self.path(layer, table)}/version={version}"
         df.write.mode("errorifexists").parquet(path)
         pointer = self.spark.createDataFrame(
-            [(layer, table, path)], "layer string, table_name string, path string"
-        ).withColumn("committed_at", F.current_timestamp())
+            [(layer, table, path, as_of)], "layer string, table_name string, path string, as_of timestamp"
+        ).select("layer", "table_name", "path", F.current_timestamp().alias("committed_at"), "as_of")
         self.append(pointer, "ops", VERSION_LOG)
         return path
 
-    def current_version_path(self, layer: str, table: str) -> str | None:
-        """Folder of the table's latest committed version (one small aggregate), or None."""
+    def current_version(self, layer: str, table: str) -> tuple[str, object] | None:
+        """(folder, as_of) of the table's latest committed version, or None: one small aggregate."""
         log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
         row = (
             log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
-            .agg(F.max_by("path", "committed_at").alias("path"))
+            .agg(F.max_by(F.struct("path", "as_of"), "committed_at").alias("v"))
             .collect()
         )
-        return row[0]["path"] if row else None
+        if not row or row[0]["v"] is None:
+            return None
+        return row[0]["v"]["path"], row[0]["v"]["as_of"]
+
+    def current_version_path(self, layer: str, table: str) -> str | None:
+        current = self.current_version(layer, table)
+        return current[0] if current else None
 
     def read_current(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """The latest committed version of a table (empty with ``schema`` when none)."""
