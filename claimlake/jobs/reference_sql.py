@@ -343,6 +343,159 @@ SELECT _source_system, CAST(date_trunc('month', ing) AS DATE) AS ingest_month, c
 FROM r GROUP BY 1, 2
 """
 
+_PATIENT_ORDER = (
+    "plan_id ASC NULLS LAST, state ASC NULLS LAST, first_name ASC NULLS LAST, last_name ASC NULLS LAST, "
+    "date_of_birth ASC NULLS LAST, gender ASC NULLS LAST"
+)
+
+
+def _extracts(where: str = "TRUE") -> str:
+    return f"""SELECT * EXCLUDE (rn) FROM (
+  SELECT patient_id, first_name, last_name, date_of_birth, gender, state, plan_id, snapshot_at,
+    row_number() OVER (PARTITION BY patient_id, snapshot_at ORDER BY {_PATIENT_ORDER}) AS rn
+  FROM patient_snapshots WHERE {where}) WHERE rn = 1"""
+
+
+def _history(where: str = "TRUE") -> str:
+    return f"""
+WITH e AS ({_extracts(where)}),
+l AS (
+  SELECT *, lag(plan_id) OVER w AS prev_plan, lag(state) OVER w AS prev_state, row_number() OVER w AS k
+  FROM e WINDOW w AS (PARTITION BY patient_id ORDER BY snapshot_at)),
+o AS (
+  SELECT * FROM l
+  WHERE k = 1 OR NOT (plan_id IS NOT DISTINCT FROM prev_plan AND state IS NOT DISTINCT FROM prev_state))
+SELECT patient_id, first_name, last_name, date_of_birth, gender, state, plan_id,
+  sha256(to_json([plan_id, state])) AS _row_hash,
+  snapshot_at AS effective_start_date,
+  lead(snapshot_at) OVER (PARTITION BY patient_id ORDER BY snapshot_at) AS effective_end_date,
+  lead(snapshot_at) OVER (PARTITION BY patient_id ORDER BY snapshot_at) IS NULL AS is_current
+FROM o
+"""
+
+
+_FIRST_TWO_EXTRACTS = "snapshot_at IN (SELECT DISTINCT snapshot_at FROM patient_snapshots ORDER BY 1 LIMIT 2)"
+_FIRST_EXTRACT = "snapshot_at = (SELECT min(snapshot_at) FROM patient_snapshots)"
+
+PATIENT_HISTORY = _history()
+INITIAL_HISTORY = _history(_FIRST_EXTRACT)
+SECOND_EXTRACT_HISTORY = _history(_FIRST_TWO_EXTRACTS)
+CURRENT_PATIENTS = f"SELECT * FROM ({PATIENT_HISTORY}) WHERE is_current"
+
+CLASSIFY_SECOND_EXTRACT = f"""
+WITH first AS ({_extracts(_FIRST_EXTRACT)}),
+second AS ({_extracts("snapshot_at = (SELECT DISTINCT snapshot_at FROM patient_snapshots ORDER BY 1 LIMIT 1 OFFSET 1)")})
+SELECT s.patient_id,
+  CASE WHEN f.patient_id IS NULL THEN 'new'
+       WHEN f.plan_id IS NOT DISTINCT FROM s.plan_id AND f.state IS NOT DISTINCT FROM s.state THEN 'unchanged'
+       ELSE 'changed' END AS class
+FROM second s LEFT JOIN first f ON s.patient_id = f.patient_id
+"""
+
+POINT_IN_TIME = f"""
+WITH h AS (
+  SELECT *, CASE WHEN effective_start_date = min(effective_start_date) OVER (PARTITION BY patient_id)
+                 THEN NULL ELSE effective_start_date END AS open_start
+  FROM ({PATIENT_HISTORY}))
+SELECT f.fill_id, f.patient_id, f.fill_date_parsed, f.plan_id, h.plan_id AS patient_plan_id, h.state AS patient_state,
+  h.effective_start_date AS version_start
+FROM ({GOLD_FACT}) f
+LEFT JOIN h ON f.patient_id = h.patient_id AND f.fill_date_parsed IS NOT NULL
+  AND (h.open_start IS NULL OR h.open_start <= f.fill_date_parsed)
+  AND (h.effective_end_date IS NULL OR f.fill_date_parsed < h.effective_end_date)
+"""
+
+POINT_IN_TIME_PATIENTS = f"""
+SELECT fill_id, patient_id, fill_date_parsed, patient_plan_id, patient_state, version_start FROM ({POINT_IN_TIME})
+"""
+
+PLAN_MISMATCH = f"""
+SELECT plan_id, count(*) AS fills, count(version_start) AS matched,
+  count(*) FILTER (WHERE version_start IS NOT NULL AND patient_plan_id IS DISTINCT FROM plan_id) AS mismatched
+FROM ({POINT_IN_TIME}) GROUP BY plan_id
+"""
+
+STAR_JOIN = f"""
+SELECT f.fill_id, p.state AS patient_state, pr.specialty AS prescriber_specialty, ph.channel AS pharmacy_channel,
+  pl.payer AS plan_payer, d.drug_class, CAST(f.date_key / 10000 AS INTEGER) AS date_year,
+  CAST((f.date_key // 100) % 100 AS INTEGER) AS date_month
+FROM ({GOLD_FACT}) f
+LEFT JOIN ({CURRENT_PATIENTS}) p ON f.patient_id = p.patient_id
+LEFT JOIN ({ONE_PRESCRIBER_PER_KEY}) pr ON f.prescriber_id = pr.prescriber_id
+LEFT JOIN ({ONE_PHARMACY_PER_KEY}) ph ON f.pharmacy_id = ph.pharmacy_id
+LEFT JOIN ({ONE_PLAN_PER_KEY}) pl ON f.plan_id = pl.plan_id
+LEFT JOIN ({ONE_DRUG_PER_CODE}) d ON f.ndc = d.ndc
+"""
+
+LATEST_PAGES = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_skip ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+  FROM label_pages WHERE http_status = 200) WHERE rn = 1
+"""
+
+PAGE_RECORDS = f"""
+SELECT CAST(request_skip AS BIGINT) + idx AS position, rec AS record_json, fetched_at AS ingested_at FROM (
+  SELECT request_skip, fetched_at, unnest(json_extract(body, '$.results[*]'))::VARCHAR AS rec,
+    unnest(range(CAST(coalesce(json_array_length(body, '$.results'), 0) AS BIGINT))) AS idx
+  FROM ({LATEST_PAGES}))
+"""
+
+
+def _flatten(records: str) -> str:
+    return f"""
+SELECT position, ingested_at,
+  json_extract_string(record_json, '$.openfda.product_ndc[0]') AS ndc,
+  json_extract_string(record_json, '$.openfda.brand_name[0]') AS brand_name,
+  json_extract_string(record_json, '$.openfda.generic_name[0]') AS generic_name,
+  json_extract_string(record_json, '$.openfda.manufacturer_name[0]') AS manufacturer_name,
+  json_extract_string(record_json, '$.openfda.route[0]') AS route,
+  CASE WHEN json_array_length(record_json, '$.warnings') > 0
+    THEN substring(array_to_string(json_extract_string(record_json, '$.warnings[*]'), ' '), 1, 2000) END AS warnings,
+  record_json AS _raw_json
+FROM ({records})
+"""
+
+
+FLATTENED_LABELS = _flatten(PAGE_RECORDS)
+
+FLATTENED_LABEL_ROWS = f"""
+SELECT position, ndc, brand_name, generic_name, manufacturer_name, route, warnings, _raw_json FROM ({FLATTENED_LABELS})
+"""
+
+LATEST_LABELS = f"""
+SELECT ndc, position, brand_name, generic_name, manufacturer_name, route, warnings, _raw_json, ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ndc ORDER BY ingested_at DESC NULLS LAST, position) AS rn
+  FROM ({FLATTENED_LABELS})) WHERE rn = 1
+"""
+
+SCANNED_RECORDS = f"""
+WITH pages AS ({LATEST_PAGES}),
+cap AS (SELECT least(CAST(json_extract(body, '$.meta.results.total') AS BIGINT), 5000) AS cap FROM pages WHERE request_skip = 0),
+stop AS (
+  SELECT min(request_skip) AS stop FROM pages, cap
+  WHERE coalesce(json_array_length(body, '$.results'), 0) = 0 AND request_skip < cap.cap AND request_skip % 100 = 0)
+SELECT r.* FROM ({PAGE_RECORDS}) r, cap, stop
+WHERE r.position < cap.cap AND (r.position - (r.position % 100)) < coalesce(stop.stop, cap.cap)
+"""
+
+API_PAGE_SCAN = f"SELECT position, record_json FROM ({SCANNED_RECORDS})"
+
+LABEL_INGEST = f"""
+WITH flat AS ({_flatten(SCANNED_RECORDS)}), stamp AS (SELECT max(ingested_at) AS as_of FROM flat)
+SELECT ndc, brand_name, generic_name, manufacturer_name, route, warnings, _raw_json, stamp.as_of AS _ingested_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY ndc ORDER BY position) AS rn FROM flat) x, stamp WHERE rn = 1
+"""
+
+DRUG_REFERENCE_MART = f"""
+WITH labels AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY lower(trim(generic_name)) ORDER BY ndc ASC NULLS LAST, _raw_json ASC NULLS LAST) AS rn
+    FROM ({LABEL_INGEST}) WHERE lower(trim(generic_name)) IS NOT NULL) WHERE rn = 1)
+SELECT d.ndc, d.drug_name, d.generic_name, d.drug_class, l.ndc AS label_ndc, l.brand_name AS label_brand_name,
+  l.manufacturer_name AS label_manufacturer_name, l.route AS label_route, l.warnings AS label_warnings
+FROM ({ONE_DRUG_PER_CODE}) d LEFT JOIN labels l ON lower(trim(d.generic_name)) = lower(trim(l.generic_name))
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -379,4 +532,17 @@ BY_JOB = {
     "hourly_status": HOURLY_STATUS,
     "status_reconcile": STATUS_RECONCILE,
     "quality_profile": QUALITY_PROFILE,
+    "initial_history": INITIAL_HISTORY,
+    "apply_second_extract": SECOND_EXTRACT_HISTORY,
+    "classify_second_extract": CLASSIFY_SECOND_EXTRACT,
+    "history_load": PATIENT_HISTORY,
+    "current_patients": CURRENT_PATIENTS,
+    "point_in_time_patients": POINT_IN_TIME_PATIENTS,
+    "plan_mismatch": PLAN_MISMATCH,
+    "star_join": STAR_JOIN,
+    "api_page_scan": API_PAGE_SCAN,
+    "flattened_labels": FLATTENED_LABEL_ROWS,
+    "latest_labels": LATEST_LABELS,
+    "label_ingest": LABEL_INGEST,
+    "drug_reference_mart": DRUG_REFERENCE_MART,
 }
