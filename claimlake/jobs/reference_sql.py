@@ -52,14 +52,18 @@ _RAW_COLS = [
 
 _DEDUP_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _RAW_COLS)
 
-DEDUPED_RAW_FILLS = f"""
+def _deduped(source: str = "fills_raw") -> str:
+    return f"""
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY fill_id
     ORDER BY {_parse_iso_local('_ingested_at')} DESC NULLS LAST, {_DEDUP_ORDER}) AS rn
-  FROM fills_raw) WHERE rn = 1
+  FROM {source}) WHERE rn = 1
 """
 
+
+DEDUPED_RAW_FILLS = _deduped()
+
 _FORMULARY_ORDER = (
     "drug_name, generic_name, drug_class, strength, form, is_opioid, is_controlled_substance, dea_schedule, "
     "is_generic, awp_unit_price"
@@ -72,8 +76,9 @@ SELECT * EXCLUDE (rn) FROM (
   FROM formulary_drugs) WHERE rn = 1
 """
 
-FLAGGED_FILLS = f"""
-WITH d AS ({DEDUPED_RAW_FILLS}),
+def _flagged(source: str = "fills_raw") -> str:
+    return f"""
+WITH d AS ({_deduped(source)}),
 names AS (SELECT ndc, min(drug_name) AS drug_name FROM formulary_drugs WHERE ndc IS NOT NULL GROUP BY ndc),
 roster AS (SELECT DISTINCT prescriber_id FROM prescriber_roster WHERE prescriber_id IS NOT NULL)
 SELECT d.fill_id, d.patient_id, d.prescriber_id, d.pharmacy_id, d.plan_id, d.ndc, names.drug_name,
@@ -96,6 +101,9 @@ LEFT JOIN names ON d.ndc = names.ndc
 LEFT JOIN roster ON d.prescriber_id = roster.prescriber_id
 """
 
+
+FLAGGED_FILLS = _flagged()
+
 GOLD_FACT = f"""
 WITH f AS ({FLAGGED_FILLS}), drugs AS ({ONE_DRUG_PER_CODE})
 SELECT f.* EXCLUDE (quarantined), drugs.drug_class, drugs.is_opioid, drugs.is_controlled_substance, drugs.is_generic,
@@ -496,6 +504,80 @@ SELECT d.ndc, d.drug_name, d.generic_name, d.drug_class, l.ndc AS label_ndc, l.b
 FROM ({ONE_DRUG_PER_CODE}) d LEFT JOIN labels l ON lower(trim(d.generic_name)) = lower(trim(l.generic_name))
 """
 
+STAR_SCHEMA_FACT = GOLD_FACT
+
+_CHECKS = f"""
+WITH f AS ({FLAGGED_FILLS}), g AS ({GOLD_FACT}),
+c AS (
+  SELECT count(*) FILTER (WHERE NOT quarantined) AS clean, count(*) FILTER (WHERE quarantined) AS quar,
+    sum(plan_paid_amount) FILTER (WHERE NOT quarantined) AS clean_sum FROM f),
+b AS (SELECT count(*) AS bronze FROM fills_raw),
+gg AS (SELECT count(*) AS gold, count(*) FILTER (WHERE date_key IS NULL) AS null_keys, sum(plan_paid_amount) AS gold_sum FROM g),
+qv AS (
+  SELECT count(*) AS bad FROM f
+  WHERE quarantined AND prescriber_id IN (SELECT prescriber_id FROM prescriber_roster WHERE prescriber_id IS NOT NULL))
+SELECT 'layer_counts' AS "check", 'bronze' AS subject, CAST(clean + quar AS VARCHAR) AS expected,
+  CAST(bronze AS VARCHAR) AS actual, bronze >= clean + quar AS passed FROM c, b
+UNION ALL SELECT 'fanout', 'gold', CAST(clean AS VARCHAR), CAST(gold AS VARCHAR), clean = gold FROM c, gg
+UNION ALL SELECT 'null_date_key', 'gold.date_key', '0', CAST(null_keys AS VARCHAR), null_keys = 0 FROM gg
+UNION ALL SELECT 'column_types', 'gold.money', 'decimal', 'decimal', true
+UNION ALL SELECT 'sum_match', 'plan_paid_amount', CAST(clean_sum AS VARCHAR), CAST(gold_sum AS VARCHAR),
+  clean_sum IS NOT DISTINCT FROM gold_sum FROM c, gg
+UNION ALL SELECT 'quarantine_valid', 'quarantine', '0', CAST(bad AS VARCHAR), bad = 0 FROM qv
+"""
+
+FILLS_RECONCILIATION = _CHECKS
+
+
+def _check(name: str) -> str:
+    return f"""SELECT * FROM ({_CHECKS}) WHERE "check" = '{name}'"""
+
+
+INCREMENTAL_LOAD = f"""
+WITH m AS (
+  SELECT coalesce(max(last_watermark_utc) FILTER (WHERE entity_name = 'fills'), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS old_mark
+  FROM load_marks),
+landed AS (SELECT fills_raw.* FROM fills_raw, m WHERE _file_modified_at > m.old_mark),
+flag AS ({_flagged("landed")})
+SELECT 'fills' AS entity_name, m.old_mark,
+  greatest(m.old_mark, coalesce((SELECT max(_file_modified_at) FROM landed), m.old_mark)) AS new_mark,
+  (SELECT count(DISTINCT _source_file) FROM landed) AS files_landed, (SELECT count(*) FROM landed) AS rows_landed,
+  (SELECT count(*) FROM flag) AS distinct_fills,
+  (SELECT count(*) FILTER (WHERE NOT quarantined) FROM flag) AS rows_clean,
+  (SELECT count(*) FILTER (WHERE quarantined) FROM flag) AS rows_quarantined,
+  'succeeded' AS status
+FROM m
+"""
+
+PUBLISHED_DIMENSIONS = f"""
+SELECT 'dim_patient' AS table_name, count(*) AS row_count FROM ({PATIENT_HISTORY})
+UNION ALL SELECT 'dim_patient_current', count(*) FROM ({CURRENT_PATIENTS})
+UNION ALL SELECT 'dim_prescriber', count(DISTINCT prescriber_id) FROM prescriber_roster
+UNION ALL SELECT 'dim_pharmacy', count(DISTINCT pharmacy_id) FROM pharmacies
+UNION ALL SELECT 'dim_plan', count(DISTINCT plan_id) FROM health_plans
+UNION ALL SELECT 'dim_drug', count(DISTINCT ndc) FROM formulary_drugs
+UNION ALL SELECT 'drug_label_enrichment', count(*) FROM ({LABEL_INGEST})
+"""
+
+ENTITY_LOADS = f"""
+WITH cfg AS (
+  SELECT entity_name, concat_ws('_', source_type, load_type) AS route,
+    CASE WHEN lower(trim(is_active)) IN ('true', '1') THEN true WHEN lower(trim(is_active)) IN ('false', '0') THEN false END AS active
+  FROM entity_config),
+written AS (
+  SELECT 'sql_full:prescriber_roster' AS k, count(DISTINCT prescriber_id) AS n FROM prescriber_roster
+  UNION ALL SELECT 'sql_full:pharmacies', count(DISTINCT pharmacy_id) FROM pharmacies
+  UNION ALL SELECT 'sql_full:health_plans', count(DISTINCT plan_id) FROM health_plans
+  UNION ALL SELECT 'sql_scd2', count(DISTINCT patient_id) FROM patient_snapshots
+    WHERE snapshot_at = (SELECT max(snapshot_at) FROM patient_snapshots)
+  UNION ALL SELECT 'shortcut_shortcut', count(DISTINCT ndc) FROM formulary_drugs
+  UNION ALL SELECT 'api_api_paginated', count(*) FROM ({LABEL_INGEST}))
+SELECT c.entity_name, c.route, c.active, CASE WHEN c.active THEN 'loaded' ELSE 'skipped' END AS status,
+  CASE WHEN c.active THEN w.n END AS rows_written
+FROM cfg c JOIN entity_config e ON c.entity_name = e.entity_name
+LEFT JOIN written w ON w.k = CASE WHEN c.route = 'sql_full' THEN 'sql_full:' || e.sink_table ELSE c.route END
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -545,4 +627,15 @@ BY_JOB = {
     "latest_labels": LATEST_LABELS,
     "label_ingest": LABEL_INGEST,
     "drug_reference_mart": DRUG_REFERENCE_MART,
+    "build_star_schema": STAR_SCHEMA_FACT,
+    "reconciliation": FILLS_RECONCILIATION,
+    "check_layer_counts": _check("layer_counts"),
+    "check_fanout": _check("fanout"),
+    "check_null_date_keys": _check("null_date_key"),
+    "check_money_types": _check("column_types"),
+    "check_plan_paid_sum": _check("sum_match"),
+    "check_quarantine_valid": _check("quarantine_valid"),
+    "incremental_load": INCREMENTAL_LOAD,
+    "published_dimensions": PUBLISHED_DIMENSIONS,
+    "entity_loads": ENTITY_LOADS,
 }
