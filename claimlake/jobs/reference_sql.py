@@ -578,6 +578,27 @@ FROM cfg c JOIN entity_config e ON c.entity_name = e.entity_name
 LEFT JOIN written w ON w.k = CASE WHEN c.route = 'sql_full' THEN 'sql_full:' || e.sink_table ELSE c.route END
 """
 
+_LAST_EXTRACT = "snapshot_at = (SELECT max(snapshot_at) FROM patient_snapshots)"
+_BEFORE_LAST_EXTRACT = "snapshot_at < (SELECT max(snapshot_at) FROM patient_snapshots)"
+
+RUN_METRICS = f"""
+WITH f AS ({FLAGGED_FILLS}),
+cur AS (SELECT * FROM ({_history(_BEFORE_LAST_EXTRACT)}) WHERE is_current),
+inc AS ({_extracts(_LAST_EXTRACT)}),
+cls AS (
+  SELECT CASE WHEN c.patient_id IS NULL THEN 'new'
+              WHEN c.plan_id IS NOT DISTINCT FROM i.plan_id AND c.state IS NOT DISTINCT FROM i.state THEN 'unchanged'
+              ELSE 'changed' END AS class
+  FROM inc i LEFT JOIN cur c ON i.patient_id = c.patient_id)
+SELECT 'cleanse_fills' AS job, 'raw_rows' AS metric, (SELECT count(*) FROM fills_raw) AS value
+UNION ALL SELECT 'cleanse_fills', 'distinct_fills', (SELECT count(*) FROM f)
+UNION ALL SELECT 'cleanse_fills', 'clean_rows', (SELECT count(*) FROM f WHERE NOT quarantined)
+UNION ALL SELECT 'cleanse_fills', 'quarantined_rows', (SELECT count(*) FROM f WHERE quarantined)
+UNION ALL SELECT 'patient_history_load', 'changed', (SELECT count(*) FROM cls WHERE class = 'changed')
+UNION ALL SELECT 'patient_history_load', 'new', (SELECT count(*) FROM cls WHERE class = 'new')
+UNION ALL SELECT 'patient_history_load', 'unchanged', (SELECT count(*) FROM cls WHERE class = 'unchanged')
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -638,4 +659,5 @@ BY_JOB = {
     "incremental_load": INCREMENTAL_LOAD,
     "published_dimensions": PUBLISHED_DIMENSIONS,
     "entity_loads": ENTITY_LOADS,
+    "load_run_metrics": RUN_METRICS,
 }
