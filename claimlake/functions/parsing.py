@@ -83,14 +83,13 @@ def parse_int(c: str | Column) -> Column:
 def parse_abs_int(c: str | Column) -> Column:
     """Absolute value of integer text, as INT; null when not an integer or out of range.
 
-    Sign errors in data entry (``-30`` days) become positive.  The absolute value is
-    taken in 64 bits so ``-2147483648`` cannot overflow; it then falls outside INT and
+    Sign errors in data entry (``-30`` days) become positive.  Only values whose
+    absolute value fits an INT are taken, so ``abs`` can never overflow: ``-2147483648``
     gives null.
     """
     trimmed = F.trim(_col(c))
     as_long = F.when(trimmed.rlike(INTEGER_PATTERN), trimmed.try_cast("bigint"))
-    in_range = as_long.between(INT_MIN, INT_MAX)
-    return F.when(in_range & (F.abs(as_long) <= INT_MAX), F.abs(as_long).cast("int"))
+    return F.when(as_long.between(-INT_MAX, INT_MAX), F.abs(as_long).cast("int"))
 
 
 def parse_money(c: str | Column, precision: int = 10, scale: int = 2) -> Column:
