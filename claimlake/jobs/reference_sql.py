@@ -599,6 +599,28 @@ UNION ALL SELECT 'patient_history_load', 'new', (SELECT count(*) FROM cls WHERE
 UNION ALL SELECT 'patient_history_load', 'unchanged', (SELECT count(*) FROM cls WHERE class = 'unchanged')
 """
 
+BATCH_REPLAY = f"""
+WITH cut AS (
+  SELECT DISTINCT last_watermark_utc AS c FROM load_marks
+  WHERE entity_name = 'fills' AND last_watermark_utc > TIMESTAMPTZ '1900-01-01 00:00:00+00'),
+runs AS (
+  SELECT CAST(row_number() OVER (ORDER BY c NULLS LAST) AS INTEGER) AS run_no, c AS window_end
+  FROM (SELECT c FROM cut UNION ALL SELECT NULL)),
+w AS (
+  SELECT run_no, window_end,
+    coalesce(lag(window_end) OVER (ORDER BY run_no), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS prev_end
+  FROM runs)
+SELECT w.run_no, w.window_end,
+  (SELECT count(DISTINCT _source_file) FROM fills_raw
+   WHERE _file_modified_at > w.prev_end AND (w.window_end IS NULL OR _file_modified_at <= w.window_end)) AS files_landed,
+  (SELECT count(*) FROM fills_raw
+   WHERE _file_modified_at > w.prev_end AND (w.window_end IS NULL OR _file_modified_at <= w.window_end)) AS rows_landed,
+  t.clean_total, t.quarantined_total
+FROM w, LATERAL (
+  SELECT count(*) FILTER (WHERE NOT quarantined) AS clean_total, count(*) FILTER (WHERE quarantined) AS quarantined_total
+  FROM ({_flagged("(SELECT * FROM fills_raw WHERE w.window_end IS NULL OR _file_modified_at <= w.window_end)")})) t
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -660,4 +682,5 @@ BY_JOB = {
     "published_dimensions": PUBLISHED_DIMENSIONS,
     "entity_loads": ENTITY_LOADS,
     "load_run_metrics": RUN_METRICS,
+    "batch_replay": BATCH_REPLAY,
 }
