@@ -159,3 +159,33 @@ def test_top_prescribers_rank_ties_by_id(spark):
     ).withColumns({"is_opioid": F.lit(True), "reject_code": F.lit(None).cast("string")})
     got = [(r.rank, r.prescriber_id, r.opioid_fills) for r in MT.top_opioid_prescribers(fact, 2).orderBy("rank").collect()]
     assert got == [(1, "C", 2), (2, "A", 1)]
+
+
+def test_refill_gaps_split_one_hot_patient_across_partitions(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = []
+    for i in range(600):
+        # Made-up fills: one patient holds most rows, with ties on the fill time.
+        patient = "HOT" if i % 10 else f"P{i % 4}"
+        day = dt.datetime(2024, 1, 1) + dt.timedelta(days=rng.randrange(200))
+        rows.append((f"F{i:05d}", patient, rng.choice(["Statin", "SSRI"]), day, rng.choice([30, 90, None]), None))
+    fact = spark.createDataFrame(
+        rows, "fill_id string, patient_id string, drug_class string, fill_date_parsed timestamp, days_supply int, reject_code string"
+    )
+    got = {r.fill_id: (r.prev_fill_id, r.gap_days) for r in MT.refill_gaps(fact, partitions=9).collect()}
+    expected = {}
+    by_group = {}
+    for r in sorted(rows, key=lambda r: (r[1], r[2], r[3], r[0])):
+        by_group.setdefault((r[1], r[2]), []).append(r)
+    for group_rows in by_group.values():
+        prev = None
+        for r in group_rows:
+            if prev is None:
+                expected[r[0]] = (None, None)
+            else:
+                gap = None if prev[4] is None else (r[3].date() - (prev[3].date() + dt.timedelta(days=prev[4]))).days
+                expected[r[0]] = (prev[0], gap)
+            prev = r
+    assert got == expected
