@@ -81,25 +81,6 @@ def tracked_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.withColumn("_row_hash", CF.row_hash(*PATIENT_TRACKED_COLUMNS))
 
 
-def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
-    """Register a masked projection of patient rows as a view and return it.
-
-    Names keep their first character followed by a fixed mask, dates of birth become a
-    fixed date; nulls stay null.  The unmasked rows are left as they are.
-    """
-    masked = patients.select(
-        "patient_id",
-        CF.mask_name("first_name").alias("first_name"),
-        CF.mask_name("last_name").alias("last_name"),
-        CF.mask_date("date_of_birth").alias("date_of_birth"),
-        "gender",
-        "state",
-        "plan_id",
-    )
-    masked.createOrReplaceTempView(view_name)
-    return spark.table(view_name)
-
-
 def masked_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest extract's patient rows published through a masking view."""
     t = source(spark, tables_dir)
@@ -107,4 +88,4 @@ def masked_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = snaps.agg(F.max("snapshot_at")).collect()[0][0]
     lake = new_lake(spark, "masked_patient_view")
     lake.overwrite(snaps.filter(F.col("snapshot_at") == F.lit(latest)).select(*PATIENT_COLUMNS), "silver", "patients")
-    return publish_masked_view(spark, lake.read("silver", "patients"))
+    return PP.publish_masked_view(spark, lake.read("silver", "patients"))

@@ -64,8 +64,9 @@ def quarantine_split(
 ) -> tuple[DataFrame, DataFrame]:
     """Split rows into (good, quarantine) by whether ``key`` exists in ``valid``.
 
-    Null keys are quarantined.  Both outputs come from one flagged plan; callers that
-    write both should persist the flagged frame (see :func:`flag_unknown_key`).
+    Null keys are quarantined.  Both outputs come from one flagged plan; a load that
+    stores both writes the flagged frame once, partitioned by the flag, rather than
+    computing it twice (see :func:`claimlake.plans.fills.cleanse_to_silver`).
     """
     flagged = flag_unknown_key(df, valid, key, flag)
     return flagged.filter(~F.col(flag)).drop(flag), flagged.filter(F.col(flag)).drop(flag)
@@ -115,6 +116,15 @@ def cleanse(raw: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> DataFra
     return flagged.select(*CLEAN_FILL_COLUMNS, "quarantined")
 
 
+def stamp_ingestion(df: DataFrame, as_of=None, col: str = "_ingested_at") -> DataFrame:
+    """Add the load time to a landed batch: ``as_of`` when given, else the query's clock.
+
+    Passing ``as_of`` makes reruns stamp the same value; the clock is read once per query.
+    """
+    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    return df.withColumn(col, stamp)
+
+
 def drug_reference(drugs: DataFrame) -> DataFrame:
     """The formulary with one row per drug code (first by the other columns)."""
     return first_by_columns(drugs, "ndc")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators import labels as L
+from claimlake.operators.cleanse import stamp_ingestion
 from claimlake.sinks.tables import Lake
 
 BRONZE_LABELS = "drug_label_raw"
@@ -32,7 +33,7 @@ def ingest_labels(
     records = flattened_scan(responses, page_size, max_records)
     if as_of is None:
         as_of = records.agg(F.max("ingested_at")).collect()[0][0]
-    bronze = records.withColumn("_ingested_at", F.lit(as_of).cast("timestamp")).drop("ingested_at")
+    bronze = stamp_ingestion(records, as_of).drop("ingested_at")
     lake.overwrite(bronze, "bronze", BRONZE_LABELS)
     stored = lake.read("bronze", BRONZE_LABELS)
     latest = L.latest_label_per_code(stored.withColumnRenamed("_ingested_at", "ingested_at"))

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from claimlake import functions as CF
 from claimlake.operators import history as H
 from claimlake.schemas import HISTORY_SCHEMA, PATIENT_COLUMNS, PATIENT_TRACKED_COLUMNS
 from claimlake.sinks.tables import Lake
@@ -95,3 +96,22 @@ def history_in_one_pass(snapshots: DataFrame, time_col: str = "snapshot_at") ->
     return H.history_from_extracts(
         snapshots, "patient_id", time_col, PATIENT_COLUMNS, PATIENT_TRACKED_COLUMNS, tie_order=PATIENT_TIE_ORDER
     )
+
+
+def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
+    """Register a masked projection of patient rows as a view and return it.
+
+    Names keep their first character followed by a fixed mask, dates of birth become a
+    fixed date; nulls stay null.  The unmasked rows are left as they are.
+    """
+    masked = patients.select(
+        "patient_id",
+        CF.mask_name("first_name").alias("first_name"),
+        CF.mask_name("last_name").alias("last_name"),
+        CF.mask_date("date_of_birth").alias("date_of_birth"),
+        "gender",
+        "state",
+        "plan_id",
+    )
+    masked.createOrReplaceTempView(view_name)
+    return spark.table(view_name)
