@@ -139,6 +139,14 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, star
     )
 
 
-def stream_of_table(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A Parquet table written by an earlier stage, read as a stream from its start."""
-    return spark.readStream.schema(schema).parquet(path)
+def stream_of_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """A Parquet table written by an earlier stage, read as a stream from its start.
+
+    Each micro-batch takes at most ``max_files_per_trigger`` new files, so a large
+    backlog is worked off in bounded batches (and a burst of redeliveries of one event
+    can fill at most one bounded batch's deduplication task).
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(path)
