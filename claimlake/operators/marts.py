@@ -244,20 +244,25 @@ def duplicate_claim_audit(raw: DataFrame) -> DataFrame:
     """Claims landed more than once: copies, source systems, ingest span, and whether copies differ.
 
     Copies differ when any of the claim columns (all but source system, ingest time
-    and file metadata) differ, null equal to null: the columns are compared as one
-    JSON array text, whose least and greatest values are equal only if all are.
+    and file metadata) differ, null equal to null.  The columns are rendered as one
+    JSON array text and fingerprinted with two independent 64-bit hashes; the copies
+    are equal exactly when both fingerprints have equal least and greatest values
+    (short of a 128-bit collision).  Source systems are a set of at most a few values.
+    Everything is a hash aggregate with map-side combining, so even one claim copied a
+    great many times is reduced inside each task before the single shuffle on the key.
     """
     claim_cols = [c for c in RAW_FILL_COLUMNS if c not in ("_source_system", "_ingested_at")]
-    fingerprint = F.to_json(F.array(*[F.col(c) for c in claim_cols]))
+    text = F.to_json(F.array(*[F.col(c) for c in claim_cols]))
+    h1, h2 = F.xxhash64(text), F.xxhash64(F.concat(F.lit("\u0001"), text))
     ingested = CF.parse_iso_local("_ingested_at")
     return (
         raw.groupBy("fill_id")
         .agg(
             F.count(F.lit(1)).alias("raw_rows"),
-            F.count_distinct("_source_system").alias("source_systems"),
+            F.size(F.collect_set("_source_system")).cast("bigint").alias("source_systems"),
             F.min(ingested).alias("first_ingested"),
             F.max(ingested).alias("last_ingested"),
-            (F.min(fingerprint) != F.max(fingerprint)).alias("differs"),
+            ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("differs"),
         )
         .filter(F.col("raw_rows") > 1)
     )
