@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.jobs.common import new_lake, source
@@ -70,8 +70,13 @@ def prescriber_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace bronze and silver prescribers with the current extract, one row per prescriber."""
     t = source(spark, tables_dir)
     lake = new_lake(spark, "prescriber_snapshot_load")
-    lake.overwrite(t.read("prescriber_roster"), "bronze", "dim_prescribers")
-    lake.overwrite(first_by_columns(lake.read("bronze", "dim_prescribers")), "silver", "dim_prescribers")
+    raw_obs, kept_obs = Observation("raw"), Observation("kept")
+    roster = t.read("prescriber_roster").observe(raw_obs, F.count(F.lit(1)).alias("n"))
+    lake.overwrite(roster, "bronze", "dim_prescribers")
+    deduped = first_by_columns(lake.read("bronze", "dim_prescribers")).observe(kept_obs, F.count(F.lit(1)).alias("n"))
+    lake.overwrite(deduped, "silver", "dim_prescribers")
+    counts = {"raw_rows": raw_obs.get.get("n", 0), "deduplicated_rows": kept_obs.get.get("n", 0)}
+    runs.record_counts(lake, runs.new_run_id(), "prescriber_snapshot_load", "prescribers", counts)
     return lake.read("silver", "dim_prescribers")
 
 

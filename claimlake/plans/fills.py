@@ -84,6 +84,7 @@ def cleanse_fills_load(
     with runs.logged_run(lake, pipeline_name, "fills") as run:
         counts = cleanse_to_silver(lake, read_bronze(lake), drugs, prescribers)
         run.rows_processed = counts.clean_rows
+        runs.record_counts(lake, run.run_id, pipeline_name, "fills", asdict(counts))
     return counts
 
 
@@ -149,6 +150,9 @@ def incremental_fills_load(
         new = old if newest is None or newest <= old else newest
         runs.advance_mark(lake, entity, new)
         run.rows_processed = counts.clean_rows
+        runs.record_counts(
+            lake, run.run_id, pipeline_name, entity, {"files_landed": files, "rows_landed": rows, **asdict(counts)}
+        )
     return LandingResult(
         entity, old, new, files, rows, counts.distinct_fills, counts.clean_rows, counts.quarantined_rows, "succeeded"
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from claimlake import functions as CF
 from claimlake.operators import history as H
+from claimlake.plans import runs
 from claimlake.schemas import HISTORY_SCHEMA, PATIENT_COLUMNS, PATIENT_TRACKED_COLUMNS
 from claimlake.sinks.tables import Lake
 
@@ -84,10 +85,20 @@ def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> Extract
 
 
 def load_history(lake: Lake, snapshots: DataFrame, time_col: str = "snapshot_at") -> list[ExtractResult]:
-    """Apply every extract in time order, writing the history after each one."""
+    """Apply every extract in time order, writing the history after each one.
+
+    The changed, new and unchanged counts of each applied extract are recorded in the
+    load counts table.
+    """
+    run_id = runs.new_run_id()
     results = []
     for i, as_of in enumerate(extract_times(snapshots, time_col)):
-        results.append(apply_one(lake, extract_rows(snapshots, as_of, time_col), as_of, f"extract-{i:04d}"))
+        r = apply_one(lake, extract_rows(snapshots, as_of, time_col), as_of, f"extract-{i:04d}")
+        if r.applied:
+            runs.record_counts(
+                lake, run_id, "patient_history_load", str(as_of), {"changed": r.changed, "new": r.new, "unchanged": r.unchanged}
+            )
+        results.append(r)
     return results
 
 

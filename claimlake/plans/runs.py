@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators import marks as M
-from claimlake.schemas import MARK_SCHEMA, RUN_LOG_SCHEMA
+from claimlake.schemas import LOAD_COUNTS_SCHEMA, MARK_SCHEMA, RUN_LOG_SCHEMA
 from claimlake.session import new_run_id
 from claimlake.sinks.tables import Lake
 
 RUN_LOG = "pipeline_run_log"
 MARKS = "load_marks"
+COUNTS = "load_counts"
 
 
 def log_run(
@@ -64,6 +65,17 @@ def logged_run(lake: Lake, pipeline_name: str, entity_name: str, run_id: str | N
     log_run(lake, ctx.run_id, pipeline_name, entity_name, "succeeded", ctx.rows_processed, None)
 
 
+def record_counts(lake: Lake, run_id: str, job: str, subject: str, counts: dict[str, int]) -> None:
+    """Append the counts a load measured (one typed row per metric) to the counts table."""
+    rows = [(run_id, job, subject, metric, int(value), None) for metric, value in counts.items()]
+    df = lake.spark.createDataFrame(rows, LOAD_COUNTS_SCHEMA).withColumn("recorded_at", F.current_timestamp())
+    lake.append(df, "ops", COUNTS)
+
+
+def read_counts(lake: Lake) -> DataFrame:
+    return lake.read("ops", COUNTS, LOAD_COUNTS_SCHEMA)
+
+
 def read_marks(lake: Lake) -> DataFrame:
     return lake.read("ops", MARKS, MARK_SCHEMA)
 

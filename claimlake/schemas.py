@@ -187,3 +187,15 @@ MARK_SCHEMA = T.StructType(
         T.StructField("recorded_at", T.TimestampType()),
     ]
 )
+
+# Counts a load measured, one row per metric.
+LOAD_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.StringType()),
+        T.StructField("job", T.StringType()),
+        T.StructField("subject", T.StringType()),
+        T.StructField("metric", T.StringType()),
+        T.StructField("value", T.LongType()),
+        T.StructField("recorded_at", T.TimestampType()),
+    ]
+)

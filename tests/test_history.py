@@ -101,6 +101,10 @@ def test_history_load_cases(spark, scratch):
         ]
     )
     assert [(r.changed, r.new, r.unchanged) for r in results] == [(0, 4, 0), (2, 0, 1), (1, 1, 0), (0, 1, 0)]
+    from claimlake.plans import runs
+
+    counts = {(r.subject, r.metric): r.value for r in runs.read_counts(lake).collect()}
+    assert counts[(str(T2), "changed")] == 2 and counts[(str(T3), "new")] == 1 and len(counts) == 12
 
 
 def test_history_replay_changes_nothing(spark, scratch):
