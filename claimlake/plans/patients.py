@@ -88,17 +88,19 @@ def load_history(lake: Lake, snapshots: DataFrame, time_col: str = "snapshot_at"
     """Apply every extract in time order, writing the history after each one.
 
     The changed, new and unchanged counts of each applied extract are recorded in the
-    load counts table.
+    load counts table (one write at the end of the load).
     """
-    run_id = runs.new_run_id()
     results = []
     for i, as_of in enumerate(extract_times(snapshots, time_col)):
-        r = apply_one(lake, extract_rows(snapshots, as_of, time_col), as_of, f"extract-{i:04d}")
-        if r.applied:
-            runs.record_counts(
-                lake, run_id, "patient_history_load", str(as_of), {"changed": r.changed, "new": r.new, "unchanged": r.unchanged}
-            )
-        results.append(r)
+        results.append(apply_one(lake, extract_rows(snapshots, as_of, time_col), as_of, f"extract-{i:04d}"))
+    counts = [
+        (str(r.as_of), metric, value)
+        for r in results
+        if r.applied
+        for metric, value in (("changed", r.changed), ("new", r.new), ("unchanged", r.unchanged))
+    ]
+    if counts:
+        runs.record_count_rows(lake, runs.new_run_id(), "patient_history_load", counts)
     return results
 
 

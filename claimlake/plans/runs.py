@@ -67,7 +67,12 @@ def logged_run(lake: Lake, pipeline_name: str, entity_name: str, run_id: str | N
 
 def record_counts(lake: Lake, run_id: str, job: str, subject: str, counts: dict[str, int]) -> None:
     """Append the counts a load measured (one typed row per metric) to the counts table."""
-    rows = [(run_id, job, subject, metric, int(value), None) for metric, value in counts.items()]
+    record_count_rows(lake, run_id, job, [(subject, metric, value) for metric, value in counts.items()])
+
+
+def record_count_rows(lake: Lake, run_id: str, job: str, rows_in: list[tuple[str, str, int]]) -> None:
+    """Append ``(subject, metric, value)`` counts of one run in a single write."""
+    rows = [(run_id, job, subject, metric, int(value), None) for subject, metric, value in rows_in]
     df = lake.spark.createDataFrame(rows, LOAD_COUNTS_SCHEMA).withColumn("recorded_at", F.current_timestamp())
     lake.append(df, "ops", COUNTS)
 
