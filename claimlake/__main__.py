@@ -96,7 +96,7 @@ def main(argv: list[str] | None = None) -> int:
         for name in sorted(JOBS):
             print(f"{name:36s} {(JOBS[name].__doc__ or '').strip().splitlines()[0]}")
         return 0
-    spark = SparkSession.builder.appName(f"claimlake-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"claimlake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     df = JOBS[args.job](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
