@@ -533,6 +533,14 @@ def _check(name: str) -> str:
     return f"""SELECT * FROM ({_CHECKS}) WHERE "check" = '{name}'"""
 
 
+CHECK_LAYER_COUNTS = _check("layer_counts")
+CHECK_FANOUT = _check("fanout")
+CHECK_NULL_DATE_KEYS = _check("null_date_key")
+CHECK_MONEY_TYPES = _check("column_types")
+CHECK_PLAN_PAID_SUM = _check("sum_match")
+CHECK_QUARANTINE_VALID = _check("quarantine_valid")
+
+
 INCREMENTAL_LOAD = f"""
 WITH m AS (
   SELECT coalesce(max(last_watermark_utc) FILTER (WHERE entity_name = 'fills'), TIMESTAMPTZ '1900-01-01 00:00:00+00') AS old_mark
@@ -672,12 +680,12 @@ BY_JOB = {
     "drug_reference_mart": DRUG_REFERENCE_MART,
     "build_star_schema": STAR_SCHEMA_FACT,
     "reconciliation": FILLS_RECONCILIATION,
-    "check_layer_counts": _check("layer_counts"),
-    "check_fanout": _check("fanout"),
-    "check_null_date_keys": _check("null_date_key"),
-    "check_money_types": _check("column_types"),
-    "check_plan_paid_sum": _check("sum_match"),
-    "check_quarantine_valid": _check("quarantine_valid"),
+    "check_layer_counts": CHECK_LAYER_COUNTS,
+    "check_fanout": CHECK_FANOUT,
+    "check_null_date_keys": CHECK_NULL_DATE_KEYS,
+    "check_money_types": CHECK_MONEY_TYPES,
+    "check_plan_paid_sum": CHECK_PLAN_PAID_SUM,
+    "check_quarantine_valid": CHECK_QUARANTINE_VALID,
     "incremental_load": INCREMENTAL_LOAD,
     "published_dimensions": PUBLISHED_DIMENSIONS,
     "entity_loads": ENTITY_LOADS,
