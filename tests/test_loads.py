@@ -115,3 +115,20 @@ def test_load_entities_writes_one_table_per_active_entity(spark, tiny_tables):
     roster = spark.read.parquet(f"{tiny_tables}/prescriber_roster.parquet")
     assert rows["prescribers"].rows_written == roster.select("prescriber_id").distinct().count()
     assert rows["drugs"].route == "shortcut_shortcut" and rows["drugs"].status == "loaded"
+
+
+def test_stamp_ingestion_uses_given_time_or_clock(spark):
+    from claimlake.operators.cleanse import stamp_ingestion
+
+    df = spark.createDataFrame([(1,), (2,)], "x int")
+    fixed = {r._ingested_at for r in stamp_ingestion(df, dt.datetime(2025, 6, 1)).collect()}
+    assert fixed == {dt.datetime(2025, 6, 1)}
+    clocked = {r._ingested_at for r in stamp_ingestion(df).collect()}
+    assert len(clocked) == 1 and next(iter(clocked)) > dt.datetime(2020, 1, 1)
+
+
+def test_counts_are_recorded_per_metric(spark, scratch):
+    lake = Lake(spark, f"{scratch}/counts")
+    runs.record_counts(lake, "r1", "prescriber_snapshot_load", "prescribers", {"raw_rows": 81, "deduplicated_rows": 80})
+    got = {(r.metric, r.value) for r in runs.read_counts(lake).collect()}
+    assert got == {("raw_rows", 81), ("deduplicated_rows", 80)}
