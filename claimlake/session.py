@@ -25,15 +25,13 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
+    """The shared folder for checkpoints, made the SparkContext's checkpoint folder.
 
-    It is read from the session; ``sparkContext.setCheckpointDir`` is called with it so
-    ``DataFrame.checkpoint()`` works.  A session without the setting is an error: a
-    machine-local fallback would lose data when an executor goes away.
+    ``spark.checkpoint.dir`` (the folder the cluster names) when the session has it;
+    otherwise a ``_checkpoints`` folder under the lake root, which lives in the
+    configured lake or warehouse location, never in a machine-local temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    path = spark.conf.get("spark.checkpoint.dir", None) or f"{lake_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
     return path
 
