@@ -84,3 +84,32 @@ def test_enrich_fact_keeps_every_fill_once(spark, codes, drug_rows):
     )
     out = S.enrich_fact(fills, drugs)
     assert sorted(r.fill_id for r in out.collect()) == sorted(f"F{i}" for i in range(len(codes)))
+
+
+patients = st.lists(
+    st.tuples(st.sampled_from(["P1", "P2", "P3"]), st.sampled_from(["A", "B", None]), st.sampled_from(["MA", None])),
+    min_size=0,
+    max_size=6,
+    unique_by=lambda r: r[0],
+)
+
+
+@SETTINGS
+@given(first=patients, second=patients)
+def test_applying_an_extract_twice_equals_once(spark, first, second):
+    from claimlake.operators import history as H
+
+    schema = "patient_id string, plan_id string, state string"
+    t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    history = H.initial_load(spark.createDataFrame(first, schema), F.lit(t1), ["plan_id", "state"])
+    incoming = spark.createDataFrame(second, schema)
+    once = H.apply_extract(history, incoming, F.lit(t2), "patient_id", ["plan_id", "state"])
+    twice = H.apply_extract(once, incoming, F.lit(t2), "patient_id", ["plan_id", "state"])
+    rows_once, rows_twice = once.collect(), twice.collect()
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    assert sorted(rows_once, key=key) == sorted(rows_twice, key=key)
+    current = [r.patient_id for r in rows_once if r.is_current]
+    assert len(current) == len(set(current)) == len({p for p, _, _ in first} | {p for p, _, _ in second})
