@@ -113,3 +113,23 @@ def test_applying_an_extract_twice_equals_once(spark, first, second):
     assert sorted(rows_once, key=key) == sorted(rows_twice, key=key)
     current = [r.patient_id for r in rows_once if r.is_current]
     assert len(current) == len(set(current)) == len({p for p, _, _ in first} | {p for p, _, _ in second})
+
+
+loads = st.lists(st.tuples(st.integers(min_value=1, max_value=28), st.booleans()), min_size=1, max_size=4)
+
+
+@SETTINGS
+@given(outcomes=loads)
+def test_mark_is_the_greatest_successful_value(spark, scratch, outcomes):
+    import uuid
+
+    from claimlake.plans import runs
+
+    lake = Lake(spark, f"{scratch}/marks-{uuid.uuid4().hex}")
+    expected = dt.datetime(1900, 1, 1)
+    for day, succeeded in outcomes:
+        value = dt.datetime(2024, 3, day)
+        runs.advance_mark(lake, "fills", value, succeeded)
+        if succeeded:
+            expected = max(expected, value)
+        assert runs.current_mark_value(lake, "fills") == expected
