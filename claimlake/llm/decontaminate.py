@@ -11,12 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.llm.shared import settle
+from claimlake.llm.words import word_hashes
 
 #: Positions that count (1) and that are ignored (0).
 MASKS = ("11011001", "10101101", "10110011")
@@ -24,19 +23,6 @@ MASKS = ("11011001", "10101101", "10110011")
 BITMAP_BITS = 1 << 26
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts, and where each text starts among them (and the last ends).
-
-    Words are runs of letters and digits in lower case; a null text has none.
-    """
-    plain = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\pL\pN]+", " ")
-    words = pc.split_pattern(pc.ascii_trim_whitespace(plain), " ")
-    coded = words.flatten().dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], dtype=np.uint64)
-    starts = np.concatenate(([0], np.cumsum(pc.list_value_length(words).to_numpy())))
-    return known[coded.indices.to_numpy()], starts
-
-
 def seeds(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the places at which it fits into a text, and the seeds there."""
     span = len(MASKS[0])
@@ -58,7 +44,7 @@ def seeds(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hashes, starts = tokens(batch.column(1))
+        hashes, starts = word_hashes(batch.column(1))
         ids = batch.column(0).to_numpy(zero_copy_only=False)
         for at, seed in seeds(hashes, starts):
             text = np.searchsorted(starts, at, side="right") - 1
@@ -88,7 +74,7 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
         for batch in batches:
-            hashes, starts = tokens(batch.column(1))
+            hashes, starts = word_hashes(batch.column(1))
             found = []
             for at, seed in seeds(hashes, starts):
                 bit = seed & np.uint64(BITMAP_BITS - 1)
@@ -165,7 +151,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, starts = tokens(batch.column(1))
+            hashes, starts = word_hashes(batch.column(1))
             words = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["item", "item_words"])
 
