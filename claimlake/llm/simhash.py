@@ -154,3 +154,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks:
         )
     )
     return prints.join(grouped, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
+    """``docs`` with only the document of the smallest ``doc_id`` of each group; columns stay as they are.
+
+    Rows with the same ``doc_id`` stay or go together, and rows without one stay.
+    """
+    groups = near_duplicates(docs, shingle, radius)
+    copies = settle(groups.where("component_id <> doc_id").select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
