@@ -134,8 +134,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3, blocks:
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).where("first IS NOT NULL")
     )
     points = F.array(*[F.struct(F.lit(m).alias("mask"), F.lit(f).alias("flips")) for m, f in ball(radius, blocks)])
+    # Each row becomes hundreds, so the few partitions that hold the stored rows are dealt out first.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     met = (
-        distinct.select("fingerprint", "first", F.explode(points).alias("p"))
+        distinct.repartition(parts, "fingerprint")
+        .select("fingerprint", "first", F.explode(points).alias("p"))
         .select(
             F.col("fingerprint").bitwiseAND(F.col("p.mask")).bitwiseXOR(F.col("p.flips")).alias("point"),
             "fingerprint",
