@@ -38,7 +38,7 @@ def benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures and whether the weighted quality rules keep it."""
-    judged = rule_votes.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = rule_votes.judge(table(spark, tables_dir, "documents"), carried=["doc_id"])
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "good_probability", "votes",

@@ -33,6 +33,9 @@ RULES = {
 }
 
 
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals")
+
+
 def let(value: Column, use) -> Column:
     """``use(value)`` with ``value`` computed once, however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]
@@ -139,8 +142,8 @@ def estimate(
     return prior, weights
 
 
-def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with the measures, ``votes``, ``good_probability`` and the verdict ``kept``.
+def judge(docs: DataFrame, carried: list[str] | None = None, threshold: float = 0.5) -> DataFrame:
+    """``docs`` (or its ``carried`` columns) with the measures, ``votes``, ``good_probability`` and the verdict ``kept``.
 
     A document stays if it passes the two base rules (``base_failed`` is false: at least 50
     words, and at most half of them in repeated three-word windows) and its probability of
@@ -152,7 +155,9 @@ def judge(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     at most three to the power of the number of rules, however many documents there are.
     """
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
-    measured = settle(measures(docs).withColumns({"votes": votes(), "base_failed": base_failed}))
+    measured = measures(docs).withColumns({"votes": votes(), "base_failed": base_failed})
+    left_out = [c for c in docs.columns if carried is not None and c not in carried and c not in MEASURES]
+    measured = settle(measured.drop(*left_out))
     open_cases = measured.where("NOT base_failed").groupBy("votes").count().collect()
     patterns = [(tuple(r["votes"]), r["count"]) for r in open_cases]
     prior, weights = estimate(sorted(patterns))
