@@ -20,8 +20,8 @@ def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> Dat
     """The lines with words of all texts, each with hashes that name its place in its chunk.
 
     A chunk ends after a line if the hash of that line and the one before is divisible by
-    ``divisor``, or if the line has ``long_line`` words.  ``ways`` holds two hashes: of the
-    chunk from its first line to this one, and of the chunk from this line to its last.
+    ``divisor``, or if the line has ``long_line`` words.  ``from_start`` is a hash
+    of the chunk from its first line to this one, ``to_end`` of the chunk from this line to its last.
     """
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = (
@@ -42,10 +42,10 @@ def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> Dat
     so_far = lambda w, name: F.bit_xor(F.xxhash64("h", name)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.withColumn("down", F.row_number().over(down)).withColumn("from_start", so_far(down, "down"))
     lines = lines.withColumn("up", F.row_number().over(up)).withColumn("to_end", so_far(up, "up"))
-    way = lambda hash_, steps, name: F.struct(F.xxhash64(hash_, F.lit(name)).alias("key"), F.col(steps).alias("steps"))
     return lines.select(
-        "doc_id", "doc", "pos", "seq", "h", "words",
-        F.array(way("from_start", "down", "d"), way("to_end", "up", "u")).alias("ways"),
+        "doc_id", "doc", F.col("pos").cast("int"), F.col("seq").cast("int"), "h", F.col("words").cast("int"),
+        F.xxhash64("from_start", "down", F.lit("start")).alias("from_start"),
+        F.xxhash64("to_end", "up", F.lit("end")).alias("to_end"),
     )
 
 
@@ -57,24 +57,18 @@ def repeated_lines(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFra
     lines with fewer than ``min_words`` words in all stay too, as titles, licence lines and
     other short lines repeat for good reasons.
     """
-    lines = settle(
-        chunked_lines(docs, **cuts).select("doc_id", "doc", "pos", "seq", "h", "words", F.explode("ways").alias("way"))
-    )
+    lines = settle(chunked_lines(docs, **cuts))
+    keyed = lines.withColumn("key", F.explode(F.array("from_start", "to_end")))
     place = F.struct("doc_id", "doc", "pos")
     seen = settle(
-        lines.groupBy(F.col("way.key").alias("key"))
-        .agg(
-            F.min(place).alias("first"),
-            F.count("*").alias("n"),
-            # Equal hashes of whole pieces count only if their last lines and lengths agree as well.
-            ((F.min("h") == F.max("h")) & (F.min("way.steps") == F.max("way.steps"))).alias("same"),
-        )
+        keyed.groupBy("key")
+        # Equal hashes of whole pieces count only if those of the lines at their ends agree as well.
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"), (F.min("h") == F.max("h")).alias("same"))
         .where("n > 1 AND same")
         .select("key", "first")
     )
     again = (
-        lines.withColumn("key", F.col("way.key"))
-        .join(seen, "key")
+        keyed.join(seen, "key")
         .where(~place.eqNullSafe(F.col("first")))
         .groupBy("doc", "pos", "seq", "words")
         .agg(F.min("first").alias("first"))
