@@ -12,7 +12,7 @@ from claimlake.functions.parsing import (
     parse_money,
     parse_timestamp_formats,
 )
-from claimlake.functions.text import mask_date, mask_name, row_hash, row_hash_null_safe
+from claimlake.functions.text import mask_date, mask_name, row_hash, row_hash_null_safe, spread_nulls
 
 __all__ = [
     "date_key",

@@ -50,3 +50,12 @@ def mask_date(c: str | Column) -> Column:
     """A fixed date in place of any non-null date."""
     col = _col(c)
     return F.when(col.isNotNull(), F.lit(MASKED_DATE))
+
+
+def spread_nulls(key: str, by: str) -> Column:
+    """A text join key with a text made from column ``by`` in place of null.
+
+    Rows without a key then do not meet in one task.  Like null, the text matches nothing,
+    as no key starts with its first character.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.xxhash64(by).cast("string")))

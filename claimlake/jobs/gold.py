@@ -15,6 +15,7 @@ from claimlake.plans import fills as P
 from claimlake.plans import gold as G
 from claimlake.plans import labels as PL
 from claimlake.plans import patients as PP
+from claimlake.session import stored
 from claimlake.sources.tables import TableFolder
 
 
@@ -141,7 +142,8 @@ def _point_in_time(t: TableFolder) -> DataFrame:
     fact = gold_fact(t).select("fill_id", "patient_id", "fill_date_parsed", "plan_id")
     return S.point_in_time_join(
         fact,
-        _patient_history(t),
+        # Stored first: Spark splits a patient with very many fills only if no window stands above the join side.
+        stored(_patient_history(t)),
         "patient_id",
         "fill_date_parsed",
         {"patient_plan_id": "plan_id", "patient_state": "state", "version_start": "effective_start_date"},
@@ -163,8 +165,3 @@ def plan_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(matched).alias("matched"),
         F.count_if(matched & ~F.col("patient_plan_id").eqNullSafe(F.col("plan_id"))).alias("mismatched"),
     )
-
-
-def clean_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean claims, lazily."""
-    return clean_fills(source(spark, tables_dir))

@@ -18,11 +18,14 @@ from claimlake.sources.external import register_external_table
 # Catalog name under which the shared formulary is exposed.
 FORMULARY_TABLE = "shared_formulary_drugs"
 
+# The label API's terms allow this many records per run.
+MAX_RECORDS = 5000
+
 
 def api_page_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label records read page by page up to min(reported total, 5,000), as JSON text."""
     t = source(spark, tables_dir)
-    return L.scan_pages(t.read("label_pages"), 100, 5000).select("position", "record_json")
+    return L.scan_pages(t.read("label_pages"), 100, MAX_RECORDS).select("position", "record_json")
 
 
 def flattened_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +47,7 @@ def label_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Page through the label API, flatten, stamp, and keep the latest label per code."""
     t = source(spark, tables_dir)
     lake = new_lake(spark, "drug_label_ingest")
-    return PL.ingest_labels(lake, t.read("label_pages")).select(*PL.SILVER_LABEL_COLUMNS)
+    return PL.ingest_labels(lake, t.read("label_pages"), max_records=MAX_RECORDS).select(*PL.SILVER_LABEL_COLUMNS)
 
 
 def formulary_in_place(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def drug_reference_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each formulary drug blended with its label, matched on normalised generic name."""
     t = source(spark, tables_dir)
     lake = new_lake(spark, "drug_reference_mart")
-    labels = PL.ingest_labels(lake, t.read("label_pages"))
+    labels = PL.ingest_labels(lake, t.read("label_pages"), max_records=MAX_RECORDS)
     mart = L.blend_with_labels(drug_reference(t.read("formulary_drugs")), labels)
     lake.overwrite(mart, "gold", "dim_drug_reference_mart")
     return lake.read("gold", "dim_drug_reference_mart")
@@ -87,6 +90,7 @@ def _sources(t) -> E.Sources:
         snapshots=t.read("patient_snapshots"),
         formulary=lambda: register_external_table(spark, FORMULARY_TABLE, t.path("formulary_drugs")),
         label_responses=t.read("label_pages"),
+        max_labels=MAX_RECORDS,
     )
 
 
@@ -104,4 +108,5 @@ def run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs.seed_marks(lake, t.read("load_marks"))
     P.incremental_fills_load(lake, t.read("fills_raw"), t.read("formulary_drugs"), t.read("prescriber_roster"))
     E.load_entities(lake, t.read("entity_config"), _sources(t))
-    return runs.read_run_log(lake).select(*[c for c in runs.RUN_LOG_SCHEMA.fieldNames()]).orderBy(F.col("run_timestamp"))
+    log = runs.read_run_log(lake).withColumn("rows_processed", F.col("rows_processed").cast("int"))
+    return log.select(*runs.RUN_LOG_SCHEMA.fieldNames()).orderBy(F.col("run_timestamp"))

@@ -55,8 +55,12 @@ def flag_unknown_key(df: DataFrame, valid: DataFrame, key: str, flag: str = "qua
 
     One left join against the distinct valid keys; every input row appears once.
     """
-    known = valid.select(key).filter(F.col(key).isNotNull()).distinct().withColumn("__known", F.lit(True))
-    return df.join(known, key, "left").withColumn(flag, F.col("__known").isNull()).drop("__known")
+    known = valid.select(F.col(key).alias("__key")).filter("__key IS NOT NULL").distinct()
+    return (
+        df.join(known, CF.spread_nulls(key, next(c for c in df.columns if c != key)) == F.col("__key"), "left")
+        .withColumn(flag, F.col(key).isNull() | F.col("__key").isNull())
+        .drop("__key")
+    )
 
 
 def quarantine_split(

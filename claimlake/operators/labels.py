@@ -33,8 +33,11 @@ class PageFetchError(RuntimeError):
 
 
 def latest_successful_pages(responses: DataFrame) -> DataFrame:
-    """Per ``request_skip``, the latest response with HTTP status 200 (ties: highest fetch id)."""
-    ok = responses.filter(F.col("http_status") == 200)
+    """Per ``request_skip``, the latest whole response with HTTP status 200 (ties: highest fetch id).
+
+    A body that was cut off is no JSON object and counts as a failed request.
+    """
+    ok = responses.filter((F.col("http_status") == 200) & F.json_object_keys("body").isNotNull())
     return dedupe_by_key(ok, ["request_skip"], [F.col("fetched_at").desc(), F.col("fetch_id").desc()])
 
 
@@ -68,8 +71,8 @@ def page_sizes(pages: DataFrame) -> DataFrame:
     )
 
 
-def scan_pages(responses: DataFrame, page_size: int = 100, max_records: int = 5000) -> DataFrame:
-    """Records of a paged API up to ``min(total, max_records)``, stopping at an empty page.
+def scan_pages(responses: DataFrame, page_size: int = 100, max_records: int | None = None) -> DataFrame:
+    """Records of a paged API up to its total, or ``max_records`` if less, stopping at an empty page.
 
     The total is the one reported by the page at skip 0; pages are read at skip 0,
     ``page_size``, ... while the skip is below the cap; the first empty page ends the
@@ -84,10 +87,10 @@ def scan_pages(responses: DataFrame, page_size: int = 100, max_records: int = 50
     spark = responses.sparkSession
     if not head:
         if responses.filter(F.col("request_skip") == 0).limit(1).count() > 0:
-            raise PageFetchError("page at skip 0 never returned status 200")
+            raise PageFetchError("page at skip 0 never returned a whole page")
         return spark.createDataFrame([], "position bigint, record_json string, ingested_at timestamp")
     total = head[0]["total"] or 0
-    cap = min(int(total), int(max_records))
+    cap = int(total) if max_records is None else min(int(total), max_records)
     stop = sizes.filter(
         (F.col("records") == 0) & (F.col("request_skip") < cap) & (F.col("request_skip") % page_size == 0)
     ).agg(F.min("request_skip")).collect()[0][0]
@@ -96,7 +99,7 @@ def scan_pages(responses: DataFrame, page_size: int = 100, max_records: int = 50
     missing = needed.join(pages.select(F.col("request_skip").cast("bigint")), "request_skip", "left_anti")
     first_missing = missing.agg(F.min("request_skip")).collect()[0][0]
     if first_missing is not None:
-        raise PageFetchError(f"page at skip {first_missing} never returned status 200")
+        raise PageFetchError(f"page at skip {first_missing} never returned a whole page")
     wanted = pages.filter((F.col("request_skip") < limit) & (F.col("request_skip") % page_size == 0))
     return page_records(wanted).filter(F.col("position") < cap)
 

@@ -17,7 +17,6 @@ from claimlake.operators.cleanse import split_rejected
 from claimlake.operators.dedupe import first_by_columns
 from claimlake.operators.measures import generic_fills, total_fills
 from claimlake.schemas import RAW_FILL_COLUMNS
-from claimlake.session import checkpoint_dir
 
 # Drug classes of long-term medication whose refills are expected on schedule.
 CHRONIC_CLASSES = [
@@ -93,150 +92,46 @@ def reject_rate(fact: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("claims").cast("double") / pair_total.cast("double"))
 
 
-_REFILL_ORDER = ["__pk", "__pnull", "drug_class", "fill_date_parsed", "fill_id"]
-_REFILL_ROWS = "__pk string, __pnull boolean, drug_class string, fill_date_parsed timestamp, fill_id string, patient_id string, fill_day date, days_supply int"
-_LAGGED = _REFILL_ROWS + ", __pid int, __first boolean, prev_fill_id string, prev_day date, prev_supply int"
-_BOUNDS = "__pid int, first_pk string, first_pnull boolean, first_class string, last_pk string, last_pnull boolean, last_class string, last_fill_id string, last_day date, last_supply int"
-
-
-def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES, partitions: int | None = None) -> DataFrame:
+def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> DataFrame:
     """Days between a fill's expected run-out and the next paid fill in the same class.
 
     Per (patient, class) fills are ordered by fill time, then claim id; gap = fill day
     minus (previous fill day + previous days supply), negative when early.
 
-    One patient may hold a large share of all fills, so the ordering is not done per
-    (patient, class) group.  Rows are range-partitioned on the whole order key (group,
-    time, claim id), which splits even a single group across tasks, sorted within each
-    partition and checkpointed so every later pass sees the same partitions.  Each
-    partition finds predecessors inside itself in one ordered pass; the first row of a
-    group in a partition takes the last row of the previous non-empty partition when
-    that row belongs to the same group.  The fix-up table has one row per partition,
-    so its broadcast is bounded by the partition count, not the data.
+    One patient may hold a large share of all fills, so they are ordered month by month,
+    which spreads a patient over many tasks.  The first fill of a month follows the last
+    one of the latest earlier month that has any; for that only one row per patient, class
+    and month is needed.
     """
-    # The per-partition steps are defined here so they are shipped to the executors by
-    # value and need nothing but pandas there.
-    def lag_within_partition(batches):
-        """Per partition (rows sorted by group, time, claim id): the previous row of the same group.
-
-        The first row of each group in the partition has no predecessor here (``__first``);
-        Arrow batches of one partition arrive in order, so the last row is carried across.
-        """
-        import pandas as pd
-        from pyspark import TaskContext
-
-        pid = TaskContext.get().partitionId()
-        last = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            key = list(zip(pdf["__pk"], pdf["__pnull"], pdf["drug_class"]))
-            prev_key = [last["key"] if last else None] + key[:-1]
-            prev_id = [last["fill_id"] if last else None] + list(pdf["fill_id"].iloc[:-1])
-            prev_day = [last["fill_day"] if last else None] + list(pdf["fill_day"].iloc[:-1])
-            prev_supply = [last["days_supply"] if last else None] + list(pdf["days_supply"].iloc[:-1])
-            same = [k == p for k, p in zip(key, prev_key)]
-            out = pdf.copy()
-            out["__pid"] = pid
-            out["__first"] = [not s for s in same]
-            out["prev_fill_id"] = [v if s else None for v, s in zip(prev_id, same)]
-            out["prev_day"] = [v if s else None for v, s in zip(prev_day, same)]
-            out["prev_supply"] = pd.array([v if s else None for v, s in zip(prev_supply, same)], dtype="Int32")
-            tail = pdf.iloc[-1]
-            last = {"key": key[-1], "fill_id": tail["fill_id"], "fill_day": tail["fill_day"], "days_supply": tail["days_supply"]}
-            yield out
-
-    def partition_bounds(batches):
-        """One row per non-empty partition: its first group and its last row."""
-        import pandas as pd
-        from pyspark import TaskContext
-
-        first = last = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            if first is None:
-                first = pdf.iloc[0]
-            last = pdf.iloc[-1]
-        if first is None:
-            return
-        yield pd.DataFrame(
-            {
-                "__pid": [TaskContext.get().partitionId()],
-                "first_pk": [first["__pk"]],
-                "first_pnull": [bool(first["__pnull"])],
-                "first_class": [first["drug_class"]],
-                "last_pk": [last["__pk"]],
-                "last_pnull": [bool(last["__pnull"])],
-                "last_class": [last["drug_class"]],
-                "last_fill_id": [last["fill_id"]],
-                "last_day": [last["fill_day"]],
-                "last_supply": pd.array([last["days_supply"]], dtype="Int32"),
-            }
-        )
-
-    spark = fact.sparkSession
     ts = F.col("fill_date_parsed")
     rows = (
         paid(fact)
         .filter(ts.isNotNull() & F.col("drug_class").isin(list(classes)))
         .select(
-            F.coalesce(F.col("patient_id"), F.lit("")).alias("__pk"),
-            F.col("patient_id").isNull().alias("__pnull"),
-            "drug_class",
-            "fill_date_parsed",
             "fill_id",
             "patient_id",
-            F.to_date(ts).alias("fill_day"),
-            F.col("days_supply").cast("int").alias("days_supply"),
+            "drug_class",
+            F.trunc(ts, "month").alias("month"),
+            F.struct(ts.alias("at"), "fill_id", F.to_date(ts).alias("day"), F.col("days_supply").cast("int").alias("supply")).alias("fill"),
         )
     )
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_dir(spark)
-    ranged = rows.repartitionByRange(n, *_REFILL_ORDER).sortWithinPartitions(*_REFILL_ORDER).checkpoint(eager=True)
-    lagged = ranged.mapInPandas(lag_within_partition, _LAGGED)
-    bounds = ranged.mapInPandas(partition_bounds, _BOUNDS)
-    before = bounds.select(
-        "__pid",
-        "first_pk",
-        "first_pnull",
-        "first_class",
-        *[
-            F.lag(c).over(Window.orderBy("__pid")).alias(f"before_{c}")
-            for c in ["last_pk", "last_pnull", "last_class", "last_fill_id", "last_day", "last_supply"]
-        ],
-    )
-    continues = (
-        (F.col("before_last_pk") == F.col("first_pk"))
-        & (F.col("before_last_pnull") == F.col("first_pnull"))
-        & (F.col("before_last_class") == F.col("first_class"))
-    )
-    carry = before.filter(continues).select(
-        "__pid",
-        F.col("before_last_fill_id").alias("__c_id"),
-        F.col("before_last_day").alias("__c_day"),
-        F.col("before_last_supply").alias("__c_supply"),
-        F.col("first_pk").alias("__c_pk"),
-        F.col("first_pnull").alias("__c_pnull"),
-        F.col("first_class").alias("__c_class"),
-    )
-    joined = lagged.join(F.broadcast(carry), "__pid", "left")
-    takes = (
-        F.col("__first")
-        & (F.col("__pk") == F.col("__c_pk"))
-        & (F.col("__pnull") == F.col("__c_pnull"))
-        & (F.col("drug_class") == F.col("__c_class"))
+    group = ["patient_id", "drug_class"]
+    last = rows.groupBy(*group, "month").agg(F.max("fill").alias("last"))
+    carried = last.select(
+        *[F.col(c).alias(f"_{c}") for c in [*group, "month"]],
+        F.lag("last").over(Window.partitionBy(*group).orderBy("month")).alias("carried"),
     )
-    prev_id = F.when(takes, F.col("__c_id")).otherwise(F.col("prev_fill_id"))
-    prev_day = F.when(takes, F.col("__c_day")).otherwise(F.col("prev_day"))
-    prev_supply = F.when(takes, F.col("__c_supply")).otherwise(F.col("prev_supply"))
-    return joined.select(
+    ordered = rows.withColumn("previous", F.lag("fill").over(Window.partitionBy(*group, "month").orderBy("fill")))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in [*group, "month"]]
+    previous = F.coalesce("previous", "carried")
+    day = F.col("fill.day")
+    return ordered.join(carried, same, "left").select(
         "fill_id",
         "patient_id",
         "drug_class",
-        "fill_day",
-        prev_id.alias("prev_fill_id"),
-        F.datediff(F.col("fill_day"), F.date_add(prev_day, prev_supply)).cast("int").alias("gap_days"),
+        day.alias("fill_day"),
+        previous["fill_id"].alias("prev_fill_id"),
+        F.datediff(day, F.date_add(previous["day"], previous["supply"])).cast("int").alias("gap_days"),
     )
 
 

@@ -56,6 +56,7 @@ class Sources:
     snapshots: DataFrame
     formulary: Callable[[], DataFrame]
     label_responses: DataFrame
+    max_labels: int | None = None
 
 
 def _count_write(lake: Lake, df: DataFrame, table: str) -> int:
@@ -80,7 +81,7 @@ def load_entity(lake: Lake, entity: dict, sources: Sources) -> int:
     if route == "shortcut_shortcut":
         return _count_write(lake, drug_reference(sources.formulary()), name)
     if route == "api_api_paginated":
-        silver = ingest_labels(lake, sources.label_responses)
+        silver = ingest_labels(lake, sources.label_responses, max_records=sources.max_labels)
         return silver.count()
     raise UnknownRouteError(f"entity {name!r} has unknown route {route!r}")
 
@@ -94,9 +95,11 @@ def load_entities(lake: Lake, config: DataFrame, sources: Sources, run_id: str |
     spark = lake.spark
     entities = [r.asDict() for r in routed(config).orderBy("entity_name").collect()]
     unknown = [e for e in entities if e["active"] and e["route"] not in ROUTES]
+    run_id = run_id or runs.new_run_id()
+    for e in unknown:
+        runs.log_run(lake, run_id, "load_entities", e["entity_name"], "failed", None, f"unknown route {e['route']!r}")
     if unknown:
         raise UnknownRouteError(f"unknown routes: {[(e['entity_name'], e['route']) for e in unknown]}")
-    run_id = run_id or runs.new_run_id()
     outcomes = []
     for e in entities:
         if not e["active"]:

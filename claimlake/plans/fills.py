@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimlake.operators import cleanse as C
@@ -104,29 +104,29 @@ class LandingResult:
         return asdict(self)
 
 
-def land_new_files(lake: Lake, landing: DataFrame, old_mark, upper_mark=None) -> tuple[int, int, _dt.datetime | None]:
+def land_new_files(lake: Lake, landing: DataFrame, old_mark, upper_mark=None) -> tuple[int, int, Column]:
     """Append to bronze the rows of files modified after ``old_mark`` (and up to ``upper_mark``).
 
     ``landing`` holds landed rows with ``_source_file`` and ``_file_modified_at``.  Files
     already in bronze are skipped, so a retry after a failure before the mark moved
-    lands nothing twice.  Returns (files, rows, newest file time) of what was landed,
-    from one aggregate over the per-file summary.
+    lands nothing twice.  Returns (files, rows, newest file time) of all that bronze now
+    holds beyond the old mark, so a retry reports and marks what the failed run had landed.
+    The time stays a column of microseconds, untouched by the time zone of this process.
     """
     candidates = M.files_between(landing, old_mark, upper_mark)
     # Only files newer than the mark can have been landed by an unfinished earlier run;
     # the time filter lets the bronze scan skip everything older.
     already = M.files_between(read_bronze(lake), old_mark, upper_mark).select("_source_file").distinct()
     to_land = candidates.join(already, "_source_file", "left_anti").select(*RAW_FILL_SCHEMA.fieldNames())
+    lake.append(to_land, "bronze", BRONZE_FILLS)
     summary = (
-        to_land.groupBy("_source_file")
+        M.files_between(read_bronze(lake), old_mark, upper_mark)
+        .groupBy("_source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.max("_file_modified_at").alias("mtime"))
-        .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.max("mtime").alias("newest"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.unix_micros(F.max("mtime")).alias("newest"))
         .collect()[0]
     )
-    files, rows, newest = int(summary["files"]), int(summary["rows"] or 0), summary["newest"]
-    if files:
-        lake.append(to_land, "bronze", BRONZE_FILLS)
-    return files, rows, newest
+    return int(summary["files"]), int(summary["rows"] or 0), F.timestamp_micros(F.lit(summary["newest"]).cast("bigint"))
 
 
 def incremental_fills_load(
@@ -141,14 +141,14 @@ def incremental_fills_load(
     """Land new fill files, rebuild clean and quarantine from all of bronze, then move the mark.
 
     The mark moves only after a successful load, to the later of the old mark and the
-    newest landed file; a run-log row is appended on success or failure.
+    newest file in bronze; a run-log row is appended on success or failure.
     """
     with runs.logged_run(lake, pipeline_name, entity) as run:
         old = runs.current_mark_value(lake, entity)
         files, rows, newest = land_new_files(lake, landing, old, upper_mark)
         counts = cleanse_to_silver(lake, read_bronze(lake), drugs, prescribers)
-        new = old if newest is None or newest <= old else newest
-        runs.advance_mark(lake, entity, new)
+        runs.advance_mark(lake, entity, newest)
+        new = runs.current_mark_value(lake, entity)
         run.rows_processed = counts.clean_rows
         runs.record_counts(
             lake, run.run_id, pipeline_name, entity, {"files_landed": files, "rows_landed": rows, **asdict(counts)}

@@ -15,13 +15,13 @@ SILVER_LABELS = "drug_label_enrichment"
 SILVER_LABEL_COLUMNS = L.FLAT_LABEL_COLUMNS + ["_ingested_at"]
 
 
-def flattened_scan(responses: DataFrame, page_size: int = 100, max_records: int = 5000) -> DataFrame:
+def flattened_scan(responses: DataFrame, page_size: int = 100, max_records: int | None = None) -> DataFrame:
     """Records of the paged scan, flattened, with their positions and fetch times."""
     return L.flatten_records(L.scan_pages(responses, page_size, max_records))
 
 
 def ingest_labels(
-    lake: Lake, responses: DataFrame, as_of=None, page_size: int = 100, max_records: int = 5000
+    lake: Lake, responses: DataFrame, as_of=None, page_size: int = 100, max_records: int | None = None
 ) -> DataFrame:
     """Overwrite bronze with every flattened record and silver with one label per code.
 

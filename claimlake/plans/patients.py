@@ -26,6 +26,10 @@ HISTORY_TABLE = "dim_patients_scd2"
 PATIENT_TIE_ORDER = ["plan_id", "state", "first_name", "last_name", "date_of_birth", "gender"]
 
 
+class LateExtractError(RuntimeError):
+    """An extract arrived after a later one had been applied."""
+
+
 @dataclass
 class ExtractResult:
     as_of: object
@@ -69,12 +73,18 @@ def initial_history(lake: Lake, extract: DataFrame, as_of) -> ExtractResult:
 
 
 def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> ExtractResult:
-    """Apply one extract to the stored history via staging; replays change nothing."""
+    """Apply one extract to the stored history via staging; replays change nothing.
+
+    An extract older than the history that was never applied cannot be fitted in any more
+    and raises :class:`LateExtractError`.
+    """
     current = lake.current_version("silver", HISTORY_TABLE)
     if current is None:
         return initial_history(lake, extract, as_of)
     path, last = current
     if last is not None and as_of < last:
+        if as_of not in lake.committed_times("silver", HISTORY_TABLE):
+            raise LateExtractError(f"extract of {as_of} was never applied, and the history already stands at {last}")
         return ExtractResult(as_of, 0, 0, 0, False)
     history = lake.spark.read.parquet(path)
     obs = Observation(f"apply-{stage_name}")

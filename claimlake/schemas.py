@@ -174,7 +174,7 @@ RUN_LOG_SCHEMA = T.StructType(
         T.StructField("pipeline_name", T.StringType()),
         T.StructField("entity_name", T.StringType()),
         T.StructField("status", T.StringType()),
-        T.StructField("rows_processed", T.IntegerType()),
+        T.StructField("rows_processed", T.LongType()),
         T.StructField("error_message", T.StringType()),
         T.StructField("run_timestamp", T.TimestampType()),
     ]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 LAKE_ROOT_CONF = "claimlake.lake.root"
 
@@ -36,6 +36,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, so it is computed once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def lake_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold tables.
 

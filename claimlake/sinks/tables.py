@@ -7,9 +7,6 @@ DataFrame writer, so Spark does the parallel, fault-tolerant I/O; reads are
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,22 +49,19 @@ class Lake:
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a table never written reads as empty when a schema is given."""
         path = self.path(layer, table)
-        if schema is not None and _known_missing(path):
-            return self.spark.createDataFrame([], schema)
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            if schema is None:
-                raise
-            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(path) if schema is None else self.read_path(path, schema)
 
     def read_path(self, path: str, schema: T.StructType) -> DataFrame:
-        """Read a table folder under this lake; an absent folder reads as empty with ``schema``."""
-        if _known_missing(path):
-            return self.spark.createDataFrame([], schema)
+        """Read a table folder; an absent folder reads as empty with ``schema``.
+
+        Spark looks the folder up in whatever file system the path belongs to.  Any other
+        error is raised, so that a table that cannot be read never passes for an empty one.
+        """
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
@@ -86,17 +80,6 @@ class Lake:
         writer.parquet(self.path(layer, table))
         return self.path(layer, table)
 
-    def replace_via_staging(self, df: DataFrame, layer: str, table: str, stage_name: str) -> str:
-        """Replace a table whose new rows are computed from the table itself.
-
-        A lazy plan over the old files cannot overwrite them, so the new rows are first
-        written to a staging table, then copied over the target.  A failure before the
-        copy leaves the old table whole; the staging table of each step is kept for audit.
-        """
-        staging = self.overwrite(df, "_staging", f"{table}/{stage_name}")
-        self.overwrite(self.spark.read.parquet(staging), layer, table)
-        return self.path(layer, table)
-
     def commit_version(self, df: DataFrame, layer: str, table: str, as_of=None) -> str:
         """Write a new version of a table to its own folder, then make it current.
 
@@ -127,6 +110,12 @@ class Lake:
             return None
         return row[0]["v"]["path"], row[0]["v"]["as_of"]
 
+    def committed_times(self, layer: str, table: str) -> set:
+        """The ``as_of`` times of all committed versions of a table."""
+        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
+        own = log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
+        return {r[0] for r in own.select("as_of").distinct().collect()}
+
     def current_version_path(self, layer: str, table: str) -> str | None:
         current = self.current_version(layer, table)
         return current[0] if current else None
@@ -139,33 +128,3 @@ class Lake:
                 raise FileNotFoundError(f"no committed version of {layer}.{table}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(path)
-
-    def view(self, layer: str, table: str, name: str | None = None) -> str:
-        """Register a table as a temporary view named ``layer_table`` (or ``name``)."""
-        view_name = name or f"{layer}_{table}"
-        self.read(layer, table).createOrReplaceTempView(view_name)
-        return view_name
-
-
-def _known_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and absent (other stores are probed by reading)."""
-    parsed = urlparse(path)
-    if parsed.scheme in ("", "file"):
-        return not os.path.exists(parsed.path if parsed.scheme else path)
-    return False
-
-
-def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the rows and schema of the table at ``path``."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append rows to the table at ``path``, creating it on first use."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)

@@ -45,12 +45,12 @@ class LabelApiReader(DataSourceReader):
     def __init__(self, schema, options: dict):
         self.url_template = options["url_template"]
         self.page_size = int(options.get("page_size", 100))
-        self.max_records = int(options.get("max_records", 5000))
+        self.max_records = options.get("max_records")
         self.timeout = float(options.get("timeout", 30))
         self.max_partitions = int(options.get("max_partitions", 16))
         first = fetch_page(self.url_template, 0, self.page_size, self.timeout)
         total = int(((first.get("meta") or {}).get("results") or {}).get("total") or 0)
-        self.cap = min(total, self.max_records)
+        self.cap = total if self.max_records is None else min(total, int(self.max_records))
 
     def partitions(self) -> list[PageRange]:
         skips = list(range(0, self.cap, self.page_size))

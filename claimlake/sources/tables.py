@@ -29,6 +29,7 @@ class TableFolder:
         return (
             self.spark.readStream.schema(schema)
             .option("basePath", self.folder)
+            .option("maxFileAge", "36500d")  # files with an old time count too
             .parquet(f"{self.folder}/{name}[.]parquet")
         )
 

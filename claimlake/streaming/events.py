@@ -17,6 +17,8 @@ from claimlake.schemas import EVENT_COLUMNS
 
 # How late an event may arrive and still be recognised as a redelivery.
 LATENESS = "7 days"
+# File streams skip files older than this, compared with the newest one seen.
+ANY_AGE = "36500d"
 
 
 def _run(writer, path: str, until_caught_up: bool) -> StreamingQuery:
@@ -139,14 +141,11 @@ def kafka_messages(spark: SparkSession, bootstrap_servers: str, topic: str, star
     )
 
 
-def stream_of_table(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1000) -> DataFrame:
+def stream_of_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """A Parquet table written by an earlier stage, read as a stream from its start.
 
-    Each micro-batch takes at most ``max_files_per_trigger`` new files, so a large
-    backlog is worked off in bounded batches (and a burst of redeliveries of one event
-    can fill at most one bounded batch's deduplication task).
+    All files present form one micro-batch.  Cut into several, a backlog whose files are
+    not in the order of event time would move the watermark after the first batch, and
+    older events in later ones would be dropped as late.  Files are taken whatever their age.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxFileAge", ANY_AGE).parquet(path)

@@ -12,9 +12,10 @@ from claimlake.operators import cleanse as C
 from claimlake.operators.dedupe import dedupe_by_key
 
 
-def test_dedupe_by_key_keeps_one_row_per_key(spark):
-    df = spark.createDataFrame([("F1", "P1"), ("F1", "P1"), ("F2", "P2")], "fill_id string, patient_id string")
-    assert dedupe_by_key(df, ["fill_id"]).count() == 2
+def test_dedupe_by_two_columns_keeps_each_combination_once(spark):
+    df = spark.range(12).selectExpr("id % 2 AS store", "id % 3 AS shelf", "'box' AS item")
+    kept = dedupe_by_key(df, ["store", "shelf"]).collect()
+    assert sorted((r.store, r.shelf) for r in kept) == [(s, h) for s in range(2) for h in range(3)]
 
 
 def test_dedupe_prefers_latest_ingest_then_sorts_remaining_columns(spark):
@@ -33,15 +34,13 @@ def test_dedupe_prefers_latest_ingest_then_sorts_remaining_columns(spark):
     assert got == {"F1": "B", "F2": "X", "F3": "Q"}
 
 
-def test_parse_fill_dates_accepts_four_layouts_and_drops_raw(spark):
-    df = spark.createDataFrame(
-        [("2024-01-15",), ("01/15/2024",), ("15-Jan-2024",), ("2024-01-15T08:30:00",)], "fill_date string"
-    )
-    out = C.parse_fill_dates(df)
-    assert out.columns == ["fill_date_parsed"]
-    values = [r[0] for r in out.collect()]
-    assert values[0] == values[1] == values[2] == dt.datetime(2024, 1, 15)
-    assert values[3] == dt.datetime(2024, 1, 15, 8, 30)
+def test_parse_fill_dates_reads_every_day_of_a_leap_year_in_each_layout(spark):
+    layouts = ["yyyy-MM-dd", "MM/dd/yyyy", "dd-MMM-yyyy", "yyyy-MM-dd'T'HH:mm:ss"]
+    days = spark.sql("SELECT explode(sequence(DATE'2024-01-01', DATE'2024-12-31')) AS day")
+    for layout in layouts:
+        out = C.parse_fill_dates(days.select("day", F.date_format("day", layout).alias("fill_date")))
+        assert out.columns == ["day", "fill_date_parsed"]
+        assert out.where("fill_date_parsed = day").count() == 366
 
 
 def test_parse_fill_dates_rejects_junk_and_loose_layouts(spark):
@@ -77,12 +76,13 @@ def test_standardize_drug_names_uses_formulary_spelling_without_multiplying(spar
     assert got == {"F1": "ASPIRIN", "F2": None, "F3": None}
 
 
-def test_quarantine_split_sends_orphans_and_nulls_to_quarantine(spark):
-    df = spark.createDataFrame([("F1", "VALID1"), ("F2", "ORPHAN99"), ("F3", None)], "fill_id string, prescriber_id string")
-    valid = spark.createDataFrame([("VALID1",), ("VALID1",)], "prescriber_id string")
-    good, quarantine = C.quarantine_split(df, valid)
-    assert [r.fill_id for r in good.collect()] == ["F1"]
-    assert sorted(r.fill_id for r in quarantine.collect()) == ["F2", "F3"]
+def test_quarantine_split_parts_all_rows_by_the_roster(spark):
+    claims = spark.range(100).selectExpr("id AS claim", "nullif(concat('dr', id % 10), 'dr7') AS prescriber_id")
+    roster = spark.range(0, 10, 2).selectExpr("concat('dr', id) AS prescriber_id")
+    good, quarantine = C.quarantine_split(claims, roster.union(roster))
+    assert {r.claim % 10 for r in good.collect()} == {0, 2, 4, 6, 8} and good.count() == 50
+    assert {r.claim % 10 for r in quarantine.collect()} == {1, 3, 5, 7, 9} and quarantine.count() == 50
+    assert quarantine.where("prescriber_id IS NULL").count() == 10
 
 
 def test_split_rejected_uses_code_not_amounts(spark):

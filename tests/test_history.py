@@ -25,33 +25,27 @@ def patient(pid, plan, state, at, last="Doe"):
     return (pid, "Ann", last, DOB, "F", state, plan, at)
 
 
-def test_row_hash_is_64_hex_and_changes_with_tracked_column(spark):
-    df = spark.createDataFrame([("P1", "PLAN001", "MA"), ("P1", "PLAN002", "MA")], "patient_id string, plan_id string, state string")
-    hashes = [r[0] for r in H.add_row_hash(df, ["plan_id", "state"], null_safe=False).select("_row_hash").collect()]
-    assert all(len(h) == 64 and h == h.lower() for h in hashes)
-    assert hashes[0] != hashes[1]
+def test_row_hash_tells_every_combination_of_tracked_values_apart(spark):
+    values = "array('a', 'b', 'ab', '', null)"
+    df = spark.sql(f"SELECT plan_id, state FROM (SELECT explode({values}) AS plan_id) CROSS JOIN (SELECT explode({values}) AS state)")
+    hashes = [r[0] for r in H.add_row_hash(df, ["plan_id", "state"]).select("_row_hash").collect()]
+    assert len(set(hashes)) == 25
+    assert all(len(h) == 64 and set(h) <= set("0123456789abcdef") for h in hashes)
 
 
-def test_default_hash_collides_on_swapped_null_but_null_safe_does_not(spark):
-    df = spark.createDataFrame([("a", None), (None, "a")], "plan_id string, state string")
-    plain = [r[0] for r in H.add_row_hash(df, ["plan_id", "state"], null_safe=False).select("_row_hash").collect()]
-    safe = [r[0] for r in H.add_row_hash(df, ["plan_id", "state"]).select("_row_hash").collect()]
-    assert plain[0] == plain[1]
-    assert safe[0] != safe[1]
+def test_plain_row_hash_skips_nulls(spark):
+    df = spark.createDataFrame([("x", None), (None, "x")], "plan_id string, state string")
+    plain = H.add_row_hash(df, ["plan_id", "state"], null_safe=False).select("_row_hash").distinct()
+    assert plain.count() == 1
 
 
-def test_classify_changed_new_unchanged(spark):
-    current = spark.createDataFrame([("P1", "hashA"), ("P2", "hashB")], "patient_id string, _row_hash string")
-    incoming = spark.createDataFrame([("P1", "hashC"), ("P2", "hashB"), ("P3", "hashD")], "patient_id string, _row_hash string")
-    got = {r.patient_id: r["class"] for r in H.classify_changes(incoming, current, "patient_id").collect()}
-    assert got == {"P1": "changed", "P2": "unchanged", "P3": "new"}
-
-
-def test_classify_against_empty_current_gives_only_new(spark):
-    current = spark.createDataFrame([], "patient_id string, _row_hash string")
-    incoming = spark.createDataFrame([("P1", "h")], "patient_id string, _row_hash string")
-    got = H.classify_changes(incoming, current, "patient_id").collect()
-    assert [(r.patient_id, r["class"]) for r in got] == [("P1", "new")]
+def test_classes_follow_the_hash_for_each_key(spark):
+    current = spark.range(0, 6).selectExpr("id AS member", "concat('v', id % 2) AS _row_hash")
+    incoming = spark.range(3, 9).selectExpr("id AS member", "'v1' AS _row_hash")
+    got = {r.member: r["class"] for r in H.classify_changes(incoming, current, "member").collect()}
+    assert got == {3: "unchanged", 4: "changed", 5: "unchanged", 6: "new", 7: "new", 8: "new"}
+    first = H.classify_changes(incoming, current.limit(0), "member").collect()
+    assert {r["class"] for r in first} == {"new"} and len(first) == 6
 
 
 def _snapshots(spark):
@@ -117,6 +111,14 @@ def test_history_replay_changes_nothing(spark, scratch):
     assert [r.applied for r in again][-1] is True and all(r.changed == 0 and r.new == 0 for r in again)
 
 
+def test_an_extract_that_comes_too_late_is_an_error(spark, scratch):
+    lake = Lake(spark, f"{scratch}/history-late")
+    snaps = _snapshots(spark)
+    PP.load_history(lake, snaps.where(F.col("snapshot_at") != F.lit(T2)))
+    with pytest.raises(PP.LateExtractError):
+        PP.load_history(lake, snaps)
+
+
 def test_history_laws_one_current_row_and_no_overlap(spark, scratch):
     lake = Lake(spark, f"{scratch}/history-laws")
     PP.load_history(lake, _snapshots(spark))

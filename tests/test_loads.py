@@ -69,10 +69,10 @@ def test_incremental_retry_lands_nothing_twice(spark, scratch, tiny_tables):
     files, rows, _ = P.land_new_files(lake, landing, SEED)
     # A retry before the mark moved: the same files are offered again.
     again = P.land_new_files(lake, landing, SEED)
-    assert again[:2] == (0, 0)
+    assert again[:2] == (files, rows)  # what bronze holds beyond the mark, landed once
     assert P.read_bronze(lake).count() == rows == landing.count()
     result = P.incremental_fills_load(lake, landing, t.read("formulary_drugs"), t.read("prescriber_roster"))
-    assert result.files_landed == 0 and result.rows_clean + result.rows_quarantined == result.distinct_fills
+    assert result.files_landed == files and result.rows_clean + result.rows_quarantined == result.distinct_fills
 
 
 def test_failed_load_logs_real_error_and_keeps_mark(spark, scratch, tiny_tables):

@@ -174,7 +174,10 @@ def test_refill_gaps_split_one_hot_patient_across_partitions(spark):
     fact = spark.createDataFrame(
         rows, "fill_id string, patient_id string, drug_class string, fill_date_parsed timestamp, days_supply int, reject_code string"
     )
-    got = {r.fill_id: (r.prev_fill_id, r.gap_days) for r in MT.refill_gaps(fact, partitions=9).collect()}
+    found = MT.refill_gaps(fact)
+    got = {r.fill_id: (r.prev_fill_id, r.gap_days) for r in found.collect()}
+    for other in (found.coalesce(1), found.union(found).distinct()):
+        assert {r.fill_id: (r.prev_fill_id, r.gap_days) for r in other.collect()} == got
     expected = {}
     by_group = {}
     for r in sorted(rows, key=lambda r: (r[1], r[2], r[3], r[0])):
