@@ -42,10 +42,12 @@ def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> Dat
     so_far = lambda w, name: F.bit_xor(F.xxhash64("h", name)).over(w.rowsBetween(Window.unboundedPreceding, 0))
     lines = lines.withColumn("down", F.row_number().over(down)).withColumn("from_start", so_far(down, "down"))
     lines = lines.withColumn("up", F.row_number().over(up)).withColumn("to_end", so_far(up, "up"))
+    alone = (F.col("down") == 1) & (F.col("up") == 1)  # a chunk of one line has one hash, not two
+    side = lambda name: F.when(alone, "line").otherwise(name)
     return lines.select(
         "doc_id", "doc", F.col("pos").cast("int"), F.col("seq").cast("int"), "h", F.col("words").cast("int"),
-        F.xxhash64("from_start", "down", F.lit("start")).alias("from_start"),
-        F.xxhash64("to_end", "up", F.lit("end")).alias("to_end"),
+        F.xxhash64("from_start", "down", side("start")).alias("from_start"),
+        F.xxhash64("to_end", "up", side("end")).alias("to_end"),
     )
 
 
@@ -58,7 +60,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFra
     other short lines repeat for good reasons.
     """
     lines = settle(chunked_lines(docs, **cuts))
-    keyed = lines.withColumn("key", F.explode(F.array("from_start", "to_end")))
+    keyed = lines.withColumn("key", F.explode(F.array_distinct(F.array("from_start", "to_end"))))
     place = F.struct("doc_id", "doc", "pos")
     seen = settle(
         keyed.groupBy("key")
