@@ -12,6 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from claimlake.jobs.common import LASTING_LAKE_CONF
 from claimlake.jobs import events, fills, gold, labels, marts, model, patients
 
 JOBS = {
@@ -89,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--tables", required=True, help="folder holding NAME.parquet source tables")
+    run.add_argument("--lake", help="folder of a lake that lasts: loads build on earlier runs, reports read stored gold")
     run.add_argument("--show", type=int, default=20, help="rows to print")
     run.add_argument("--out", help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
@@ -97,6 +99,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:36s} {(JOBS[name].__doc__ or '').strip().splitlines()[0]}")
         return 0
     spark = SparkSession.builder.appName(f"claimlake-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
+    if args.lake:
+        spark.conf.set(LASTING_LAKE_CONF, args.lake)
     df = JOBS[args.job](spark, args.tables)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -80,14 +80,13 @@ def rejected_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cleanse_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land all raw fills in bronze, rebuild the clean and quarantine tables, log the run.
+    """Cleanse all landed raw fills where they lie, rebuild the clean and quarantine tables, log the run.
 
     Returns the stored clean and quarantined claims with the ``quarantined`` flag.
     """
     t = source(spark, tables_dir)
     lake = new_lake(spark, "cleanse_fills")
-    lake.overwrite(t.read("fills_raw"), "bronze", P.BRONZE_FILLS)
-    P.cleanse_fills_load(lake, t.read("formulary_drugs"), t.read("prescriber_roster"))
+    P.cleanse_fills_load(lake, t.read("formulary_drugs"), t.read("prescriber_roster"), raw=t.read("fills_raw"))
     clean = P.read_clean(lake).withColumn("quarantined", F.lit(False))
     return clean.unionByName(P.read_quarantine(lake).withColumn("quarantined", F.lit(True)))
 

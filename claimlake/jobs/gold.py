@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake.jobs.common import clean_fills, gold_fact, new_lake, source
+from claimlake.jobs.labels import MAX_RECORDS
 from claimlake.operators import history as H
 from claimlake.operators import measures as MS
 from claimlake.operators import star as S
@@ -34,7 +35,7 @@ def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     drugs, roster = t.read("formulary_drugs"), t.read("prescriber_roster")
     P.cleanse_to_silver(lake, t.read("fills_raw"), drugs, roster)
     PP.load_history(lake, t.read("patient_snapshots"))
-    labels = PL.ingest_labels(lake, t.read("label_pages"))
+    labels = PL.ingest_labels(lake, t.read("label_pages"), max_records=MAX_RECORDS)
     dims = G.dimension_sources(
         PP.read_history(lake), roster, t.read("pharmacies"), t.read("health_plans"), drugs, labels
     )
@@ -51,7 +52,7 @@ def published_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = source(spark, tables_dir)
     lake = new_lake(spark, "publish_dimensions")
     PP.load_history(lake, t.read("patient_snapshots"))
-    labels = PL.ingest_labels(lake, t.read("label_pages"))
+    labels = PL.ingest_labels(lake, t.read("label_pages"), max_records=MAX_RECORDS)
     dims = G.dimension_sources(
         PP.read_history(lake),
         t.read("prescriber_roster"),

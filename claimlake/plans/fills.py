@@ -78,11 +78,15 @@ def read_bronze(lake: Lake) -> DataFrame:
 
 
 def cleanse_fills_load(
-    lake: Lake, drugs: DataFrame, prescribers: DataFrame, pipeline_name: str = "cleanse_fills"
+    lake: Lake,
+    drugs: DataFrame,
+    prescribers: DataFrame,
+    pipeline_name: str = "cleanse_fills",
+    raw: DataFrame | None = None,
 ) -> CleanseCounts:
-    """Rebuild silver fills from the bronze table and log the run."""
+    """Rebuild silver fills from ``raw`` claims, or else from the bronze table, and log the run."""
     with runs.logged_run(lake, pipeline_name, "fills") as run:
-        counts = cleanse_to_silver(lake, read_bronze(lake), drugs, prescribers)
+        counts = cleanse_to_silver(lake, read_bronze(lake) if raw is None else raw, drugs, prescribers)
         run.rows_processed = counts.clean_rows
         runs.record_counts(lake, run.run_id, pipeline_name, "fills", asdict(counts))
     return counts

@@ -51,6 +51,10 @@ class Lake:
         path = self.path(layer, table)
         return self.spark.read.parquet(path) if schema is None else self.read_path(path, schema)
 
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether the table was ever written."""
+        return bool(self.read(layer, table, T.StructType()).columns)
+
     def read_path(self, path: str, schema: T.StructType) -> DataFrame:
         """Read a table folder; an absent folder reads as empty with ``schema``.
 

@@ -95,3 +95,21 @@ def test_a_backlog_in_many_files_loses_no_event(spark, scratch):
     silver = spark.read.parquet(f"{scratch}/backlog/silver")
     assert silver.columns == EVENT_COLUMNS
     assert silver.count() == silver.select("event_id").distinct().count() == 1000
+
+
+def test_a_lasting_lake_lands_only_new_files_and_serves_reports(spark, scratch, tiny_tables):
+    from claimlake.jobs import common, fills, gold
+
+    spark.conf.set(common.LASTING_LAKE_CONF, f"{scratch}/lasting")
+    try:
+        first, second = (fills.incremental_load(spark, tiny_tables).first() for _ in range(2))
+        assert first.files_landed > 0 and second.files_landed == second.rows_landed == 0
+        assert second.old_mark == second.new_mark == first.new_mark and second.rows_clean == first.rows_clean
+        gold.build_star_schema(spark, tiny_tables)
+        report = gold.fills_by_drug_class(spark, tiny_tables)
+        assert all("fact_pharmacy_fills" in f for f in report.inputFiles())
+        stored = report.collect()
+    finally:
+        spark.conf.unset(common.LASTING_LAKE_CONF)
+    key = lambda r: str(r.drug_class)
+    assert sorted(stored, key=key) == sorted(gold.fills_by_drug_class(spark, tiny_tables).collect(), key=key)
