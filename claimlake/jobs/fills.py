@@ -20,6 +20,7 @@ from claimlake.operators import star as S
 from claimlake.plans import fills as P
 from claimlake.plans import patients as PP
 from claimlake.plans import runs
+from claimlake.plans.gold import FACT
 from claimlake.schemas import MONEY_COLUMNS
 
 
@@ -187,11 +188,6 @@ def reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.reconcile_fills(t.read("fills_raw"), clean, quarantine, gold, t.read("prescriber_roster"))
 
 
-def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gold claims fact, built lazily."""
-    return gold_fact(source(spark, tables_dir))
-
-
 
 def quality_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing quality of raw fills per source system and ingest month."""
@@ -226,9 +222,12 @@ def check_null_date_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_money_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All five money columns of gold exist and are decimal."""
+    """All five money columns of the stored gold fact exist and are decimal."""
+    lake = new_lake(spark, "qa_column_types")
     _, _, _, gold = _layers(spark, tables_dir)
-    return Q.column_types(gold)
+    if not lake.exists("gold", FACT):
+        lake.overwrite(gold, "gold", FACT)
+    return Q.column_types(lake.read("gold", FACT))
 
 
 def check_plan_paid_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

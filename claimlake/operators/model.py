@@ -73,8 +73,8 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def train_and_score(rows: DataFrame, model_path: str) -> ModelRun:
-    """Fit on the training rows, save the model, score the held-out rows with the saved
+def train_and_score(rows: DataFrame, model_path: str, max_train: int = 200_000) -> ModelRun:
+    """Fit on about ``max_train`` of the training rows at most, chosen by a hash of the claim id, save the model, score the held-out rows with the saved
     model, and measure their ROC AUC.
 
     Scoring uses the model as loaded back from ``model_path``, so the scores are those
@@ -82,6 +82,8 @@ def train_and_score(rows: DataFrame, model_path: str) -> ModelRun:
     holds on to the session).
     """
     train = rows.filter(~F.col("holdout"))
+    share = min(1.0, max_train / max(train.count(), 1))
+    train = train.filter(F.pmod(F.xxhash64("fill_id", F.lit("train")), F.lit(1_000_000)) < int(share * 1_000_000))
     held = rows.filter(F.col("holdout"))
     build_pipeline().fit(train).write().overwrite().save(model_path)
     model = PipelineModel.load(model_path)

@@ -113,3 +113,26 @@ def test_a_lasting_lake_lands_only_new_files_and_serves_reports(spark, scratch,
         spark.conf.unset(common.LASTING_LAKE_CONF)
     key = lambda r: str(r.drug_class)
     assert sorted(stored, key=key) == sorted(gold.fills_by_drug_class(spark, tiny_tables).collect(), key=key)
+
+
+def test_reject_model_ranks_held_out_claims(spark, scratch, small_tables):
+    from claimlake.jobs.common import gold_fact
+    from claimlake.operators import model as MD
+
+    t = TableFolder(spark, small_tables)
+    run = MD.train_and_score(MD.training_rows(gold_fact(t), t.read("health_plans")), f"{scratch}/reject-model")
+    assert run.auc >= 0.62
+
+
+def test_a_changed_csv_header_and_a_missing_formulary_fail_the_load(spark, scratch, tiny_tables):
+    from claimlake.sources.files import read_fill_csv
+
+    t = TableFolder(spark, tiny_tables)
+    os.makedirs(f"{scratch}/csv")
+    with open(f"{scratch}/csv/fills.csv", "w") as f:
+        f.write("claim,patient\n1,2\n")  # a made-up file with another header
+    with pytest.raises(Exception):
+        read_fill_csv(spark, f"{scratch}/csv").collect()
+    lake = Lake(spark, f"{scratch}/no-formulary")
+    with pytest.raises(AnalysisException):
+        P.cleanse_fills_load(lake, TableFolder(spark, f"{scratch}/csv").read("formulary_drugs"), t.read("prescriber_roster"))

@@ -54,12 +54,9 @@ def test_no_python_udf_or_cartesian_product(spark, tiny_tables, job):
         assert node not in text, f"{job.__name__} plans {node}"
 
 
-def test_measures_read_only_needed_columns(spark, tiny_tables):
-    text = plan_text(jg.fills_by_drug_class(spark, tiny_tables))
-    scan = [line for line in text.splitlines() if "ReadSchema" in line and "fill_id" in line]
-    assert scan, text
-    # The raw claim scan keeps the claim columns the survivor rule needs, never file-level extras twice.
-    assert all("struct<" in line for line in scan)
+def test_file_marks_read_only_the_file_times(spark, tiny_tables):
+    text = plan_text(jf.high_water_marks(spark, tiny_tables))
+    assert "ReadSchema: struct<_file_modified_at:timestamp>" in text
 
 
 def test_incremental_scan_pushes_file_time_filter(spark, tiny_tables):
