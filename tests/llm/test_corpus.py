@@ -204,7 +204,7 @@ def test_licences_by_ordered_sentences():
     assert [f[:2] for f in licenses.licences("Text. Released under the  MIT license.\nMore.")] == [("MIT", "notice")]
     reverse = "\n".join(licenses.SENTENCES[s] for s in ("gpl-warranty", "gpl-redistribute-3"))
     assert [f[:2] for f in licenses.licences(reverse)] == [("GPL-3.0-or-later", "notice")]
-    assert licenses.licences("The driver has a licence to drive.") == licenses.licences(None) == []
+    assert licenses.licences("The pilot has a licence to fly.") == licenses.licences(None) == []
 
 
 def test_url_lists_apply_as_of_the_fetch(spark):
