@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.shared import settle
+from claimlake.llm.shared import settle, settle_columns
 
 SPACES = "\t\n\x0b\f\r "
 
@@ -57,7 +57,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFra
     lines with fewer than ``min_words`` words in all stay too, as titles, licence lines and
     other short lines repeat for good reasons.
     """
-    lines = settle(chunked_lines(docs, **cuts))
+    lines = settle_columns(chunked_lines(docs, **cuts))
     keyed = lines.withColumn("key", F.explode(F.array("from_start", "to_end")))
     place = F.struct("doc_id", "doc", "pos")
     seen = settle(

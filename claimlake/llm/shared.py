@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,13 @@ def settle(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settle_columns(df: DataFrame) -> DataFrame:
+    """Like ``settle``, as a Parquet table: smaller for many narrow rows."""
+    path = f"{session.checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The connected components of an undirected graph of integer nodes.
 
