@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from claimlake.llm.shared import settle, settle_columns
 
 SPACES = "\t\n\x0b\f\r "
+#: Size of the bitmap that tells most untouched documents from those with lines to remove.
+BITMAP_BITS = 1 << 26
 
 
 def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> DataFrame:
@@ -82,13 +84,38 @@ def repeated_lines(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFra
     )
 
 
+def flagged(keyed: DataFrame, docs: DataFrame) -> DataFrame:
+    """``keyed`` with ``maybe``: false only if ``doc`` is not among those of ``docs``.
+
+    The documents are marked in a bitmap of fixed size, which is broadcast, so that texts of
+    others need not be shuffled to find that out.  With very many documents more of them are
+    taken for marked ones; what follows must look at ``doc`` itself.
+    """
+    slot = F.pmod("doc", F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(slot, 6), F.pmod(slot, F.lit(64)).cast("int")
+    marks = (
+        docs.select(word.alias("word"), bit.alias("bit"))
+        .groupBy("word")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    )
+    maybe = F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))
+    return (
+        keyed.withColumn("word", word)
+        .join(F.broadcast(marks), "word", "left")
+        .withColumn("maybe", maybe)
+        .drop("word", "bits")
+    )
+
+
 def unlike_hashes(keyed: DataFrame, found: DataFrame) -> DataFrame:
     """Hashes ``h`` under which a line to remove and the line that stays differ in their bytes."""
     places = found.select("doc", "pos").union(found.select("first_doc", "first_pos").distinct())
     look = places.groupBy("doc").agg(F.collect_set("pos").alias("look"))
     lines = F.transform("look", lambda i: F.col("lines")[i])
     return (
-        keyed.select("doc", F.split("text", "\n").alias("lines"))
+        flagged(keyed, look)
+        .where("maybe")
+        .select("doc", F.split("text", "\n").alias("lines"))
         .join(look, "doc")
         .select(F.explode(lines).alias("line"))
         .groupBy(F.xxhash64("line").alias("h"))
@@ -120,7 +147,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 40, **cuts: int) ->
         found = found.join(doubted, ["doc", "pos"], "left_anti").withColumn("run", F.col("pos"))
     runs = found.groupBy("doc", "run").agg(F.min("pos").alias("first"), F.max("pos").alias("last"))
     runs = runs.groupBy("doc").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
-    parted = keyed.select("doc", "row").join(runs, "doc", "left").select("row", "runs", F.split("row.text", "\n").alias("lines"))
+    rows = flagged(keyed.select("doc", "row"), found)
+    touched = rows.where("maybe").join(runs, "doc", "left").select("row", "runs")
+    untouched = rows.where("NOT maybe").select("row", F.lit(None).cast(runs.schema["runs"].dataType).alias("runs"))
+    parted = touched.union(untouched).withColumn("lines", F.split("row.text", "\n"))
 
     def gap(i):
         """The lines between one removed run and the next, or an end of the text."""
