@@ -1,8 +1,9 @@
 """Type 2 patient history, loaded extract by extract.
 
-Each full extract is applied in time order; the new history is written as a new
-version folder and becomes current only when its pointer row is committed, so a
-failure never leaves a half-applied history and the old history is never overwritten
+Each full extract is applied in time order.  It writes a new version folder with the open
+rows of all patients and the rows that it closed; rows closed earlier stay where they are
+and are never written again.  The folder becomes current only when its pointer row is
+committed, so a failure never leaves a half-applied history and no row is overwritten
 while it is being read.  Extract times are the only values brought to the driver (a handful per
 load); all rows stay on the executors.
 """
@@ -51,8 +52,17 @@ def extract_times(snapshots: DataFrame, time_col: str = "snapshot_at") -> list:
 
 
 def read_history(lake: Lake) -> DataFrame:
-    """The current committed history (empty before the first extract)."""
-    return lake.read_current("silver", HISTORY_TABLE, HISTORY_SCHEMA)
+    """The current committed history (empty before the first extract).
+
+    Open rows come from the latest version, closed rows from every version of its series.
+    """
+    current = lake.current_version("silver", HISTORY_TABLE)
+    if current is None:
+        return lake.spark.createDataFrame([], HISTORY_SCHEMA)
+    series, latest = current[0].rsplit("/version=", 1)
+    stored = lake.spark.read.schema(f"{HISTORY_SCHEMA.toDDL()}, version STRING").option("basePath", series)
+    rows = stored.parquet(*lake.committed_paths("silver", HISTORY_TABLE, series))
+    return rows.where(~F.col("is_current") | (F.col("version") == latest)).select(HISTORY_SCHEMA.names)
 
 
 def latest_applied(lake: Lake):
@@ -68,7 +78,8 @@ def initial_history(lake: Lake, extract: DataFrame, as_of) -> ExtractResult:
     """Create the history from one extract, replacing any previous one."""
     rows = H.initial_load(extract, F.lit(as_of), PATIENT_TRACKED_COLUMNS)
     obs = Observation("initial")
-    lake.commit_version(rows.observe(obs, F.count(F.lit(1)).alias("rows")), "silver", HISTORY_TABLE, as_of)
+    rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
+    lake.commit_version(rows, "silver", HISTORY_TABLE, as_of, partition_by=["is_current"])
     return ExtractResult(as_of, 0, int(obs.get.get("rows", 0)), 0, True)
 
 
@@ -86,10 +97,10 @@ def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> Extract
         if as_of not in lake.committed_times("silver", HISTORY_TABLE):
             raise LateExtractError(f"extract of {as_of} was never applied, and the history already stands at {last}")
         return ExtractResult(as_of, 0, 0, 0, False)
-    history = lake.spark.read.parquet(path)
+    still_open = H.current_rows(read_history(lake))
     obs = Observation(f"apply-{stage_name}")
-    nxt = H.apply_extract(history, extract, F.lit(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
-    lake.commit_version(nxt, "silver", HISTORY_TABLE, as_of)
+    nxt = H.apply_extract(still_open, extract, F.lit(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
+    lake.commit_version(nxt, "silver", HISTORY_TABLE, as_of, after=path, partition_by=["is_current"])
     m = obs.get
     return ExtractResult(as_of, int(m.get(H.CHANGED, 0)), int(m.get(H.NEW, 0)), int(m.get(H.UNCHANGED, 0)), True)
 

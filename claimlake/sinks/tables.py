@@ -84,18 +84,25 @@ class Lake:
         writer.parquet(self.path(layer, table))
         return self.path(layer, table)
 
-    def commit_version(self, df: DataFrame, layer: str, table: str, as_of=None) -> str:
+    def commit_version(
+        self, df: DataFrame, layer: str, table: str, as_of=None, after: str | None = None, partition_by: list[str] | None = None
+    ) -> str:
         """Write a new version of a table to its own folder, then make it current.
 
         The rows go to a fresh version folder first (staging); the version becomes
         current only when one pointer row is appended to the ``ops`` version log, so a
-        failure at any point leaves the previous version current and whole.  Readers use
-        :meth:`read_current`.  Old versions stay readable for audit.  ``as_of`` (the time
-        the version describes) is recorded with the pointer.
+        failure at any point leaves the previous version current and whole.  ``after`` is
+        the folder of the version that this one builds upon: both then lie in one series,
+        and readers can take rows from each.  Without it a new series starts.  ``as_of``
+        (the time the version describes) is recorded with the pointer.
         """
         version = _session.new_run_id()
-        path = f"{self.path(layer, table)}/version={version}"
-        df.write.mode("errorifexists").parquet(path)
+        series = after.rsplit("/", 1)[0] if after else f"{self.path(layer, table)}/series={version}"
+        path = f"{series}/version={version}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
         pointer = self.spark.createDataFrame(
             [(layer, table, path, as_of)], "layer string, table_name string, path string, as_of timestamp"
         ).select("layer", "table_name", "path", F.current_timestamp().alias("committed_at"), "as_of")
@@ -120,15 +127,8 @@ class Lake:
         own = log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
         return {r[0] for r in own.select("as_of").distinct().collect()}
 
-    def current_version_path(self, layer: str, table: str) -> str | None:
-        current = self.current_version(layer, table)
-        return current[0] if current else None
-
-    def read_current(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
-        """The latest committed version of a table (empty with ``schema`` when none)."""
-        path = self.current_version_path(layer, table)
-        if path is None:
-            if schema is None:
-                raise FileNotFoundError(f"no committed version of {layer}.{table}")
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path)
+    def committed_paths(self, layer: str, table: str, series: str) -> list[str]:
+        """The folders of all committed versions in one series."""
+        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
+        own = log.filter((F.col("layer") == layer) & (F.col("table_name") == table) & F.col("path").startswith(f"{series}/"))
+        return sorted(r[0] for r in own.select("path").distinct().collect())

@@ -111,6 +111,23 @@ def test_history_replay_changes_nothing(spark, scratch):
     assert [r.applied for r in again][-1] is True and all(r.changed == 0 and r.new == 0 for r in again)
 
 
+def test_closed_versions_are_stored_once(spark, scratch):
+    lake = Lake(spark, f"{scratch}/history-closed")
+    PP.load_history(lake, _snapshots(spark))
+    closed = PP.read_history(lake).where("NOT is_current").count()
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{lake.path('silver', PP.HISTORY_TABLE)}")
+    assert closed > 0 and stored.where("effective_end_date IS NOT NULL").count() == closed
+
+
+def test_a_new_initial_load_replaces_the_history(spark, scratch):
+    lake = Lake(spark, f"{scratch}/history-replaced")
+    snaps = _snapshots(spark)
+    PP.load_history(lake, snaps)
+    PP.initial_history(lake, PP.extract_rows(snaps, T4), T4)
+    history = PP.read_history(lake)
+    assert history.count() == PP.extract_rows(snaps, T4).count() == history.where("is_current").count()
+
+
 def test_an_extract_that_comes_too_late_is_an_error(spark, scratch):
     lake = Lake(spark, f"{scratch}/history-late")
     snaps = _snapshots(spark)
