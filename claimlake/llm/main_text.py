@@ -17,9 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Comments and elements whose content is no text; without an end they reach to the end of the page.
+#: Comments and elements whose content is no text.  A head needs no end tag, so the elements in it are named, not the head.
+#: Without an end, comments, scripts and styles reach to the end of the page; of other elements only the tag goes.
 UNSEEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|noscript|template|svg|iframe|textarea|select|object)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--(?:-?>|.*?(?:-->|\Z))"
+    r"|<(?:script|style|noscript|template|svg|iframe|textarea|select|object)\b[^>]*/>"
+    r"|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<title\b[^>]*>[^<]*+(?:(?:<(?!/?(?:title|head|body)\b)[^<]*+)*+</title\s*>)?"
+    r"|<(noscript|template|svg|iframe|textarea|select|object)\b[^>]*>(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>)?",
     re.I | re.S,
 )
 TAG = re.compile(r"(<[!/?a-zA-Z](?:[^<>\"']++|\"[^\"<>]*+\"|'[^'<>]*+'|[\"'])*+>?)")

@@ -198,6 +198,15 @@ def test_main_text_of_differently_built_pages():
     assert main_text.main_text(None) == main_text.main_text("<p></p><script>x") == ""
 
 
+def test_main_text_after_unseen_elements_without_end():
+    text = "A paragraph that is long enough to be the main text of a page, whatever stands before it in the markup."
+    for before in (
+        "<html><head><meta charset=utf-8><title>T</title><body>", "<head><title>T</title><style>p{}</style>", "<head><title>T<body>",
+        "<svg width='1' />", "<svg><path d='M0'/></svg><svg/>", "<select><option>", "<iframe src='x'>", "<!-->",
+    ):
+        assert main_text.main_text(f"{before}<p>{text}</p><svg><text>no</text></svg>").endswith(text), before
+
+
 def test_licences_by_ordered_sentences():
     mit = "\n".join(licenses.SENTENCES[s] for s in ("mit-grant", "mit-condition", "mit-warranty"))
     assert [f[:2] for f in licenses.licences("Copyright (c) 2020 Jo\n\n" + mit.replace(" of ", "\nof "))] == [("MIT", "text")]
