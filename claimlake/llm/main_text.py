@@ -3,14 +3,16 @@
 Markup is stripped so that every block of a page becomes a line.  Text lengths are summed over
 a sliding window of lines: the main text begins where the sums surge and ends where they dive.
 Blocks whose markup says that they are menus, adverts, comments and the like count as empty
-lines.  Both ends are moved out to the edges of the element that holds them, so that short
-paragraphs at the start or end of an article stay.
+lines, unless they make up most of the page.  Both ends are moved out to the edges of the
+element that holds them, so that short paragraphs at the start or end of an article stay.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,44 +37,79 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HOLDERS = frozenset("article main section div body td blockquote".split())
-ASIDE = frozenset("nav footer aside form menu dialog button".split())
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|notices?|consent|"
+#: Open elements that the start of an element ends, and those that keep outer ones open.
+ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
+LISTS = frozenset("ul ol dl table".split())
+ASIDE = frozenset("nav footer aside form menu dialog button header".split())
+ASIDE_WORD = re.compile(
+    r"ads?|advert\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|notices?|consent|"
     r"gdpr|popup|modal|overlay|newsletter|subscri\w*|social|shar(?:e|ing)|related|recommend\w*|promo\w*|sponsor\w*|"
-    r"comments?|commentlist|respond|replies|disqus|widget|toolbar|pag(?:er|ination)|login|signup|search|alert)(?:$|[\s_-])",
+    r"comments?|commentlist|respond|replies|disqus|widget|toolbar|pag(?:er|ination)|login|signup|search|alert",
     re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+#: Words that may stand beside those in a name; with any other, as in "no-sidebar", the name says something else.
+PLACE_WORD = re.compile(
+    r"site|main|page|primary|secondary|top|bottom|left|right|global|post|entry|article|bar|box|list|links?|items?|"
+    r"section|area|block|wrap(?:per)?|container|inner|outer|\d*",
+    re.I,
+)
+#: Menus and comments may well be longer than a short article.
+OFTEN_LONG = re.compile(r"nav|menu|footer|comment|respond|replies|disqus", re.I)
+NAMED = re.compile(r"\b(class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 
 
-def _is_aside(name: str, tag: str, in_article: bool) -> bool:
-    """Whether an element's name, class, id or role says that it is no part of the main text."""
-    if name in ASIDE or name == "header" and not in_article:
-        return True
+@lru_cache(maxsize=1 << 14)
+def _most(name: str) -> float:
+    """The share of a page's text up to which an element of this name is no main text; 0 if the name does not say so."""
+    parts = re.split(r"[\s_-]+", name)
+    words = [p for p in parts if ASIDE_WORD.fullmatch(p)]
+    if name.lower() not in ROLES and not (words and all(p in words or PLACE_WORD.fullmatch(p) for p in parts)):
+        return 0
+    return 0.9 if OFTEN_LONG.search(name) else 0.5
+
+
+def _aside_share(name: str, tag: str, in_article: bool) -> float:
+    """Like ``_most``, by an element's name, class, id or role."""
+    if name in ASIDE and not (name == "header" and in_article):
+        return 0.9 if OFTEN_LONG.search(name) else 0.5
     if name in ("article", "main", "body", "html") or " " not in tag:
-        return False
-    named = [a or b or c for a, b, c in NAMED.findall(tag)]
-    return any(n.lower() in ROLES or ASIDE_NAMES.search(n) for n in named) or bool(re.search(r"\shidden(?=[\s>=])", tag))
+        return 0
+    named = [(k.lower(), a or b or c) for k, a, b, c in NAMED.findall(tag)]
+    shares = [_most(n) for k, value in named for n in ([value] if k == "aria-label" else value.split())]
+    return max(shares, default=0) or (0.5 if re.search(r"\shidden(?=[\s>=])", tag) else 0)
 
 
 def lines_of(html: str) -> list[tuple[str, int]]:
     """The text of each block in page order, with a number for the element that holds it.
 
-    Blocks outside the main text are there as empty lines.
+    Each stretch outside the main text is there as an empty line.
     """
-    lines: list[tuple[str, int]] = []
+    blocks: list[tuple[str, int]] = []
     text: list[str] = []
-    holders, held = [0], 0  # open elements that hold blocks
-    articles = 0
-    aside, depth = "", 0  # the outermost open element that is no main text, and how deep it is nested in itself
+    # Of each element that holds blocks: the one around it, its text's length, up to which share of the page it is
+    # no main text, and whether it is an article.
+    around, sizes, shares, articles = [0], [0], [0.0], [False]
+    opened, number = [("", 0)], Counter()  # open elements with the holder of their blocks, and how many by name
 
     def end_block() -> None:
         words = " ".join(unescape("".join(text)).split())
         if words:
-            lines.append(("" if aside else words, holders[-1]))
+            blocks.append((words, opened[-1][1]))
+            sizes[opened[-1][1]] += len(words)
         text.clear()
 
+    def end_element(names: tuple[str, ...], within: frozenset[str]) -> None:
+        if not any(number[n] for n in names):
+            return
+        for i in range(len(opened) - 1, 0, -1):
+            if opened[i][0] in names:
+                number.subtract(n for n, _ in opened[i:])
+                del opened[i:]
+                return
+            if opened[i][0] in within:
+                return
+
     for part in TAG.split(UNSEEN.sub(" ", html)):
         match = NAME.match(part) if part.startswith("<") else None
         if match is None:
@@ -80,35 +117,47 @@ def lines_of(html: str) -> list[tuple[str, int]]:
                 text.append(part)
             continue
         closes, name = match[1] == "/", match[2].lower()
-        if name in INLINE and not (name not in VOID and not aside and not closes and _is_aside(name, part, True)):
+        if name in VOID or name in INLINE and not number[name] and (
+            closes or part.endswith("/>") or not _aside_share(name, part, True)
+        ):
             if name == "br":
                 text.append(" ")
-            continue
-        if aside and name in ("article", "main") and not closes:
-            end_block()
-            aside = ""  # an element that was never closed
-        if aside:
-            if name == aside:
-                depth += -1 if closes else 1
-                if not depth:
-                    end_block()
-                    aside = ""
-            else:
-                text.append(" ")
+            elif name not in INLINE:
+                end_block()
             continue
         end_block()
-        if not closes and name not in VOID and not part.endswith("/>") and _is_aside(name, part, articles > 0):
-            aside, depth = name, 1
+        if closes:
+            end_element((name,), frozenset() if name in LISTS or name in ("tr", "td", "th") else frozenset(("td", "th")))
             continue
-        if name in ("article", "main"):
-            articles = max(0, articles + (-1 if closes else 1))
-        if name in HOLDERS:
-            if not closes:
-                held += 1
-                holders.append(held)
-            elif len(holders) > 1:
-                holders.pop()
+        if number["p"] and name not in INLINE:
+            end_element(("p",), HOLDERS | LISTS)
+        if name in ENDS:
+            end_element(ENDS[name], LISTS)
+        share = 0 if part.endswith("/>") else _aside_share(name, part, number["article"] + number["main"] > 0)
+        holder = opened[-1][1]
+        if share or name in HOLDERS:
+            around.append(holder)
+            sizes.append(0)
+            shares.append(share)
+            articles.append(name in ("article", "main"))
+            holder = len(around) - 1
+        opened.append((name, holder))
+        number[name] += 1
     end_block()
+
+    for i in range(len(around) - 1, 0, -1):
+        sizes[around[i]] += sizes[i]
+    asides = [0] * len(around)  # the outermost element around each that is no main text
+    for i in range(1, len(around)):
+        if not articles[i]:
+            asides[i] = asides[around[i]] or (i if sizes[i] <= shares[i] * sizes[0] else 0)
+    lines, last = [], 0
+    for words, holder in blocks:
+        if not asides[holder]:
+            lines.append((words, holder))
+        elif asides[holder] != last:
+            lines.append(("", holder))
+        last = asides[holder]
     return lines
 
 

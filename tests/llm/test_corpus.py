@@ -207,6 +207,15 @@ def test_main_text_after_unseen_elements_without_end():
         assert main_text.main_text(f"{before}<p>{text}</p><svg><text>no</text></svg>").endswith(text), before
 
 
+def test_main_text_inside_wrappers_named_like_asides():
+    text = "A paragraph that is long enough to be the main text of a page, whatever its wrapper is called in the markup."
+    side = "<div class='left-sidebar'>Read more of the same kind on other pages</div>"
+    for wrapper in ("form id=f", "div class='page no-sidebar'", "div class=has-sidebar", "div class=sidebar"):
+        page = f"<body><{wrapper}><nav><ul><li>Home<li>News</ul></nav>{side}<p>{text}</p></{wrapper.split()[0]}><footer>(c)</footer>"
+        assert main_text.main_text(page) == text, wrapper
+    assert main_text.main_text(f"<div class=no-sidebar>{text}</div><div>{text * 3}</div>") == f"{text}\n{text * 3}"
+
+
 def test_licences_by_ordered_sentences():
     mit = "\n".join(licenses.SENTENCES[s] for s in ("mit-grant", "mit-condition", "mit-warranty"))
     assert [f[:2] for f in licenses.licences("Copyright (c) 2020 Jo\n\n" + mit.replace(" of ", "\nof "))] == [("MIT", "text")]
