@@ -3,8 +3,8 @@
 Markup is stripped so that every block of a page becomes a line.  Text lengths are summed over
 a sliding window of lines: the main text begins where the sums surge and ends where they dive.
 Blocks whose markup says that they are menus, adverts, comments and the like count as empty
-lines, unless they make up most of the page.  Both ends are moved out to the edges of the
-element that holds them, so that short paragraphs at the start or end of an article stay.
+lines, unless they make up most of the page.  What lies between surge and dive shows which element is
+the article; all its blocks stay, however short.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ INLINE = frozenset(
     "small source span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HOLDERS = frozenset("article main section div body td blockquote".split())
+HOLDERS = frozenset("article main section div body blockquote".split())
 #: Open elements that the start of an element ends, and those that keep outer ones open.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("tr",)}
 LISTS = frozenset("ul ol dl table".split())
@@ -80,10 +80,11 @@ def _aside_share(name: str, tag: str, in_article: bool) -> float:
     return max(shares, default=0) or (0.5 if re.search(r"\shidden(?=[\s>=])", tag) else 0)
 
 
-def lines_of(html: str) -> list[tuple[str, int]]:
+def lines_of(html: str) -> tuple[list[tuple[str, int]], list[int], list[bool]]:
     """The text of each block in page order, with a number for the element that holds it.
 
-    Each stretch outside the main text is there as an empty line.
+    Each stretch outside the main text is there as an empty line.  Also returns, by number, the
+    element around each element and whether it is an article.
     """
     blocks: list[tuple[str, int]] = []
     text: list[str] = []
@@ -158,26 +159,68 @@ def lines_of(html: str) -> list[tuple[str, int]]:
         elif asides[holder] != last:
             lines.append(("", holder))
         last = asides[holder]
-    return lines
+    return lines, around, articles
+
+
+def _outer_elements(full: dict[int, int], lines: list[tuple[str, int]], around: list[int], articles: list[bool]) -> set[int]:
+    """The elements that are the article, given the sizes of the ``full`` lines by number.
+
+    These are the articles in the markup if they hold most of that text, or else the smallest
+    element around all of it that is more than a single paragraph.
+    """
+    outermost = [0] * len(around)  # the outermost article around each element
+    for i in range(1, len(around)):
+        outermost[i] = outermost[around[i]] or (i if articles[i] else 0)
+    marked = {j: outermost[lines[j][1]] for j in full if outermost[lines[j][1]]}
+    if 2 * sum(full[j] for j in marked) >= sum(full.values()):
+        return set(marked.values())
+    holders = {lines[j][1] for j in full}
+    while len(holders) > 1:  # an element has a higher number than the one around it
+        inner = max(holders)
+        holders.remove(inner)
+        holders.add(around[inner])
+    (outer,) = holders
+    counts = [0] * len(around)
+    for text, holder in lines:
+        counts[holder] += bool(text)
+    for i in range(len(around) - 1, 0, -1):
+        counts[around[i]] += counts[i]
+    while outer and counts[outer] == 1:
+        outer = around[outer]
+    return {outer}
 
 
 def main_text(html: str | None, window: int = 3, least: int = 80) -> str:
     """The main text of a page, one line per block; empty if it has none.
 
     A stretch of lines belongs to the text if ``window`` neighbouring lines hold ``least``
-    characters, or half of what the fullest window holds if that is less.
+    characters, or half of what the fullest window holds if that is less.  With it stay all
+    lines of the article around such stretches and of the elements that hold them.
     """
-    lines = lines_of(html or "")
+    lines, around, articles = lines_of(html or "")
     sizes = [len(text) for text, _ in lines]
     if not any(sizes):
         return ""
     sums = [sum(sizes[i : i + window]) for i in range(len(sizes))]
     surge = min(least, max(sums) / 2)
-    full = [i for i, s in enumerate(sums) if s >= surge]
-    keep = set()
-    for i in full:
-        keep.update(lines[j][1] for j in range(i, min(i + window, len(lines))) if sizes[j])
-    return "\n".join(text for text, holder in lines if text and holder in keep)
+    keep, full = set(), {}
+    for i, total in enumerate(sums):
+        if total < surge:
+            continue
+        first, last = i, min(i + window, len(lines)) - 1
+        keep.update(lines[j][1] for j in range(first, last + 1) if sizes[j])
+        while total - sizes[first] >= surge:  # short lines beside a long one may lie outside the article
+            total -= sizes[first]
+            first += 1
+        while total - sizes[last] >= surge:
+            total -= sizes[last]
+            last -= 1
+        full.update((j, sizes[j]) for j in range(first, last + 1) if sizes[j])
+    outer = _outer_elements(full, lines, around, articles)
+    inside = [0 in outer]
+    for i in range(1, len(around)):
+        inside.append(i in outer or inside[around[i]])
+    return "\n".join(text for text, holder in lines if text and (inside[holder] or holder in keep))
 
 
 def extract(pages: DataFrame) -> DataFrame:

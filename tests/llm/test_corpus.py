@@ -216,6 +216,17 @@ def test_main_text_inside_wrappers_named_like_asides():
     assert main_text.main_text(f"<div class=no-sidebar>{text}</div><div>{text * 3}</div>") == f"{text}\n{text * 3}"
 
 
+def test_main_text_keeps_short_blocks_of_the_article():
+    text = "A paragraph that is long enough to be found as the main text of a page by the length of its lines."
+    cells = [f"c{i}" for i in range(20)]
+    table = "<table>" + "".join(f"<tr><th>{c}<td>{c}" for c in cells) + "</table>"
+    divs = "".join(f"<div>{c}</div>" for c in cells)
+    for wrapper in ("article", "div"):
+        for short, expected in ((table, [c for c in cells for _ in "ab"]), (divs, cells)):
+            page = f"<body><nav>Home</nav><{wrapper}><div>{text}</div>{short}<section>End</section></{wrapper}><footer>(c)</footer>"
+            assert main_text.main_text(page).split("\n") == [text, *expected, "End"]
+
+
 def test_licences_by_ordered_sentences():
     mit = "\n".join(licenses.SENTENCES[s] for s in ("mit-grant", "mit-condition", "mit-warranty"))
     assert [f[:2] for f in licenses.licences("Copyright (c) 2020 Jo\n\n" + mit.replace(" of ", "\nof "))] == [("MIT", "text")]
