@@ -1,9 +1,8 @@
 """Removal of passages of several lines that repeat across documents.
 
-Texts are cut into chunks of lines where a rolling hash over the hashes of neighbouring lines
-says so.  The cuts depend on the lines around them alone, so a passage is cut alike wherever
-it stands.  What lies between the edge of a passage and its first or last cut shares a chunk
-with other lines; it is found by hashing every beginning and every end of a chunk as well.
+Every two neighbouring lines of a text are hashed together.  Wherever a passage stands, all its
+pairs of lines are the same, so each of its lines is found, the first and the last included.
+Long lines are hashed alone, as one of them may be a passage.
 """
 
 from __future__ import annotations
@@ -18,12 +17,11 @@ SPACES = "\t\n\x0b\f\r "
 BITMAP_BITS = 1 << 26
 
 
-def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> DataFrame:
-    """The lines with words of all texts, each with hashes that name its place in its chunk.
+def paired_lines(docs: DataFrame, long_line: int = 20) -> DataFrame:
+    """The lines with words of all texts, each with the hashes in ``keys`` by which its repeats are found.
 
-    A chunk ends after a line if the hash of that line and the one before is divisible by
-    ``divisor``, or if the line has ``long_line`` words.  ``from_start`` is a hash
-    of the chunk from its first line to this one, ``to_end`` of the chunk from this line to its last.
+    These are a hash of the line and the next one and a hash of the line and the one before,
+    or of the line alone if it has ``long_line`` words.  Lines without words are passed over.
     """
     words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
     lines = (
@@ -34,37 +32,32 @@ def chunked_lines(docs: DataFrame, divisor: int = 2, long_line: int = 20) -> Dat
         .dropDuplicates(["doc", "pos"])
     )
     text = Window.partitionBy("doc").orderBy("pos")
-    rolling = F.xxhash64(F.lag("h").over(text), "h")
-    ends = F.when((F.pmod(rolling, F.lit(divisor)) == 0) | (F.col("words") >= long_line), 1).otherwise(0)
-    lines = lines.withColumns({"seq": F.row_number().over(text), "ends": ends}).withColumn(
-        "chunk", F.coalesce(F.sum("ends").over(text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    lines = lines.withColumns({"seq": F.row_number().over(text), "before": F.lag("h").over(text), "after": F.lead("h").over(text)})
+    pairs = F.array(
+        F.when(F.col("after").isNotNull(), F.xxhash64("h", "after", F.lit("first"))),
+        F.when(F.col("before").isNotNull(), F.xxhash64("before", "h", F.lit("second"))),
     )
-    down = Window.partitionBy("doc", "chunk").orderBy("pos")
-    up = Window.partitionBy("doc", "chunk").orderBy(F.desc("pos"))
-    so_far = lambda w, name: F.bit_xor(F.xxhash64("h", name)).over(w.rowsBetween(Window.unboundedPreceding, 0))
-    lines = lines.withColumn("down", F.row_number().over(down)).withColumn("from_start", so_far(down, "down"))
-    lines = lines.withColumn("up", F.row_number().over(up)).withColumn("to_end", so_far(up, "up"))
+    alone = F.array(F.xxhash64("h", F.lit("alone")))
     return lines.select(
         "doc_id", "doc", F.col("pos").cast("int"), F.col("seq").cast("int"), "h", F.col("words").cast("int"),
-        F.xxhash64("from_start", "down", F.lit("start")).alias("from_start"),
-        F.xxhash64("to_end", "up", F.lit("end")).alias("to_end"),
+        F.when(F.col("words") >= long_line, alone).otherwise(F.array_compact(pairs)).alias("keys"),
     )
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_words: int = 40, long_line: int = 20) -> DataFrame:
     """The lines to remove (``doc``, ``pos``), the ``run`` each is in, and the equal line that stays.
 
-    A line counts if its chunk, from its start or up to its end, occurred before up to this
-    line; of each such piece the occurrence in the smallest ``doc_id`` stays.  Runs of such
-    lines with fewer than ``min_words`` words in all stay too, as titles, licence lines and
-    other short lines repeat for good reasons.
+    A line counts if it occurred before together with one of its neighbours, or alone if it is
+    long; of each such pair or line the occurrence in the smallest ``doc_id`` stays.  Runs of
+    such lines with fewer than ``min_words`` words in all stay too, as titles, licence lines
+    and other short lines repeat for good reasons.
     """
-    lines = settle_columns(chunked_lines(docs, **cuts))
-    keyed = lines.withColumn("key", F.explode(F.array("from_start", "to_end")))
+    lines = settle_columns(paired_lines(docs, long_line))
+    keyed = lines.withColumn("key", F.explode("keys")).drop("keys")
     place = F.struct("doc_id", "doc", "pos")
     seen = settle(
         keyed.groupBy("key")
-        # Equal hashes of whole pieces count only if those of the lines at their ends agree as well.
+        # Equal hashes of pairs count only if those of the lines themselves agree as well.
         .agg(F.min(place).alias("first"), F.count("*").alias("n"), (F.min("h") == F.max("h")).alias("same"))
         .where("n > 1 AND same")
         .select("key", "first")
@@ -125,7 +118,7 @@ def unlike_hashes(keyed: DataFrame, found: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_passages(docs: DataFrame, min_words: int = 40, **cuts: int) -> DataFrame:
+def drop_repeated_passages(docs: DataFrame, min_words: int = 40, long_line: int = 20) -> DataFrame:
     """``docs`` without the passages that stood in the corpus before.
 
     ``docs`` needs ``doc_id`` and ``text``; all rows and other columns stay as they are, and
@@ -139,7 +132,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 40, **cuts: int) ->
     columns = [c for c in docs.columns if c != "removed_lines"]
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct(*columns).alias("row"), "doc_id", "text")
     narrow = keyed.select("doc_id", "doc", "text")
-    found = settle(repeated_lines(narrow, min_words, **cuts))
+    found = settle(repeated_lines(narrow, min_words, long_line))
     unlike = settle(unlike_hashes(narrow, found))
     if not unlike.isEmpty():
         lines = narrow.select("doc", F.posexplode(F.split("text", "\n")).alias("pos", "line"))

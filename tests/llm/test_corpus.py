@@ -109,6 +109,17 @@ def test_repeated_passages_stay_once_wherever_they_stand(spark):
     assert all(set(texts[i].split("\n")) - set(passage) <= set(out[i].split("\n")) for i in range(50))
 
 
+def test_repeated_passages_of_short_lines_go_whole(spark):
+    rng = random.Random(9)
+    line = lambda n: " ".join(words(rng, n, 10**6))
+    passages = [[line(n) for _ in range(k)] for k, n in ((3, 17), (4, 13), (8, 6)) for _ in range(30)]
+    texts = ["\n".join([line(9), *p, line(9)]) for _ in range(3) for p in passages]
+    out = {r.doc_id: r.text.split("\n") for r in line_chunks.drop_repeated_passages(corpus(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        assert out[i] == (lines if i < len(passages) else [lines[0], lines[-1]])
+
+
 def test_odd_texts_pass_the_passage_removal(spark, texts):
     docs = corpus(spark, texts)
     out = {r.doc_id: r for r in line_chunks.drop_repeated_passages(docs.union(docs.limit(3))).collect()}
