@@ -145,9 +145,11 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
     where it starts in either text, counted in words.  A stretch counts from ``min_words``
     agreeing words, or four fifths of a shorter item.  Items with fewer words than a mask is
     long cannot be found.  Null texts have no words; an empty side gives an empty result.
+    Items may share an ``item_id`` or have none; each text of an id that is found has its row.
     """
-    items = settle(benchmark.select(F.col("item_id").cast("long").alias("item"), F.col("text").cast("string")))
-    item_seeds = settle(items.mapInArrow(_item_seeds, "item long, item_at long, seed long"))
+    keyed_items = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").cast("string"))
+    items = settle(keyed_items.dropDuplicates(["item"]))
+    item_seeds = settle(items.select("item", "text").mapInArrow(_item_seeds, "item long, item_at long, seed long"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,7 +157,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
             words = [hashes[a:b].tobytes() for a, b in zip(starts[:-1], starts[1:])]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["item", "item_words"])
 
-    item_words = settle(items.mapInArrow(hashed, "item long, item_words binary").dropDuplicates(["item"]))
+    item_words = settle(items.select("item", "text").mapInArrow(hashed, "item long, item_words binary"))
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.col("text").cast("string"))
     stretches = _stretches(keyed, _bitmap(item_seeds), 2 * min_words)
     stretches = settle(stretches.withColumn("stretch", F.monotonically_increasing_id()))
@@ -175,11 +177,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
             "doc long, item long, matching long, length long, doc_start long, item_start long",
         )
     )
-    best = compared.groupBy("doc", F.col("item").alias("item_id")).agg(
+    best = compared.groupBy("doc", "item").agg(
         F.max(F.struct("matching", "length", "doc_start", "item_start")).alias("best")
     )
     ids = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"))
-    return best.join(ids, "doc").select("doc_id", "doc", "item_id", "best.*")
+    named = best.join(items.select("item", F.col("item_id").cast("long")), "item")
+    return named.join(ids, "doc").select("doc_id", "doc", "item_id", "best.*")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> DataFrame:

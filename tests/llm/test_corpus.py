@@ -145,6 +145,16 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, texts):
     assert decontaminate.overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_with_shared_or_missing_ids(spark):
+    rng = random.Random(6)
+    items = [" ".join(words(rng, 30, 10**6)) for _ in range(6)]
+    benchmark = spark.createDataFrame(list(zip([1, 1, 1, None, None, 2], items)), "item_id long, text string")
+    docs = corpus(spark, [f"before {t} after" for t in items] + ["nothing of it"])
+    found = decontaminate.overlaps(docs, benchmark.union(benchmark)).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 1), (2, 1), (3, None), (4, None), (5, 2)]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [6]
+
+
 def test_packing_is_a_gapless_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = open(path, encoding="utf-8").read()
