@@ -3,6 +3,7 @@
 Spaced seeds are masks over a few neighbouring tokens that ignore some of the positions, so a
 seed still matches if only ignored tokens were replaced.  Seeds of documents are joined with
 those of the items, and around each match both texts are laid side by side and compared.
+Items shorter than a mask are looked for word for word.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ MASKS = ("11011001", "10101101", "10110011")
 BITMAP_BITS = 1 << 26
 
 
-def seeds(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def seeds(
+    hashes: np.ndarray, starts: np.ndarray, masks: tuple[str, ...] = MASKS
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each mask, the places at which it fits into a text, and the seeds there."""
-    span = len(MASKS[0])
+    span = len(masks[0])
     if len(hashes) < span:
         return
     whole = np.ones(len(hashes) - span + 1, dtype=bool)
@@ -33,7 +36,7 @@ def seeds(hashes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
         cut = starts[1:-1] - back
         whole[cut[(cut >= 0) & (cut < len(whole))]] = False
     at = np.flatnonzero(whole)
-    for number, mask in enumerate(MASKS):
+    for number, mask in enumerate(masks):
         seed = np.full(len(whole), number + 1, dtype=np.uint64)
         for i, counts in enumerate(mask):
             if counts == "1":
@@ -66,6 +69,12 @@ def _bitmap(item_seeds: DataFrame) -> np.ndarray:
     return out
 
 
+def _marked(bits: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Which seeds have their bit set in a bitmap."""
+    bit = seed & np.uint64(BITMAP_BITS - 1)
+    return (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
 def _stretches(docs: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
     """The stretches of documents that may hold seeds of an item, as hashes of their words."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
@@ -77,8 +86,7 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
             hashes, starts = word_hashes(batch.column(1))
             found = []
             for at, seed in seeds(hashes, starts):
-                bit = seed & np.uint64(BITMAP_BITS - 1)
-                hit = (bits[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                hit = _marked(bits, seed)
                 found.append(np.stack([at[hit], seed[hit].view(np.int64)], axis=1))
             if not found or not sum(map(len, found)):
                 continue
@@ -104,6 +112,51 @@ def _stretches(docs: DataFrame, bitmap: np.ndarray, margin: int) -> DataFrame:
     return docs.mapInArrow(run, "doc long, start long, words binary, hits array<struct<seed: long, at: long>>")
 
 
+def _short_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The items with fewer words than a mask is long, each with one seed of all its words."""
+    for batch in batches:
+        hashes, starts = word_hashes(batch.column(1))
+        lengths = np.diff(starts)
+        for length in range(1, len(MASKS[0])):
+            whole = np.flatnonzero(lengths == length)
+            for at, seed in seeds(hashes, starts, ("1" * length,)):
+                own = seed[np.searchsorted(at, starts[whole])].view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(whole)), pa.array(np.full(len(whole), length)), pa.array(own)],
+                    ["item", "length", "seed"],
+                )
+
+
+def _short_passages(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Where documents hold a short item word for word, once for each document and item; None without short items."""
+    worded = items.where(F.col("text").rlike(r"[\pL\pN]"))
+    short = settle(worded.mapInArrow(_short_items, "item long, length long, seed long"))
+    lengths = [r.length for r in short.select("length").distinct().collect()]
+    if not lengths:
+        return None
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(short))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, starts = word_hashes(batch.column(1))
+            for length in lengths:
+                for at, seed in seeds(hashes, starts, ("1" * length,)):
+                    hit = _marked(shared.value, seed)
+                    at, seed = at[hit], seed[hit].view(np.int64)
+                    text = np.searchsorted(starts, at, side="right") - 1
+                    order = np.lexsort((at, seed, text))
+                    at, seed, text = at[order], seed[order], text[order]
+                    first = np.ones(len(at), dtype=bool)
+                    first[1:] = (np.diff(text) != 0) | (seed[1:] != seed[:-1])
+                    at, seed, text = at[first], seed[first], text[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(text)), pa.array(seed), pa.array(at - starts[text])], ["doc", "seed", "doc_start"]
+                    )
+
+    found = docs.mapInArrow(run, "doc long, seed long, doc_start long").join(short, "seed")
+    return found.select("doc", "item", F.col("length").alias("matching"), "length", "doc_start", F.lit(0).cast("long").alias("item_start"))
+
+
 def overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
     """The best common stretch if word ``i`` of the item lies at ``i + shift`` of the document.
 
@@ -144,7 +197,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
     the same id), ``item_id``, ``matching`` (words that agree), ``length`` of the stretch and
     where it starts in either text, counted in words.  A stretch counts from ``min_words``
     agreeing words, or four fifths of a shorter item.  Items with fewer words than a mask is
-    long cannot be found.  Null texts have no words; an empty side gives an empty result.
+    long must agree in all words, so an item of one word is found wherever that word stands.
+    Null texts have no words; an empty side gives an empty result.
     Items may share an ``item_id`` or have none; each text of an id that is found has its row.
     """
     keyed_items = benchmark.select(F.xxhash64("item_id", "text").alias("item"), "item_id", F.col("text").cast("string"))
@@ -177,6 +231,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, min_words: int = 13) -> Data
             "doc long, item long, matching long, length long, doc_start long, item_start long",
         )
     )
+    short = _short_passages(keyed, items.select("item", "text"))
+    if short is not None:
+        compared = compared.union(short)
     best = compared.groupBy("doc", "item").agg(
         F.max(F.struct("matching", "length", "doc_start", "item_start")).alias("best")
     )

@@ -155,6 +155,15 @@ def test_benchmark_items_with_shared_or_missing_ids(spark):
     assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [6]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = ["Who wrote Faust?", "What is the capital of Peru", "Lima", "one two three four five six seven", "", "?"]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = ["He asked: who wrote FAUST, and who wrote Faust?", "what is the capital of Chile", "one two three four five six seven",
+             "who wrote", "Faust", "the capital: Lima.", "", None, "one two three four five six"]
+    found = decontaminate.overlaps(corpus(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id, r.matching, r.doc_start) for r in found) == [(0, 0, 3, 2), (2, 3, 7, 0), (5, 2, 1, 2)]
+
+
 def test_packing_is_a_gapless_round_trip(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     definition = open(path, encoding="utf-8").read()
