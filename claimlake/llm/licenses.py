@@ -39,6 +39,11 @@ SENTENCES = {
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
     "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+    "mpl-form": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
@@ -47,6 +52,27 @@ SENTENCES = {
     "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
 }
 
+#: GNU licences whose grant allows any later version, by the name and version in it.
+GNU = {
+    "GPL-2.0-or-later": ("general public license", "2"),
+    "GPL-3.0-or-later": ("general public license", "3"),
+    "LGPL-2.0-or-later": ("(?:library|lesser) general public license", "2"),
+    "LGPL-2.1-or-later": ("lesser general public license", "2 1"),
+    "LGPL-3.0-or-later": ("lesser general public license", "3"),
+    "AGPL-3.0-or-later": ("affero general public license", "3"),
+}
+#: Known sentences that hold names or come in several wordings, as patterns of their letters and digits.
+PATTERNS = {
+    "bsd-names": "(?:neither )?the names? of .{1,200}?(?: nor .{1,200}?)? may (?:not )?be used to endorse or promote products derived from this software without",
+    "cc0-waiver": "to the extent possible under law .{1,200}? waived all copyright and related or neighbou?ring rights to",
+    "gpl-warranty": "is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose",
+    **{
+        licence: f"redistribute it and or modify it under the terms of the gnu {name} as published by the free software foundation either version {version}(?: 0)? of the license or at your option any later version"
+        for licence, (name, version) in GNU.items()
+    },
+}
+PATTERNS = {name: re.compile(r"\b" + pattern.replace(" ", r"\s+") + r"\b", re.S) for name, pattern in PATTERNS.items()}
+
 #: Licences by the sequences of sentences that state them; the first rule that fits a place wins.
 RULES = [
     ("MIT", "text", ("mit-grant", "mit-condition", "mit-warranty")),
@@ -72,6 +98,14 @@ RULES = [
     ("CC-BY-SA-4.0", "notice", ("cc-by-sa-work",)),
     ("CC-BY-NC-4.0", "notice", ("cc-by-nc-notice",)),
     ("CC-BY-NC-4.0", "notice", ("cc-by-nc-work",)),
+    ("ISC", "text", ("isc-grant",)),
+    ("ISC", "text", ("isc-grant-and",)),
+    ("0BSD", "text", ("0bsd-grant",)),
+    ("MPL-2.0", "header", ("mpl-form",)),
+    ("Unlicense", "text", ("unlicense-grant",)),
+    ("CC0-1.0", "notice", ("cc0-waiver",)),
+    *((licence, "header", (licence, "gpl-warranty")) for licence in GNU),
+    *((licence, "notice", (licence,)) for licence in GNU),
     ("all-rights-reserved", "notice", ("copyright", "rights-reserved")),
     ("all-rights-reserved", "notice", ("rights-reserved",)),
 ]
@@ -80,7 +114,7 @@ COPYRIGHT = re.compile(r"^(?:copyright|\(c\)|©)\s*(?:\(c\)|©)?\s*(?:\d{4}[\d,\
 #: A sentence ends at a line feed, or at a full stop, colon or the like before white space and no lower-case letter.
 SENTENCE_END = re.compile(r"(?<=[.!?:;])\s+(?![a-z])|\n")
 #: Every known sentence holds one of these, so texts without them need no closer look.
-ANCHORS = r"(?i)licen[sc]e|copyright|\(c\) ?\d|©|all rights reserved|permission|redistribut|warrant|the above|neither the name"
+ANCHORS = r"(?i)licen[sc]e|copyright|\(c\) ?\d|©|all rights reserved|permission|redistribut|warrant|the above|neither the name|unencumbered|waived|gpl|creative commons|\bcc[ -]?(?:by|0)|under\s+(?:the\s+)?(?:mit|isc|bsd|apache|mpl)\b"
 
 
 def normalized(sentence: str) -> str:
@@ -93,6 +127,69 @@ KNOWN = {normalized(text): name for name, text in SENTENCES.items() if name != "
 LONGEST = max(len(SENTENCE_END.split(text)) for text in SENTENCES.values())
 
 
+def _spaced(pattern: str) -> re.Pattern:
+    return re.compile(pattern.replace(" ", r"\s+"))
+
+
+#: What may begin a sentence of ``PATTERNS`` or a notice.
+PATTERN_START = re.compile(r"\b(?:licen[sc]ed|released|distributed|available|published|covered|names? of|to the extent|redistribute)\b")
+NOTICE = _spaced(r"\b(?:licen[sc]ed|released|distributed|available|published|covered) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
+_END = r"(?: licen[sc]e\b|(?=\n|$))"
+#: Licences by the names that notices give them.
+NAMES = {
+    "MIT": rf"(?:mit|expat){_END}",
+    "Apache-2.0": r"apache(?: software)?(?: licen[sc]e)? (?:version |v ?)?2(?: 0)?\b",
+    "BSD-3-Clause": rf"(?:bsd 3 clause|(?:3|three) clause bsd|(?:new|modified|revised) bsd){_END}",
+    "BSD-2-Clause": rf"(?:bsd 2 clause|(?:2|two) clause bsd|simplified bsd|freebsd){_END}",
+    "0BSD": rf"(?:0bsd|zero clause bsd|bsd zero clause){_END}",
+    "ISC": rf"isc{_END}",
+    "Unlicense": r"unlicense\b",
+    "MPL-2.0": r"(?:mozilla public licen[sc]e|mpl)(?: mpl)? ?(?:version |v ?)?2(?: 0)?\b",
+    "MPL-1.1": r"(?:mozilla public licen[sc]e|mpl)(?: mpl)? ?(?:version |v ?)?1 1\b",
+    "CC0-1.0": r"(?:creative commons )?(?:cc0|zero)\b(?: 1 0)?",
+}
+NAMES = {licence: _spaced(name.replace(" ?", r"\s*")) for licence, name in NAMES.items()}
+GNU_NAME = re.compile(
+    r"(?:gnu\s+)?(?:(affero|lesser|library)?\s*general\s+public\s+licen[sc]e|([al]?)gpl)(?:\s+[al]?gpl)?\s*(?:version\s+|v\s*)?"
+    r"(2\s+1|[123])(?:\s+0)?\b(\s+(?:of\s+the\s+licen[sc]e\s+)?or\s+(?:\(?at\s+your\s+option\s+)?(?:any\s+)?(?:later|newer))?"
+)
+CC_NAME = re.compile(
+    r"(?:creative\s+commons|cc)\s+(?:attribution|by)\b((?:\s+(?:non\s*commercial|nc|share\s*alike|sa|no\s*deriv\w*|nd))*)"
+    r"(?:\s+works)?(?:\s+licen[sc]e)?\s+(?:version\s+|v\s*)?([1-4])\s+([05])\b"
+)
+
+
+def _named(text: str, at: int, raw: str) -> tuple[str, int] | None:
+    """The licence whose name stands at a place of a normalised text, and where the name ends."""
+    for licence, name in NAMES.items():
+        if match := name.match(text, at):
+            return licence, match.end()
+    if match := GNU_NAME.match(text, at):
+        kind = {"affero": "A", "lesser": "L", "library": "L"}.get(match[1] or "", (match[2] or "").upper())
+        version = "2.1" if len(match[3]) > 1 else f"{match[3]}.0"
+        later = match[4] or re.search(r"(?i)(?:gpl|version|licen[sc]e)[\s,-]*v?[\d.]+\+", raw)
+        return f"{kind}GPL-{version}-{'or-later' if later else 'only'}", match.end()
+    if match := CC_NAME.match(text, at):
+        parts = "".join(f"-{p}" for p, mark in (("NC", r"nc|non"), ("ND", r"nd|no\s*d"), ("SA", r"sa|share")) if re.search(rf"\b(?:{mark})", match[1]))
+        return f"CC-BY{parts}-{match[2]}.{match[3]}", match.end()
+    return None
+
+
+def _worded(parts: list[str], raw: list[str]) -> tuple[str, int] | None:
+    """The sentence or notice with a name in it that begins in the first of ``parts``, and how many parts it takes up."""
+    text = "\n".join(parts)
+    for name, pattern in PATTERNS.items():
+        match = pattern.search(text)
+        if match and match.start() <= len(parts[0]):
+            return name, text.count("\n", 0, match.end()) + 1
+    for match in NOTICE.finditer(text):
+        if match.start() > len(parts[0]):
+            break
+        if found := _named(text, match.end(), " ".join(raw)):
+            return f"notice {found[0]}", text.count("\n", 0, found[1]) + 1
+    return None
+
+
 def sentence_ids(text: str) -> list[tuple[int, int, str]]:
     """The known sentences of a text: number of the first and last part, and identifier.
 
@@ -113,6 +210,10 @@ def sentence_ids(text: str) -> list[tuple[int, int, str]]:
                 found.append((i, i + n - 1, name))
                 i += n - 1
                 break
+        else:
+            if PATTERN_START.search(parts[i]) and (worded := _worded(parts[i : i + 12], raw[i : i + 12])):
+                found.append((i, i + worded[1] - 1, worded[0]))
+                i += worded[1] - 1
         i += 1
     return found
 
@@ -146,6 +247,7 @@ def licences(text: str | None, gap: int = 3) -> list[tuple[str, str, int, int]]:
                 for j in used:
                     free[j] = False
                 found.append((licence, kind, ids[used[0]][0], ids[used[-1]][1]))
+    found += [(name[7:], "notice", first, last) for (first, last, name), left in zip(ids, free) if left and name.startswith("notice ")]
     return sorted(found, key=lambda f: f[2])
 
 

@@ -266,6 +266,31 @@ def test_licences_by_ordered_sentences():
     assert licenses.licences("The pilot has a licence to fly.") == licenses.licences(None) == []
 
 
+def test_licences_with_names_and_in_other_words():
+    bsd = [licenses.SENTENCES[s] for s in ("bsd-grant", "bsd-source", "bsd-binary")]
+    names = "Neither the name of Google Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission."
+    gnu = "This {} is free software; you can redistribute it and/or\nmodify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either\nversion {} of the License, or (at your option) any later version."
+    for text, licence in {
+        "\n".join([*bsd, names]): "BSD-3-Clause",
+        "\n".join(bsd): "BSD-2-Clause",
+        gnu.format("library", "Lesser", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero", "3"): "AGPL-3.0-or-later",
+        "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+        "This project is licensed\nunder the terms of the ISC license.": "ISC",
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.": "MPL-2.0",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to This Work.": "CC0-1.0",
+        "Text is available under the Creative Commons Attribution-ShareAlike License 3.0.": "CC-BY-SA-3.0",
+        "Photos are licensed under CC BY 2.0.": "CC-BY-2.0",
+        "Released under the GPLv3+.": "GPL-3.0-or-later",
+        "Distributed under the GNU LGPL, version 2.1.": "LGPL-2.1-only",
+        licenses.SENTENCES["isc-grant"]: "ISC",
+    }.items():
+        assert [f[0] for f in licenses.licences(text)] == [licence], text
+        assert re.search(licenses.ANCHORS, text), text
+    assert licenses.licences("The book was published under MIT Press rules, available under the name of its author.") == []
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     changes = spark.sql("""SELECT list, pattern, action, timestamp(at) AS changed_at FROM VALUES
         ('spam', 'bad.org', 'add', '2024-01-10'), ('spam', 'bad.org', 'remove', '2024-03-01'),
