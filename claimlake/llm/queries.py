@@ -8,9 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import session
-from claimlake.llm import cotraining, decontaminate, licenses, line_chunks, main_text, packing, rule_votes, sharding, simhash
+from claimlake.llm import (
+    alignment, cotraining, decontaminate, licenses, line_chunks, main_text, packing, rule_votes, sharding, simhash, token_files,
+    vector_codes,
+)
+from claimlake.llm.shared import new_folder
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer file of the machine that submits the job, by default from the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
+        return f.read()
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +95,27 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that documents state, one row per statement."""
     return licenses.scan(table(spark, tables_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, and how usual that is in the corpus.
+
+    ``tokenizers`` is the folder of their files.
+    """
+    definition, model = tokenizer_file(BYTE_TOKENIZER, tokenizers).decode(), tokenizer_file(PIECE_TOKENIZER, tokenizers)
+    rows = alignment.align(table(spark, tables_dir, "documents"), definition, model, digests=True)
+    return rows.withColumnRenamed("groups", "groups_sha256")
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as a code of eight bytes, with its error and that of all embeddings of its label."""
+    coded, codebooks = vector_codes.compress(table(spark, tables_dir, "embeddings"))
+    digest = F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256")
+    return vector_codes.with_label_errors(coded).select("vec_id", "code", "error", "label_error", digest)
+
+
+def stored_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in files written for the whole corpus, with a checksum of what is read back."""
+    path = new_folder(spark, "tokens")
+    token_files.write(table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizers).decode(), path)
+    return token_files.read(spark.read.schema(token_files.SEGMENTS).parquet(path))

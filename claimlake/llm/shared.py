@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlake import session
@@ -23,11 +23,22 @@ def settle(df: DataFrame) -> DataFrame:
 
 def settle_columns(df: DataFrame) -> DataFrame:
     """Like ``settle``, as a Parquet table: smaller for many narrow rows."""
-    path = f"{session.checkpoint_dir(df.sparkSession).rstrip('/')}/rows-{uuid.uuid4().hex}.parquet"
+    path = new_folder(df.sparkSession, "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A name for a folder of this run in the cluster's shared checkpoint folder."""
+    return f"{session.checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote under a name from ``new_folder`` and that nothing reads any more."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The connected components of an undirected graph of integer nodes.
 
