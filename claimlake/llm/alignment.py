@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlake.llm.encoders import byte_level, byte_symbols, gathered, portions, sentence_pieces
+from claimlake.llm.encoders import byte_symbols, encoder, gathered, portions
 from claimlake.llm.shared import new_folder, settle
 
 #: Long documents take several places in the array, each for about so many tokens.
@@ -102,20 +102,20 @@ def linked_ids(
     group = np.repeat(small, pairs[small])
     nth = np.arange(len(group)) - np.repeat(np.cumsum(pairs[small]) - pairs[small], pairs[small])
     over, under = np.divmod(nth, n_b[group])
-    docs = [doc[group]]
-    numbers = [ids_a[start_a[group] + over].astype(np.int64) << ID_BITS | ids_b[start_b[group] + under]]
-    weights = [np.ones(len(group), np.int64)]
-    for g in np.flatnonzero(pairs > PAIRS):
-        one, times_one = np.unique(ids_a[start_a[g] : cuts_a[g]], return_counts=True)
-        two, times_two = np.unique(ids_b[start_b[g] : cuts_b[g]], return_counts=True)
-        numbers.append((one.astype(np.int64)[:, None] << ID_BITS | two[None]).ravel())
-        weights.append((times_one[:, None] * times_two[None]).ravel())
-        docs.append(np.full(len(numbers[-1]), doc[g]))
-    docs, numbers, weights = map(np.concatenate, (docs, numbers, weights))
-    order = np.lexsort((numbers, docs))
-    docs, numbers, weights = docs[order], numbers[order], weights[order]
-    first = np.flatnonzero(np.concatenate(([True], (docs[1:] != docs[:-1]) | (numbers[1:] != numbers[:-1])))) if len(docs) else order
-    return docs[first], numbers[first], np.add.reduceat(weights, first) if len(docs) else weights
+    number = doc[group] << 2 * ID_BITS | ids_a[start_a[group] + over].astype(np.int64) << ID_BITS | ids_b[start_b[group] + under]
+    number, times = np.unique(number, return_counts=True)
+    large = np.flatnonzero(pairs > PAIRS)
+    if len(large):
+        numbers, weights = [number], [times]
+        for g in large:
+            one, times_one = np.unique(ids_a[start_a[g] : cuts_a[g]], return_counts=True)
+            two, times_two = np.unique(ids_b[start_b[g] : cuts_b[g]], return_counts=True)
+            numbers.append((doc[g] << 2 * ID_BITS | one.astype(np.int64)[:, None] << ID_BITS | two[None]).ravel())
+            weights.append((times_one[:, None] * times_two[None]).ravel())
+        number, place = np.unique(np.concatenate(numbers), return_inverse=True)
+        times = np.zeros(len(number), np.int64)
+        np.add.at(times, place, np.concatenate(weights))
+    return number >> 2 * ID_BITS, number & (1 << 2 * ID_BITS) - 1, times
 
 
 def written_groups(
@@ -138,7 +138,7 @@ class Aligner:
     """Aligns the texts of a task, given the definitions of both tokenizers."""
 
     def __init__(self, definition: str, model: bytes):
-        self.encoders = byte_level(definition, special=False), sentence_pieces(model)
+        self.encoder = encoder(definition, special=False, model=model)
         self.tables = byte_level_tokens(definition), sentence_piece_tokens(model)
         most = max(len(size) for _, size in self.tables)
         if most > 1 << ID_BITS:
@@ -150,7 +150,7 @@ class Aligner:
         spaced = pc.binary_join_element_wise(" ", texts, "")
         plain = spaced.cast(pa.binary()).to_pylist()
         fine = np.fromiter((len(t) > 1 for t in plain), bool, len(plain))
-        coded = [encoder.ids(spaced) for encoder in self.encoders]
+        coded = self.encoder.ids(spaced)
         for (ids, bounds), (pool, size) in zip(coded, self.tables):
             data, ends = gathered(pool, size, ids)
             data, ends = data.tobytes(), ends[bounds].tolist()
@@ -172,7 +172,8 @@ class Aligner:
         words, starts = written_groups(ids_a, ids_b, cuts_a, cuts_b, self.words)
         ends = starts[np.searchsorted(cuts_a, bounds_a, side="right")].tolist()
         of, number, times = linked_ids(ids_a, ids_b, cuts_a, cuts_b, doc)
-        pairs, place, held = np.unique(number, return_inverse=True, return_counts=True)
+        pairs, held = np.unique(number, return_counts=True)
+        place = np.searchsorted(pairs, number)
         return {
             "block": block,
             "doc_ids": docs.to_pylist(),

@@ -9,16 +9,16 @@ tokenizer gives for the whole text.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Characters of pieces whose ids a task remembers; it starts anew beyond that.
-REMEMBERED = 20_000_000
+REMEMBERED = 6_000_000
 CUT = "\x00"
 SPACE = r"[\t-\r\x{85}\pZ]"
 
@@ -35,17 +35,22 @@ def gathered(pool: np.ndarray, size: np.ndarray, chosen: np.ndarray) -> tuple[np
 
 
 class Encoder:
-    """Token ids of whole texts, put together from those of their pieces.
+    """Token ids of whole texts from one or more tokenizers, put together from those of their pieces.
 
-    ``encode`` gives the ids of some pieces.  Texts are cut before spaces, line feeds and
-    punctuation marks that follow a letter.  No token may reach across such a cut, except in
-    texts that match ``uncut``, which are only cut before the marks.
+    Of each tokenizer it is given a function for the ids of some pieces, and a pattern.  Texts are cut before
+    spaces, line feeds and punctuation marks that follow a letter.  No token may reach across
+    such a cut, except in texts that match the pattern, which are only cut before the marks.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], uncut: str):
-        self.encode, self.uncut = encode, f"{CUT}|{uncut}"
-        self.known: dict[str, bytes] = {}
-        self.held = 0
+    def __init__(self, *tokenizers: tuple[Callable[[list[str]], list[list[int]]], str]):
+        self.encode = [encode for encode, _ in tokenizers]
+        self.uncut = "|".join([CUT, *(pattern for _, pattern in tokenizers)])
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.characters = 0
+        self.pools = [(np.empty(0, np.uint32), np.empty(0, np.int64)) for _ in self.encode]
 
     def _pieces(self, texts: pa.Array) -> pa.Array:
         marked = texts
@@ -56,31 +61,34 @@ class Encoder:
             pieces = pa.array([[t] if CUT in t else p for t, p in zip(texts.to_pylist(), pieces.to_pylist())], pieces.type)
         return pieces
 
-    def _known(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``words`` in one array, and how many each has."""
-        if pc.any(pc.match_substring(words, CUT)).as_py():
-            parts = pa.array([[w] for w in words.to_pylist()], pa.list_(pa.string()))
-        else:
-            parts = pc.split_pattern(pc.replace_substring_regex(words, r"(\pL)([.,;:!?])", rf"\1{CUT}\2"), CUT)
-        coded = parts.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if self.held > REMEMBERED:
-            self.known.clear()
-            self.held = 0
-        new = [p for p in distinct if p not in self.known]
-        self.held += sum(map(len, new))
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
-        each = [self.known[p] for p in distinct]
-        size = np.fromiter(map(len, each), np.int64, len(each)) // 4
-        ids, ends = gathered(np.frombuffer(b"".join(each), np.uint32), size, coded.indices.to_numpy())
-        return ids, np.diff(ends[_bounds(parts)])
-
-    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in one array, and where each text starts in it (and the last ends)."""
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """The numbers under which ``words`` are remembered, after tokenising those not known yet."""
+        distinct = words.to_numpy(zero_copy_only=False).tolist()
+        if self.characters > REMEMBERED:
+            self._forget()
+        new = [w for w in distinct if w not in self.known]
+        self.characters += sum(map(len, new))
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        for i, (encode, (pool, size)) in enumerate(zip(self.encode, self.pools)):
+            ids = encode(new)
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            added = np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
+            self.pools[i] = np.concatenate((pool, added)), np.concatenate((size, sizes))
+        return np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+
+    def ids(self, texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+        """By tokenizer: the ids of all the texts in one array, and where each text starts in it (and the last ends)."""
         pieces = self._pieces(pc.fill_null(texts, ""))
         coded = pieces.flatten().dictionary_encode()
-        ids, ends = gathered(*self._known(coded.dictionary), coded.indices.to_numpy())
-        return ids, ends[_bounds(pieces)]
+        if pc.any(pc.match_substring(coded.dictionary, CUT)).as_py():
+            parts = pa.array([[w] for w in coded.dictionary.to_pylist()], pa.list_(pa.string()))
+        else:
+            parts = pc.split_pattern(pc.replace_substring_regex(coded.dictionary, r"(\pL)([.,;:!?])", rf"\1{CUT}\2"), CUT)
+        words = parts.flatten().dictionary_encode()
+        chosen, ends = gathered(self._numbers(words.dictionary)[words.indices.to_numpy()], np.diff(_bounds(parts)), coded.indices.to_numpy())
+        ends = ends[_bounds(pieces)]
+        found = (gathered(pool, size, chosen) for pool, size in self.pools)
+        return [(ids, bounds[ends]) for ids, bounds in found]
 
 
 def _bounds(lists: pa.Array) -> np.ndarray:
@@ -98,7 +106,7 @@ def byte_symbols() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + n) for n, b in enumerate(rest)}
 
 
-def portions(batch: pa.RecordBatch, column: int, size: int = 8_000_000) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, column: int, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """A batch in slices of about ``size`` bytes of text in a column, but at least one row each."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64)
     first = 0
@@ -109,9 +117,8 @@ def portions(batch: pa.RecordBatch, column: int, size: int = 8_000_000) -> Itera
         first = last
 
 
-@lru_cache(maxsize=2)
-def byte_level(definition: str, special: bool = True) -> Encoder:
-    """The encoder of a byte-level BPE tokenizer, given the text of its file; kept from task to task.
+def byte_level(definition: str, special: bool) -> tuple[Callable[[list[str]], list[list[int]]], str]:
+    """A byte-level BPE tokenizer for an ``Encoder``, given the text of its file.
 
     With ``special``, the names of special tokens in a text become those tokens; else they are plain text.
     """
@@ -121,18 +128,16 @@ def byte_level(definition: str, special: bool = True) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = not special
     # Of several white-space characters, all but the one before a word are one token.
-    return Encoder(
+    return (
         lambda pieces: [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)],
         rf"{SPACE}[ \n](?:{SPACE}|\z)" + (r"|<\|" if special else ""),
     )
 
 
-@lru_cache(maxsize=2)
-def sentence_pieces(model: bytes) -> Encoder:
-    """The encoder of a sentencepiece model; kept from task to task.
+def sentence_pieces(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], str]:
+    """A sentencepiece model for an ``Encoder``, which adds no space before a text.
 
-    It adds no space before a text.  The model's pieces must hold spaces only at their start and
-    no letter before a punctuation mark.
+    The model's pieces must hold spaces only at their start and no letter before a punctuation mark.
     """
     from sentencepiece import SentencePieceProcessor
     from sentencepiece.sentencepiece_model_pb2 import ModelProto
@@ -140,4 +145,10 @@ def sentence_pieces(model: bytes) -> Encoder:
     spec = ModelProto.FromString(model)
     spec.normalizer_spec.add_dummy_prefix = False
     processor = SentencePieceProcessor(model_proto=spec.SerializeToString())
-    return Encoder(lambda pieces: processor.encode(pieces, num_threads=1) if pieces else [], "  ")
+    return lambda pieces: processor.encode(pieces, num_threads=1) if pieces else [], "  "
+
+
+@lru_cache(maxsize=1)
+def encoder(definition: str, special: bool = True, model: bytes | None = None) -> Encoder:
+    """The encoder of a byte-level tokenizer, and of a sentencepiece model if given; kept from task to task."""
+    return Encoder(byte_level(definition, special), *([sentence_pieces(model)] if model else []))

@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlake.llm.encoders import byte_level, portions
+from claimlake.llm.encoders import encoder, portions
 
 #: Bits of a bitmap for which the directory has one count.
 BLOCK = 512
@@ -114,7 +114,7 @@ def write(docs: DataFrame, definition: str, path: str, end_id: int = 0, segment:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = byte_level(definition), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = encoder(definition), TaskContext.get().partitionId(), 0
         doc_ids, own, held = [], [], 0
 
         def filled() -> pa.RecordBatch:
@@ -124,7 +124,7 @@ def write(docs: DataFrame, definition: str, path: str, end_id: int = 0, segment:
 
         for whole in batches:
             for batch in portions(whole, 1):
-                ids, bounds = encoder.ids(batch.column(1))
+                ((ids, bounds),) = tokenizer.ids(batch.column(1))
                 for doc, first, last in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     doc_ids.append(doc)
                     own.append(np.append(ids[first:last], np.uint32(end_id)))

@@ -47,12 +47,14 @@ def test_pieces_give_the_ids_of_whole_texts(texts, tokenizers, special):
     definition, model, whole, pieces = tokenizers
     whole.encode_special_tokens = not special
     known = [t for t in texts if t]
-    for encoder, spaced, expected in (
+    plain = [t for t in known if "▁" not in t]
+    for parts, spaced, expected in (
         (encoders.byte_level(definition, special), known, [e.ids for e in whole.encode_batch(known, add_special_tokens=False)]),
-        (encoders.sentence_pieces(model), [" " + t for t in known if "▁" not in t], pieces.encode([t for t in known if "▁" not in t])),
+        (encoders.sentence_pieces(model), [" " + t for t in plain], pieces.encode(plain)),
     ):
+        encoder = encoders.Encoder(parts)
         for _ in range(2):  # the second time from memory
-            ids, bounds = encoder.ids(pa.array(spaced))
+            ((ids, bounds),) = encoder.ids(pa.array(spaced))
             assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
 
 
