@@ -204,7 +204,7 @@ def _blocks(docs: DataFrame, definition: str, model: bytes, digests: bool) -> Da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = Aligner(definition, model), TaskContext.get().partitionId() << 32
         for whole in batches:
-            for batch in portions(whole, 1):
+            for batch in portions(whole, 1, 2_500_000):
                 row = aligner.align(batch.column(0), batch.column(1), number)
                 number += 1
                 if digests:
