@@ -2,6 +2,8 @@
 
 from claimlake.functions.parsing import (
     date_key,
+    instant,
+    micros,
     non_blank,
     parse_abs_int,
     parse_bool,
@@ -11,13 +13,16 @@ from claimlake.functions.parsing import (
     parse_iso_utc,
     parse_money,
     parse_timestamp_formats,
+    utc,
 )
 from claimlake.functions.text import mask_date, mask_name, row_hash, row_hash_null_safe, spread_nulls
 
 __all__ = [
     "date_key",
+    "instant",
     "mask_date",
     "mask_name",
+    "micros",
     "non_blank",
     "parse_abs_int",
     "parse_bool",
@@ -29,4 +34,6 @@ __all__ = [
     "parse_timestamp_formats",
     "row_hash",
     "row_hash_null_safe",
+    "spread_nulls",
+    "utc",
 ]

@@ -7,6 +7,8 @@ built-in Spark expressions, so they run inside whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -116,3 +118,29 @@ def date_key(ts: str | Column) -> Column:
     """Integer ``yyyyMMdd`` of a timestamp's UTC calendar day; null stays null."""
     t = _col(ts)
     return (F.year(t) * 10000 + F.month(t) * 100 + F.dayofmonth(t)).cast("int")
+
+
+EPOCH = _dt.datetime(1970, 1, 1)
+
+
+def instant(value: int | _dt.datetime | Column | None) -> Column:
+    """A time as a column, from microseconds since 1970 (UTC) or a ``datetime`` (UTC if it names no zone).
+
+    Times that pass through Python go as microseconds: a ``datetime`` that Spark collects is in the local time
+    zone of the process, where an hour occurs twice when summer time ends.
+    """
+    if isinstance(value, Column):
+        return value
+    return F.timestamp_micros(F.lit(micros(value) if isinstance(value, _dt.datetime) else value).cast("bigint"))
+
+
+def micros(value: _dt.datetime) -> int:
+    """Microseconds since 1970 (UTC) of a ``datetime`` (UTC if it names no zone)."""
+    if value.tzinfo is not None:
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return (value - EPOCH) // _dt.timedelta(microseconds=1)
+
+
+def utc(value: int) -> _dt.datetime:
+    """The UTC time at some microseconds since 1970, as a ``datetime`` without a zone."""
+    return EPOCH + _dt.timedelta(microseconds=value)

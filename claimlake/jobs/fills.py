@@ -108,17 +108,9 @@ def high_water_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw fill rows of files modified after the stored mark and up to the new mark."""
     t = source(spark, tables_dir)
-    bounds = (
-        M.high_water_marks(t.read("load_marks"), M.newest_file(t.read("fills_raw", ["_file_modified_at"]), "fills"))
-        .filter(F.col("entity_name") == "fills")
-        .select("old_mark", "new_mark")
-    )
-    old_new = bounds.collect()
-    if old_new:
-        old_mark, new_mark = old_new[0]
-    else:
-        old_mark, new_mark = M.current_mark(t.read("load_marks"), "fills").collect()[0][0], None
-    return M.files_between(t.read("fills_raw"), old_mark, new_mark)
+    bounds = M.high_water_marks(t.read("load_marks"), M.newest_file(t.read("fills_raw", ["_file_modified_at"]), "fills"))
+    found = bounds.filter(F.col("entity_name") == "fills").select(F.unix_micros("old_mark"), F.unix_micros("new_mark")).first()
+    return M.files_between(t.read("fills_raw"), *(found or (M.seed(), None)))
 
 
 def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,10 +120,12 @@ def incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     runs.seed_marks(lake, t.read("load_marks"))
     result = P.incremental_fills_load(lake, t.read("fills_raw"), t.read("formulary_drugs"), t.read("prescriber_roster"))
     schema = (
-        "entity_name string, old_mark timestamp, new_mark timestamp, files_landed bigint, rows_landed bigint, "
+        "entity_name string, old_mark bigint, new_mark bigint, files_landed bigint, rows_landed bigint, "
         "distinct_fills bigint, rows_clean bigint, rows_quarantined bigint, status string"
     )
-    return spark.createDataFrame([tuple(result.as_row().values())], schema)
+    row = {k: CF.micros(v) if k.endswith("_mark") else v for k, v in result.as_row().items()}
+    times = {c: F.timestamp_micros(c) for c in ("old_mark", "new_mark")}
+    return spark.createDataFrame([tuple(row.values())], schema).withColumns(times)
 
 
 def batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,17 +139,17 @@ def batch_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     marks = t.read("load_marks").filter(
         (F.col("entity_name") == "fills") & (F.col("last_watermark_utc") > M.seed())
     )
-    cutoffs = [r[0] for r in marks.select("last_watermark_utc").distinct().orderBy("last_watermark_utc").collect()]
+    cutoffs = [r[0] for r in marks.select(F.unix_micros("last_watermark_utc").alias("t")).distinct().orderBy("t").collect()]
     drugs, roster, landing = t.read("formulary_drugs"), t.read("prescriber_roster"), t.read("fills_raw")
     rows = []
     for i, cutoff in enumerate([*cutoffs, None], start=1):
         r = P.incremental_fills_load(lake, landing, drugs, roster, upper_mark=cutoff, pipeline_name="fills_batch_replay")
         rows.append((i, cutoff, r.files_landed, r.rows_landed, r.rows_clean, r.rows_quarantined))
     schema = (
-        "run_no int, window_end timestamp, files_landed bigint, rows_landed bigint, clean_total bigint, "
+        "run_no int, window_end bigint, files_landed bigint, rows_landed bigint, clean_total bigint, "
         "quarantined_total bigint"
     )
-    return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(rows, schema).withColumn("window_end", F.timestamp_micros("window_end"))
 
 
 def load_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

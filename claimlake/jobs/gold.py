@@ -17,6 +17,7 @@ from claimlake.plans import gold as G
 from claimlake.plans import labels as PL
 from claimlake.plans import patients as PP
 from claimlake.session import stored
+from claimlake.sinks.tables import Lake
 from claimlake.sources.tables import TableFolder
 
 
@@ -24,22 +25,25 @@ def _patient_history(t: TableFolder) -> DataFrame:
     return PP.history_in_one_pass(t.read("patient_snapshots"))
 
 
-def build_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, tables_dir: str, lake: Lake | None = None) -> DataFrame:
     """Load every silver table, then write the gold fact and all gold dimensions.
 
     Silver loads run first (fills, patient history, drug labels); gold starts only
-    when all of them have succeeded.  Returns the stored gold fact.
+    when all of them have succeeded.  All tables become current together.  Returns the
+    stored gold fact.
     """
     t = source(spark, tables_dir)
-    lake = new_lake(spark, "build_star_schema")
+    lake = lake or new_lake(spark, "build_star_schema")
     drugs, roster = t.read("formulary_drugs"), t.read("prescriber_roster")
-    P.cleanse_to_silver(lake, t.read("fills_raw"), drugs, roster)
-    PP.load_history(lake, t.read("patient_snapshots"))
-    labels = PL.ingest_labels(lake, t.read("label_pages"), max_records=MAX_RECORDS)
-    dims = G.dimension_sources(
-        PP.read_history(lake), roster, t.read("pharmacies"), t.read("health_plans"), drugs, labels
-    )
-    return G.build_star_schema(lake, P.read_clean(lake), drugs, dims)
+    with lake.together() as new:
+        P.cleanse_to_silver(new, t.read("fills_raw"), drugs, roster)
+        PP.load_history(new, t.read("patient_snapshots"))
+        labels = PL.ingest_labels(new, t.read("label_pages"), max_records=MAX_RECORDS)
+        dims = G.dimension_sources(
+            PP.read_history(new), roster, t.read("pharmacies"), t.read("health_plans"), drugs, labels
+        )
+        G.build_star_schema(new, P.read_clean(new), drugs, dims)
+    return lake.read("gold", G.FACT)
 
 
 def calendar_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,7 +71,8 @@ def published_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _star_rows(t: TableFolder, fact: DataFrame) -> DataFrame:
     history = _patient_history(t)
     dims = [
-        (H.current_rows(history), "patient_id", "patient_id", {"patient_state": "state"}),
+        # Stored first: Spark splits a patient with very many fills only if no window stands above the join side.
+        (stored(H.current_rows(history).select("patient_id", "state")), "patient_id", "patient_id", {"patient_state": "state"}),
         (first_by_columns(t.read("prescriber_roster")), "prescriber_id", "prescriber_id", {"prescriber_specialty": "specialty"}),
         (first_by_columns(t.read("pharmacies")), "pharmacy_id", "pharmacy_id", {"pharmacy_channel": "channel"}),
         (first_by_columns(t.read("health_plans")), "plan_id", "plan_id", {"plan_payer": "payer"}),
@@ -116,11 +121,7 @@ def generic_dispensing_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fills_by_drug_class(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The four measures (and generic fills) per drug class; unknown drugs form a null group."""
-    return MS.evaluate(
-        gold_fact(source(spark, tables_dir)),
-        ["total_fills", "total_plan_paid", "opioid_fills", "generic_fills", "generic_dispensing_rate"],
-        by=["drug_class"],
-    )
+    return MS.by_drug_class(gold_fact(source(spark, tables_dir)))
 
 
 def measures_by_channel_and_payer(spark: SparkSession, tables_dir: str) -> DataFrame:

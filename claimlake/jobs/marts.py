@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlake.jobs.common import gold_fact, source
+from claimlake.operators import coverage as CV
 from claimlake.operators import marts as MT
+from claimlake.plans.patients import history_in_one_pass
 
 
 def opioid_review(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +49,24 @@ def distinct_patients_by_month(spark: SparkSession, tables_dir: str) -> DataFram
 def plan_paid_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate plan-paid median, 90th and 99th percentiles per drug class."""
     return MT.plan_paid_quantiles_by_class(gold_fact(source(spark, tables_dir)))
+
+
+def medication_adherence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of days with medication at hand per patient, chronic drug class and year."""
+    return CV.medication_adherence(gold_fact(source(spark, tables_dir)))
+
+
+def opioid_benzodiazepine_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Patients supplied with an opioid and a benzodiazepine on the same days, for utilisation review."""
+    return CV.opioid_benzodiazepine_overlap(gold_fact(source(spark, tables_dir)))
+
+
+def rejection_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether, when and with which drug each rejected claim was followed by a paid one."""
+    return MT.rejection_resolution(gold_fact(source(spark, tables_dir)))
+
+
+def plan_cost_per_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly members, gains, losses and plan-paid cost per member of each health plan."""
+    t = source(spark, tables_dir)
+    return MT.plan_cost_per_member(gold_fact(t), history_in_one_pass(t.read("patient_snapshots")), t.read("health_plans"))

@@ -47,7 +47,7 @@ def classify_second_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, second = _extract(spark, tables_dir, 1)
     if second is None:
         return spark.createDataFrame([], "patient_id string, class string")
-    current = H.initial_load(PP.extract_rows(snaps, first), F.lit(first), PATIENT_TRACKED_COLUMNS)
+    current = H.initial_load(PP.extract_rows(snaps, first), CF.instant(first), PATIENT_TRACKED_COLUMNS)
     incoming = H.add_row_hash(PP.extract_rows(snaps, second), PATIENT_TRACKED_COLUMNS)
     return H.classify_changes(incoming, current, "patient_id").select("patient_id", "class")
 
@@ -85,7 +85,7 @@ def masked_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest extract's patient rows published through a masking view."""
     t = source(spark, tables_dir)
     snaps = t.read("patient_snapshots")
-    latest = snaps.agg(F.max("snapshot_at")).collect()[0][0]
+    latest = CF.instant(snaps.agg(F.unix_micros(F.max("snapshot_at"))).first()[0])
     lake = new_lake(spark, "masked_patient_view")
-    lake.overwrite(snaps.filter(F.col("snapshot_at") == F.lit(latest)).select(*PATIENT_COLUMNS), "silver", "patients")
+    lake.overwrite(snaps.filter(F.col("snapshot_at") == latest).select(*PATIENT_COLUMNS), "silver", "patients")
     return PP.publish_masked_view(spark, lake.read("silver", "patients"))

@@ -50,12 +50,19 @@ def standardize_drug_names(fills: DataFrame, drugs: DataFrame, key: str = "ndc",
     return fills.drop(name_col).join(names, key, "left")
 
 
-def flag_unknown_key(df: DataFrame, valid: DataFrame, key: str, flag: str = "quarantined") -> DataFrame:
+def distinct_keys(df: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``key``, without null."""
+    return df.select(key).filter(F.col(key).isNotNull()).distinct()
+
+
+def flag_unknown_key(df: DataFrame, valid: DataFrame, key: str, flag: str = "quarantined", unique: bool = False) -> DataFrame:
     """Add ``flag``: true when ``key`` is null or absent from ``valid``'s keys.
 
-    One left join against the distinct valid keys; every input row appears once.
+    One left join against the distinct valid keys; every input row appears once.  With
+    ``unique``, ``valid`` holds the distinct keys already.  If they are stored as well, Spark can
+    split a key with very many rows, which it can't while it still has to make them distinct.
     """
-    known = valid.select(F.col(key).alias("__key")).filter("__key IS NOT NULL").distinct()
+    known = (valid if unique else distinct_keys(valid, key)).select(F.col(key).alias("__key"))
     return (
         df.join(known, CF.spread_nulls(key, next(c for c in df.columns if c != key)) == F.col("__key"), "left")
         .withColumn(flag, F.col(key).isNull() | F.col("__key").isNull())
@@ -99,7 +106,7 @@ def type_fill_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def cleanse(raw: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> DataFrame:
+def cleanse(raw: DataFrame, drugs: DataFrame, prescribers: DataFrame, unique_prescribers: bool = False) -> DataFrame:
     """All landed raw fills to typed, deduplicated claims with a ``quarantined`` flag.
 
     Steps: keep one row per claim, parse the fill date, take the formulary drug name,
@@ -116,7 +123,7 @@ def cleanse(raw: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> DataFra
         .transform(cast_currency)
         .transform(type_fill_columns)
     )
-    flagged = flag_unknown_key(typed, prescribers, "prescriber_id")
+    flagged = flag_unknown_key(typed, prescribers, "prescriber_id", unique=unique_prescribers)
     return flagged.select(*CLEAN_FILL_COLUMNS, "quarantined")
 
 
@@ -125,7 +132,7 @@ def stamp_ingestion(df: DataFrame, as_of=None, col: str = "_ingested_at") -> Dat
 
     Passing ``as_of`` makes reruns stamp the same value; the clock is read once per query.
     """
-    stamp = F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()
+    stamp = CF.instant(as_of) if as_of is not None else F.current_timestamp()
     return df.withColumn(col, stamp)
 
 

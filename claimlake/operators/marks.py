@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake.functions import instant
+
 # Mark of an entity that has never been loaded (UTC).
 SEED_MARK = "1900-01-01 00:00:00"
 
@@ -57,12 +59,12 @@ def newest_file(files: DataFrame, entity: str, time_col: str = "_file_modified_a
 def files_between(files: DataFrame, old_mark, new_mark=None, time_col: str = "_file_modified_at") -> DataFrame:
     """Rows of files modified strictly after ``old_mark`` and, if given, at or before ``new_mark``.
 
-    Both bounds may be Python values or columns; a file with an older time is never
+    Both bounds may be columns, microseconds or ``datetime`` values; a file with an older time is never
     read again, whatever its rows.
     """
     t = F.col(time_col)
-    cond = t > (old_mark if isinstance(old_mark, F.Column) else F.lit(old_mark))
+    cond = t > instant(old_mark)
     if new_mark is not None:
-        cond = cond & (t <= (new_mark if isinstance(new_mark, F.Column) else F.lit(new_mark)))
+        cond = cond & (t <= instant(new_mark))
     return files.filter(cond)
 

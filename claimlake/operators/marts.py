@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlake import functions as CF
@@ -17,6 +17,7 @@ from claimlake.operators.cleanse import split_rejected
 from claimlake.operators.dedupe import first_by_columns
 from claimlake.operators.measures import generic_fills, total_fills
 from claimlake.schemas import RAW_FILL_COLUMNS
+from claimlake.session import stored
 
 # Drug classes of long-term medication whose refills are expected on schedule.
 CHRONIC_CLASSES = [
@@ -135,6 +136,101 @@ def refill_gaps(fact: DataFrame, classes: Sequence[str] = CHRONIC_CLASSES) -> Da
     )
 
 
+def rejection_resolution(fact: DataFrame) -> DataFrame:
+    """The next paid fill of the same patient and drug class after each rejected fill, if there is one.
+
+    Fills are ordered by fill time, then claim id.  ``days_to_paid`` counts calendar days and
+    ``same_drug`` tells whether both have the same drug code.  All three columns about the paid fill are null
+    if there is none, or the rejected fill lacks its patient, class or date.
+
+    As in :func:`refill_gaps`, fills are ordered month by month, so that a patient with very many
+    is spread over many tasks.  Where the rest of a month has no paid fill, the first one of the
+    next month with any is taken, for which one row per patient, class and month is enough.
+    """
+    ts = F.col("fill_date_parsed")
+    group = ["patient_id", "drug_class"]
+    is_paid = CF.non_blank("reject_code").isNull()
+    rows = fact.select("fill_id", *group, "reject_code", "ndc", ts, is_paid.alias("paid"))
+    known = F.col("patient_id").isNotNull() & F.col("drug_class").isNotNull() & ts.isNotNull()
+    placed = rows.filter(known).withColumns(
+        {"month": F.trunc(ts, "month"), "fill": F.struct(ts.alias("at"), "fill_id", "ndc")}
+    )
+    paid_fill = F.when(F.col("paid"), F.col("fill"))
+    later = Window.partitionBy(*group, "month").orderBy("fill").rowsBetween(1, Window.unboundedFollowing)
+    same_month = placed.withColumn("next", F.first(paid_fill, ignorenulls=True).over(later)).filter(~F.col("paid"))
+    months = placed.groupBy(*group, "month").agg(F.min(paid_fill).alias("first"))
+    following = Window.partitionBy(*group).orderBy("month").rowsBetween(1, Window.unboundedFollowing)
+    carried = months.select(*group, "month", F.first("first", ignorenulls=True).over(following).alias("carried"))
+    found = F.coalesce("next", "carried")
+    resolved = same_month.join(carried, [*group, "month"], "left").select(
+        "fill_id",
+        *group,
+        "reject_code",
+        found["fill_id"].alias("paid_fill_id"),
+        F.datediff(F.to_date(found["at"]), F.to_date(ts)).alias("days_to_paid"),
+        F.when(found.isNotNull(), F.col("ndc").eqNullSafe(found["ndc"])).alias("same_drug"),
+    )
+    unknown = rows.filter(~known & ~F.col("paid")).select(
+        "fill_id", *group, "reject_code", *[F.lit(None).cast(t).alias(c) for c, t in (("paid_fill_id", "string"), ("days_to_paid", "int"), ("same_drug", "boolean"))]
+    )
+    return resolved.unionByName(unknown)
+
+
+def plan_cost_per_member(fact: DataFrame, history: DataFrame, plans: DataFrame) -> DataFrame:
+    """Members, members gained and lost, fills and plan-paid cost per member for each plan and month.
+
+    Members are counted at the first instant of the next month.  A patient who stays in a plan
+    while another tracked value changes is neither gained nor lost.  There is a row for every
+    plan and every month with a fill of any plan.
+
+    Each version of a patient adds a gain at the first month's start that it covers, and a loss at the first one after it;
+    what a patient gains and loses at once cancels out.  So no row per member and month is made.
+    """
+
+    def month_start_from(t: str) -> Column:
+        month = F.date_trunc("month", t)
+        return F.when(month == F.col(t), month).otherwise(month + F.expr("INTERVAL 1 MONTH"))
+
+    changes = F.array(
+        F.struct(month_start_from("effective_start_date").alias("at"), F.lit(1).alias("step")),
+        F.struct(month_start_from("effective_end_date").alias("at"), F.lit(-1).alias("step")),
+    )
+    steps = (
+        history.filter(F.col("plan_id").isNotNull())
+        .select("patient_id", F.col("plan_id").alias("of"), F.inline(changes))
+        .filter(F.col("at").isNotNull())
+        .groupBy("patient_id", "of", "at")
+        .agg(F.sum("step").alias("step"))
+        .groupBy("of", "at")
+        .agg(F.count_if(F.col("step") > 0).alias("gained"), F.count_if(F.col("step") < 0).alias("lost"))
+    )
+    dated = fact.filter(F.col("fill_date_parsed").isNotNull())
+    costs = dated.groupBy(F.col("plan_id").alias("of"), F.trunc("fill_date_parsed", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("fills"), F.sum("plan_paid_amount").alias("plan_paid")
+    )
+    costs = stored(costs)
+    # A handful of plans and months: the grid has as many rows as the result.
+    grid = first_by_columns(plans, "plan_id").select("plan_id").crossJoin(costs.select("month").distinct())
+    end = F.add_months("month", 1).cast("timestamp")
+    members = (
+        grid.join(steps, (F.col("plan_id") == F.col("of")) & (F.col("at") <= end), "left")
+        .groupBy("plan_id", "month")
+        .agg(
+            F.coalesce(F.sum(F.col("gained") - F.col("lost")), F.lit(0)).alias("members"),
+            F.coalesce(F.sum(F.when(F.col("at") == end, F.col("gained"))), F.lit(0)).alias("joined"),
+            F.coalesce(F.sum(F.when(F.col("at") == end, F.col("lost"))), F.lit(0)).alias("left_plan"),
+        )
+    )
+    own = costs.withColumnsRenamed({"of": "plan_id"})
+    plan_paid = F.coalesce("plan_paid", F.lit(0)).cast("decimal(20,2)")
+    return members.join(own, ["plan_id", "month"], "left").select(
+        "plan_id", "month", "members", "joined", "left_plan",
+        F.coalesce("fills", F.lit(0)).cast("bigint").alias("fills"),
+        plan_paid.alias("plan_paid"),
+        F.try_divide(plan_paid.cast("double"), F.col("members").cast("double")).alias("cost_per_member"),
+    )
+
+
 def duplicate_claim_audit(raw: DataFrame) -> DataFrame:
     """Claims landed more than once: copies, source systems, ingest span, and whether copies differ.
 

@@ -47,6 +47,11 @@ MEASURES = {
 }
 
 
+def by_drug_class(fact: DataFrame) -> DataFrame:
+    """The four measures (and generic fills) per drug class; unknown drugs form a null group."""
+    return evaluate(fact, list(MEASURES), by=["drug_class"])
+
+
 def evaluate(
     fact: DataFrame,
     measures: Sequence[str],

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from claimlake import functions as CF
 from claimlake.operators import history as H
 from claimlake.operators.cleanse import drug_reference
 from claimlake.operators.dedupe import dedupe_by_key
@@ -73,11 +74,11 @@ def load_entity(lake: Lake, entity: dict, sources: Sources) -> int:
         return _count_write(lake, rows, name)
     if route == "sql_scd2":
         snaps = sources.snapshots
-        latest = snaps.agg(F.max("snapshot_at")).collect()[0][0]
+        latest = CF.instant(snaps.agg(F.unix_micros(F.max("snapshot_at"))).first()[0])
         extract = H.collapse_extract(
-            snaps.filter(F.col("snapshot_at") == F.lit(latest)), key, PATIENT_COLUMNS, PATIENT_TIE_ORDER
+            snaps.filter(F.col("snapshot_at") == latest), key, PATIENT_COLUMNS, PATIENT_TIE_ORDER
         )
-        return _count_write(lake, H.initial_load(extract, F.lit(latest), PATIENT_TRACKED_COLUMNS), name)
+        return _count_write(lake, H.initial_load(extract, latest, PATIENT_TRACKED_COLUMNS), name)
     if route == "shortcut_shortcut":
         return _count_write(lake, drug_reference(sources.formulary()), name)
     if route == "api_api_paginated":

@@ -7,15 +7,17 @@ rerun gives the same clean and quarantine tables; only landing is incremental.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlake.operators import cleanse as C
 from claimlake.operators import marks as M
 from claimlake.plans import runs
 from claimlake.schemas import CLEAN_FILL_SCHEMA, RAW_FILL_SCHEMA
+from claimlake.session import stored
 from claimlake.sinks.tables import Lake
 
 BRONZE_FILLS = "fact_fills_raw"
@@ -32,34 +34,24 @@ class CleanseCounts:
     quarantined_rows: int
 
 
-def _count(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
-
-
 def cleanse_to_silver(lake: Lake, bronze: DataFrame, drugs: DataFrame, prescribers: DataFrame) -> CleanseCounts:
     """Cleanse all of bronze and overwrite the clean and quarantine tables.
 
     Both tables come from one pass and one write: the flagged claims are written
     partitioned by ``quarantined``, and the clean and quarantine tables are its two
-    partition folders.  Nothing is cached, so the data is never held twice, and the
-    overwrite replaces both tables together (never an append).  Counts come from
-    observations on that same execution, not from a second reading.
+    partition folders.  Nothing is cached, so the data is never held twice, and both
+    tables are replaced together once all rows are written (never an append).  The counts are
+    those in the footers of the stored files, so tasks that Spark ran twice don't matter.
     """
-    raw_obs, flagged_obs = Observation("raw"), Observation("flagged")
-    raw = bronze.observe(raw_obs, F.count(F.lit(1)).alias("rows"))
-    flagged = C.cleanse(raw, drugs, prescribers).observe(
-        flagged_obs,
-        F.count_if(~F.col("quarantined")).alias("clean"),
-        F.count_if(F.col("quarantined")).alias("quarantined"),
-    )
+    known = stored(C.distinct_keys(prescribers, "prescriber_id"))
+    flagged = C.cleanse(bronze, drugs, known, unique_prescribers=True)
     lake.overwrite(flagged, "silver", FLAGGED_FILLS, partition_by=["quarantined"])
-    m = flagged_obs.get
-    clean_rows, quarantined_rows = int(m.get("clean", 0) or 0), int(m.get("quarantined", 0) or 0)
-    return CleanseCounts(_count(raw_obs), clean_rows + quarantined_rows, clean_rows, quarantined_rows)
+    clean_rows, quarantined_rows = read_clean(lake).count(), read_quarantine(lake).count()
+    return CleanseCounts(bronze.count(), clean_rows + quarantined_rows, clean_rows, quarantined_rows)
 
 
 def _flagged_part(lake: Lake, quarantined: bool) -> DataFrame:
-    path = f"{lake.path('silver', FLAGGED_FILLS)}/quarantined={str(quarantined).lower()}"
+    path = f"{lake.location('silver', FLAGGED_FILLS)}/quarantined={str(quarantined).lower()}"
     return lake.read_path(path, CLEAN_FILL_SCHEMA)
 
 
@@ -141,22 +133,29 @@ def incremental_fills_load(
     entity: str = "fills",
     upper_mark=None,
     pipeline_name: str = "fills_incremental",
+    then: Callable[[Lake], None] | None = None,
 ) -> LandingResult:
     """Land new fill files, rebuild clean and quarantine from all of bronze, then move the mark.
 
+    ``then`` may rebuild further tables from the new ones, in the lake that it is given.  All
+    of them become current together once it has succeeded.
+
     The mark moves only after a successful load, to the later of the old mark and the
     newest file in bronze; a run-log row is appended on success or failure.
     """
     with runs.logged_run(lake, pipeline_name, entity) as run:
         old = runs.current_mark_value(lake, entity)
         files, rows, newest = land_new_files(lake, landing, old, upper_mark)
-        counts = cleanse_to_silver(lake, read_bronze(lake), drugs, prescribers)
+        with lake.together() as new:
+            counts = cleanse_to_silver(new, read_bronze(new), drugs, prescribers)
+            if then:
+                then(new)
         runs.advance_mark(lake, entity, newest)
-        new = runs.current_mark_value(lake, entity)
+        new_mark = runs.current_mark_value(lake, entity)
         run.rows_processed = counts.clean_rows
         runs.record_counts(
             lake, run.run_id, pipeline_name, entity, {"files_landed": files, "rows_landed": rows, **asdict(counts)}
         )
     return LandingResult(
-        entity, old, new, files, rows, counts.distinct_fills, counts.clean_rows, counts.quarantined_rows, "succeeded"
+        entity, old, new_mark, files, rows, counts.distinct_fills, counts.clean_rows, counts.quarantined_rows, "succeeded"
     )

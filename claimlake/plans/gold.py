@@ -69,10 +69,17 @@ def build_star_schema(lake: Lake, clean: DataFrame, drugs: DataFrame, dimensions
     """Write the gold fact, the date dimension and the dimensions; return the stored fact.
 
     Call only once every silver load has succeeded: the fact is built from the clean
-    fills and the formulary, and ``dim_date`` from the stored fact.
+    fills and the formulary, and ``dim_date`` from the stored fact.  Readers see the new
+    tables only when all of them are written.
     """
-    lake.overwrite(S.enrich_fact(clean, drugs), "gold", FACT)
-    fact = lake.read("gold", FACT)
-    lake.overwrite(S.date_dimension(fact), "gold", DIM_DATE)
-    publish_dimensions(lake, dimensions)
-    return fact
+    with lake.together() as new:
+        build_fact(new, clean, drugs)
+        publish_dimensions(new, dimensions)
+    return lake.read("gold", FACT)
+
+
+def build_fact(lake: Lake, clean: DataFrame, drugs: DataFrame) -> None:
+    """Replace the gold fact and the date dimension that goes with it."""
+    with lake.together() as new:
+        new.overwrite(S.enrich_fact(clean, drugs), "gold", FACT)
+        new.overwrite(S.date_dimension(new.read("gold", FACT)), "gold", DIM_DATE)

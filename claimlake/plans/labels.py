@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimlake import functions as CF
 from claimlake.operators import labels as L
 from claimlake.operators.cleanse import stamp_ingestion
 from claimlake.sinks.tables import Lake
@@ -32,7 +33,7 @@ def ingest_labels(
     """
     records = flattened_scan(responses, page_size, max_records)
     if as_of is None:
-        as_of = records.agg(F.max("ingested_at")).collect()[0][0]
+        as_of = CF.instant(records.agg(F.unix_micros(F.max("ingested_at"))).first()[0])
     bronze = stamp_ingestion(records, as_of).drop("ingested_at")
     lake.overwrite(bronze, "bronze", BRONZE_LABELS)
     stored = lake.read("bronze", BRONZE_LABELS)

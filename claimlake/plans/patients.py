@@ -33,22 +33,22 @@ class LateExtractError(RuntimeError):
 
 @dataclass
 class ExtractResult:
-    as_of: object
+    as_of: int
     changed: int
     new: int
     unchanged: int
     applied: bool
 
 
-def extract_rows(snapshots: DataFrame, as_of, time_col: str = "snapshot_at") -> DataFrame:
-    """The patient rows of one extract, repeats collapsed to one row per patient."""
-    rows = snapshots.filter(F.col(time_col) == F.lit(as_of))
+def extract_rows(snapshots: DataFrame, as_of: int, time_col: str = "snapshot_at") -> DataFrame:
+    """The patient rows of the extract taken at ``as_of``, repeats collapsed to one row per patient."""
+    rows = snapshots.filter(F.col(time_col) == CF.instant(as_of))
     return H.collapse_extract(rows, "patient_id", PATIENT_COLUMNS, PATIENT_TIE_ORDER)
 
 
-def extract_times(snapshots: DataFrame, time_col: str = "snapshot_at") -> list:
-    """Distinct extract times, oldest first (one value per extract)."""
-    return [r[0] for r in snapshots.select(time_col).distinct().orderBy(time_col).collect()]
+def extract_times(snapshots: DataFrame, time_col: str = "snapshot_at") -> list[int]:
+    """Distinct extract times in microseconds since 1970 (UTC), oldest first (one value per extract)."""
+    return [r[0] for r in snapshots.select(F.unix_micros(time_col).alias("t")).distinct().orderBy("t").collect()]
 
 
 def read_history(lake: Lake) -> DataFrame:
@@ -59,63 +59,63 @@ def read_history(lake: Lake) -> DataFrame:
     current = lake.current_version("silver", HISTORY_TABLE)
     if current is None:
         return lake.spark.createDataFrame([], HISTORY_SCHEMA)
-    series, latest = current[0].rsplit("/version=", 1)
+    series, latest = current.path.rsplit("/version=", 1)
     stored = lake.spark.read.schema(f"{HISTORY_SCHEMA.toDDL()}, version STRING").option("basePath", series)
-    rows = stored.parquet(*lake.committed_paths("silver", HISTORY_TABLE, series))
+    rows = stored.parquet(*[v.path for v in lake.versions("silver", HISTORY_TABLE) if v.path.startswith(f"{series}/")])
     return rows.where(~F.col("is_current") | (F.col("version") == latest)).select(HISTORY_SCHEMA.names)
 
 
-def latest_applied(lake: Lake):
-    """Time of the last extract applied (recorded with the committed history), or None.
-
-    An extract older than it is never applied again.
-    """
-    current = lake.current_version("silver", HISTORY_TABLE)
-    return current[1] if current else None
-
-
-def initial_history(lake: Lake, extract: DataFrame, as_of) -> ExtractResult:
+def initial_history(lake: Lake, extract: DataFrame, as_of: int) -> ExtractResult:
     """Create the history from one extract, replacing any previous one."""
-    rows = H.initial_load(extract, F.lit(as_of), PATIENT_TRACKED_COLUMNS)
+    as_of = as_of if isinstance(as_of, int) else CF.micros(as_of)
+    rows = H.initial_load(extract, CF.instant(as_of), PATIENT_TRACKED_COLUMNS)
     obs = Observation("initial")
     rows = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     lake.commit_version(rows, "silver", HISTORY_TABLE, as_of, partition_by=["is_current"])
     return ExtractResult(as_of, 0, int(obs.get.get("rows", 0)), 0, True)
 
 
-def apply_one(lake: Lake, extract: DataFrame, as_of, stage_name: str) -> ExtractResult:
+def apply_one(lake: Lake, extract: DataFrame, as_of: int, stage_name: str) -> ExtractResult:
     """Apply one extract to the stored history via staging; replays change nothing.
 
     An extract older than the history that was never applied cannot be fitted in any more
     and raises :class:`LateExtractError`.
     """
+    as_of = as_of if isinstance(as_of, int) else CF.micros(as_of)
     current = lake.current_version("silver", HISTORY_TABLE)
     if current is None:
         return initial_history(lake, extract, as_of)
-    path, last = current
-    if last is not None and as_of < last:
-        if as_of not in lake.committed_times("silver", HISTORY_TABLE):
-            raise LateExtractError(f"extract of {as_of} was never applied, and the history already stands at {last}")
+    if current.as_of is not None and as_of < current.as_of:
+        if as_of not in {v.as_of for v in lake.versions("silver", HISTORY_TABLE)}:
+            raise LateExtractError(
+                f"extract of {CF.utc(as_of)} was never applied, and the history already stands at {CF.utc(current.as_of)}"
+            )
         return ExtractResult(as_of, 0, 0, 0, False)
     still_open = H.current_rows(read_history(lake))
     obs = Observation(f"apply-{stage_name}")
-    nxt = H.apply_extract(still_open, extract, F.lit(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
-    lake.commit_version(nxt, "silver", HISTORY_TABLE, as_of, after=path, partition_by=["is_current"])
+    nxt = H.apply_extract(still_open, extract, CF.instant(as_of), "patient_id", PATIENT_TRACKED_COLUMNS, observation=obs)
+    lake.commit_version(nxt, "silver", HISTORY_TABLE, as_of, after=current.path, partition_by=["is_current"])
     m = obs.get
     return ExtractResult(as_of, int(m.get(H.CHANGED, 0)), int(m.get(H.NEW, 0)), int(m.get(H.UNCHANGED, 0)), True)
 
 
 def load_history(lake: Lake, snapshots: DataFrame, time_col: str = "snapshot_at") -> list[ExtractResult]:
-    """Apply every extract in time order, writing the history after each one.
+    """Apply every extract not applied before in time order, writing the history after each one.
 
     The changed, new and unchanged counts of each applied extract are recorded in the
     load counts table (one write at the end of the load).
     """
     results = []
+    current = lake.current_version("silver", HISTORY_TABLE)
+    series = current.path.rsplit("/", 1)[0] if current else None
+    applied = {v.as_of for v in lake.versions("silver", HISTORY_TABLE) if v.path.rsplit("/", 1)[0] == series}
     for i, as_of in enumerate(extract_times(snapshots, time_col)):
+        if as_of in applied:
+            results.append(ExtractResult(as_of, 0, 0, 0, False))
+            continue
         results.append(apply_one(lake, extract_rows(snapshots, as_of, time_col), as_of, f"extract-{i:04d}"))
     counts = [
-        (str(r.as_of), metric, value)
+        (str(CF.utc(r.as_of)), metric, value)
         for r in results
         if r.applied
         for metric, value in (("changed", r.changed), ("new", r.new), ("unchanged", r.unchanged))
@@ -132,13 +132,13 @@ def history_in_one_pass(snapshots: DataFrame, time_col: str = "snapshot_at") ->
     )
 
 
-def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
-    """Register a masked projection of patient rows as a view and return it.
+def masked(patients: DataFrame) -> DataFrame:
+    """Patient rows for readers who may not see personal data.
 
     Names keep their first character followed by a fixed mask, dates of birth become a
-    fixed date; nulls stay null.  The unmasked rows are left as they are.
+    fixed date; nulls stay null.
     """
-    masked = patients.select(
+    return patients.select(
         "patient_id",
         CF.mask_name("first_name").alias("first_name"),
         CF.mask_name("last_name").alias("last_name"),
@@ -147,5 +147,9 @@ def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str
         "state",
         "plan_id",
     )
-    masked.createOrReplaceTempView(view_name)
+
+
+def publish_masked_view(spark: SparkSession, patients: DataFrame, view_name: str = "patients_masked") -> DataFrame:
+    """Register masked patient rows as a view of this session and return it; the unmasked rows are left as they are."""
+    masked(patients).createOrReplaceTempView(view_name)
     return spark.table(view_name)

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlake import functions as CF
 from claimlake.operators import marks as M
 from claimlake.schemas import LOAD_COUNTS_SCHEMA, MARK_SCHEMA, RUN_LOG_SCHEMA
 from claimlake.session import new_run_id
@@ -91,11 +92,11 @@ def seed_marks(lake: Lake, marks: DataFrame) -> None:
 
 
 def current_mark_value(lake: Lake, entity: str) -> _dt.datetime:
-    """The entity's current mark (the seed when it has none): one aggregate row."""
-    return M.current_mark(read_marks(lake), entity).collect()[0][0]
+    """The entity's current mark in UTC (the seed when it has none): one aggregate row."""
+    return CF.utc(M.current_mark(read_marks(lake), entity).select(F.unix_micros("last_watermark_utc")).first()[0])
 
 
-def advance_mark(lake: Lake, entity: str, new_value: Column | _dt.datetime, succeeded: bool = True) -> bool:
+def advance_mark(lake: Lake, entity: str, new_value: Column | _dt.datetime | int, succeeded: bool = True) -> bool:
     """Record a new mark for an entity after a load; nothing is recorded for a failed load.
 
     The appended value is the greater of the current mark and ``new_value``, so the mark
@@ -103,14 +104,10 @@ def advance_mark(lake: Lake, entity: str, new_value: Column | _dt.datetime, succ
     """
     if not succeeded:
         return False
-    spark = lake.spark
-    value = new_value if isinstance(new_value, Column) else F.lit(new_value).cast("timestamp")
     current = M.current_mark(read_marks(lake), entity)
-    row = current.select(
-        F.lit(entity).alias("entity_name"),
-        F.greatest(F.col("last_watermark_utc"), value).alias("last_watermark_utc"),
-        F.current_timestamp().alias("recorded_at"),
+    later = current.select(F.unix_micros(F.greatest("last_watermark_utc", CF.instant(new_value)))).first()[0]
+    row = lake.spark.range(1).select(
+        F.lit(entity).alias("entity_name"), CF.instant(later).alias("last_watermark_utc"), F.current_timestamp().alias("recorded_at")
     )
-    # The new row is computed from the table it is appended to: materialise it first.
-    lake.append(spark.createDataFrame(row.collect(), MARK_SCHEMA), "ops", MARKS)
+    lake.append(row, "ops", MARKS)
     return True

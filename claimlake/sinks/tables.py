@@ -1,12 +1,18 @@
 """Table storage: a lake of Parquet tables in bronze, silver and gold layers.
 
-Tables are folders of Parquet files under one root.  Writes go through the
-DataFrame writer, so Spark does the parallel, fault-tolerant I/O; reads are
-``spark.read.parquet`` so filters and column pruning reach the scan.
+Tables that are replaced are written as a new version in a folder of its own.  It becomes the
+table only when a row of the version log points to it, so a write that fails leaves the old
+version as it was, and several tables can change together.  Tables that only grow, like landed
+files and logs, are plain folders.  Writes go through the DataFrame writer, so Spark does the
+parallel, fault-tolerant I/O, and filters and column selections reach the scans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +22,7 @@ from claimlake import session as _session
 
 LAYERS = ("bronze", "silver", "gold", "ops")
 
-# Append-only log of committed table versions: (layer, table_name, path, committed_at).
+# Append-only log of committed table versions, one row each.
 VERSION_LOG = "table_versions"
 VERSION_LOG_SCHEMA = T.StructType(
     [
@@ -29,12 +35,28 @@ VERSION_LOG_SCHEMA = T.StructType(
 )
 
 
+@dataclass(frozen=True)
+class Version:
+    """One version of a table; ``as_of`` is the time it describes, in microseconds since 1970 (UTC)."""
+
+    layer: str
+    table: str
+    path: str
+    as_of: int | None = None
+
+
 class Lake:
-    """A set of layered tables under one root folder."""
+    """A set of layered tables under one root folder.
+
+    An object sees the versions that were current when it first looked, and those it has
+    written itself, so what it reads from several tables belongs together.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._seen: list[Version] | None = None
+        self._held: list[Version] | None = None  # written but not yet current, while tables change together
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str) -> "Lake":
@@ -46,9 +68,14 @@ class Lake:
             raise ValueError(f"unknown layer {layer!r}")
         return f"{self.root}/{layer}/{table}"
 
+    def location(self, layer: str, table: str) -> str:
+        """The folder that holds a table's current rows."""
+        current = self.current_version(layer, table)
+        return current.path if current else self.path(layer, table)
+
     def read(self, layer: str, table: str, schema: T.StructType | None = None) -> DataFrame:
         """Read a table; a table never written reads as empty when a schema is given."""
-        path = self.path(layer, table)
+        path = self.location(layer, table)
         return self.spark.read.parquet(path) if schema is None else self.read_path(path, schema)
 
     def exists(self, layer: str, table: str) -> bool:
@@ -69,12 +96,11 @@ class Lake:
             return self.spark.createDataFrame([], schema)
 
     def overwrite(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
-        """Replace a table's rows and schema.  Reruns with the same input are idempotent."""
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
-        return self.path(layer, table)
+        """Replace a table's rows and schema, once all of ``df`` is written; returns the new folder.
+
+        Reruns with the same input are idempotent.  Readers of the old version keep its files.
+        """
+        return self.commit_version(df, layer, table, partition_by=partition_by)
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: list[str] | None = None) -> str:
         """Create the table on first use and append afterwards."""
@@ -84,51 +110,73 @@ class Lake:
         writer.parquet(self.path(layer, table))
         return self.path(layer, table)
 
+    @contextmanager
+    def together(self) -> Iterator["Lake"]:
+        """A lake whose replaced tables all become current at the end of the block, or none if it fails.
+
+        Within the block the lake it gives reads the new versions, and everybody else the old ones.
+        Blocks inside a block are part of it.
+        """
+        if self._held is not None:
+            yield self
+            return
+        change = Lake(self.spark, self.root)
+        change._seen, change._held = list(self._versions()), []
+        yield change
+        self._make_current(change._held)
+
     def commit_version(
-        self, df: DataFrame, layer: str, table: str, as_of=None, after: str | None = None, partition_by: list[str] | None = None
+        self,
+        df: DataFrame,
+        layer: str,
+        table: str,
+        as_of: int | None = None,
+        after: str | None = None,
+        partition_by: list[str] | None = None,
     ) -> str:
         """Write a new version of a table to its own folder, then make it current.
 
-        The rows go to a fresh version folder first (staging); the version becomes
-        current only when one pointer row is appended to the ``ops`` version log, so a
-        failure at any point leaves the previous version current and whole.  ``after`` is
-        the folder of the version that this one builds upon: both then lie in one series,
-        and readers can take rows from each.  Without it a new series starts.  ``as_of``
-        (the time the version describes) is recorded with the pointer.
+        ``after`` is the folder of the version that this one builds upon: both then lie in one
+        series, and readers can take rows from each.  Without it a new series starts.
         """
         version = _session.new_run_id()
-        series = after.rsplit("/", 1)[0] if after else f"{self.path(layer, table)}/series={version}"
+        series = after.rsplit("/", 1)[0] if after else f"{self.path(layer, table)}.versions/series={version}"
         path = f"{series}/version={version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        pointer = self.spark.createDataFrame(
-            [(layer, table, path, as_of)], "layer string, table_name string, path string, as_of timestamp"
-        ).select("layer", "table_name", "path", F.current_timestamp().alias("committed_at"), "as_of")
-        self.append(pointer, "ops", VERSION_LOG)
+        self._make_current([Version(layer, table, path, as_of)])
         return path
 
-    def current_version(self, layer: str, table: str) -> tuple[str, object] | None:
-        """(folder, as_of) of the table's latest committed version, or None: one small aggregate."""
-        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
-        row = (
-            log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
-            .agg(F.max_by(F.struct("path", "as_of"), "committed_at").alias("v"))
-            .collect()
-        )
-        if not row or row[0]["v"] is None:
-            return None
-        return row[0]["v"]["path"], row[0]["v"]["as_of"]
-
-    def committed_times(self, layer: str, table: str) -> set:
-        """The ``as_of`` times of all committed versions of a table."""
-        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
-        own = log.filter((F.col("layer") == layer) & (F.col("table_name") == table))
-        return {r[0] for r in own.select("as_of").distinct().collect()}
-
-    def committed_paths(self, layer: str, table: str, series: str) -> list[str]:
-        """The folders of all committed versions in one series."""
-        log = self.read("ops", VERSION_LOG, VERSION_LOG_SCHEMA)
-        own = log.filter((F.col("layer") == layer) & (F.col("table_name") == table) & F.col("path").startswith(f"{series}/"))
-        return sorted(r[0] for r in own.select("path").distinct().collect())
+    def _make_current(self, versions: list[Version]) -> None:
+        """Point to new versions, with one file in the log, so that all of them appear at once."""
+        if self._held is not None:
+            self._held += versions
+        elif versions:
+            rows = self.spark.createDataFrame(
+                [(v.layer, v.table, v.path, v.as_of) for v in versions], "layer string, table_name string, path string, as_of long"
+            )
+            pointers = rows.withColumn("as_of", F.timestamp_micros("as_of")).withColumn("committed_at", F.current_timestamp())
+            self.append(pointers.select(*VERSION_LOG_SCHEMA.names).coalesce(1), "ops", VERSION_LOG)
+        self._seen = [*self._versions(), *versions]
+
+    def _versions(self) -> list[Version]:
+        """All committed versions, oldest first; read once, as there is one row per table and run."""
+        if self._seen is None:
+            log = self.read_path(self.path("ops", VERSION_LOG), VERSION_LOG_SCHEMA).orderBy("committed_at")
+            rows = log.select("layer", "table_name", "path", F.unix_micros("as_of")).collect()
+            self._seen = [Version(*r) for r in rows]
+        return self._seen
+
+    def versions(self, layer: str, table: str) -> list[Version]:
+        """The committed versions of a table, oldest first."""
+        return [v for v in self._versions() if (v.layer, v.table) == (layer, table)]
+
+    def current_version(self, layer: str, table: str) -> Version | None:
+        """The table's latest committed version, if it has any."""
+        return next(reversed(self.versions(layer, table)), None)
+
+    def tables(self, layer: str) -> list[str]:
+        """The names of all replaceable tables of a layer."""
+        return sorted({v.table for v in self._versions() if v.layer == layer})

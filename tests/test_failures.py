@@ -40,7 +40,7 @@ def test_an_unreadable_table_is_no_empty_table(spark, scratch):
 def test_a_retry_after_landing_moves_the_mark_and_counts_the_landed_rows(spark, scratch, tiny_tables):
     t = TableFolder(spark, tiny_tables)
     landing = t.read("fills_raw")
-    lake = Lake(spark, f"{scratch}/retry")
+    lake = Lake(spark, f"{scratch}/retry-after-landing")
     P.land_new_files(lake, landing, runs.current_mark_value(lake, "fills"))  # the run that failed after this step
     result = P.incremental_fills_load(lake, landing, t.read("formulary_drugs"), t.read("prescriber_roster"))
     newest = landing.agg(F.max("_file_modified_at")).first()[0]
