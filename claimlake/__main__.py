@@ -13,7 +13,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from claimlake.jobs.common import LASTING_LAKE_CONF
-from claimlake.jobs import events, fills, gold, labels, marts, model, patients
+from claimlake.jobs import events, fills, gold, labels, lake, marts, model, patients
 
 JOBS = {
     "dedupe_by_key": fills.dedupe_raw_fills,
@@ -79,6 +79,14 @@ JOBS = {
     "pos_event_stream_dedupe": events.event_dedupe,
     "event_status_hourly_stream": events.hourly_status,
     "event_status_reconcile": events.status_reconcile,
+    "medication_adherence": marts.medication_adherence,
+    "opioid_benzodiazepine_overlap": marts.opioid_benzodiazepine_overlap,
+    "rejection_resolution": marts.rejection_resolution,
+    "plan_cost_per_member": marts.plan_cost_per_member,
+    "lake_refresh_cycle": lake.refresh_cycle,
+    "refresh_failure_recovery": lake.refresh_recovery,
+    "claims_report_pack": lake.report_pack,
+    "masked_claims_publish": lake.masked_claims,
     "reject_risk_model": model.reject_risk,
 }
 

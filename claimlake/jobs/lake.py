@@ -19,6 +19,7 @@ from claimlake.plans import reports
 from claimlake.session import stored
 from claimlake.sinks import catalog
 from claimlake.sinks.tables import Lake
+from claimlake.sources.tables import table_scan
 
 
 def refresh_cycle(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,4 +126,4 @@ def masked_claims(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = new_lake(spark, "masked_claims_publish")
     patients = stored(H.current_rows(PP.history_in_one_pass(t.read("patient_snapshots"))))
     lake.overwrite(_masked_claims(gold_fact(t), patients), "gold", "claims_masked")
-    return spark.table(catalog.publish(spark, "claims_masked", lake.location("gold", "claims_masked")))
+    return table_scan(spark, catalog.publish(spark, "claims_masked", lake.location("gold", "claims_masked")))

@@ -307,12 +307,23 @@ FROM (SELECT *, CASE WHEN json_valid(payload) AND json_type(payload) = 'OBJECT'
 
 EVENT_INGEST = PARSED_EVENTS
 
-EVENT_DEDUPE = f"""
+# The first copy of each event id.
+DISTINCT_EVENTS = f"""
 SELECT event_id, event_type, fill_id, pharmacy_id, status, event_timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_seq) AS rn
   FROM ({PARSED_EVENTS}) WHERE event_id IS NOT NULL AND event_timestamp IS NOT NULL) WHERE rn = 1
 """
 
+# The same without messages more than 7 days behind an earlier one.
+EVENT_DEDUPE = f"""
+SELECT event_id, event_type, fill_id, pharmacy_id, status, event_timestamp FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_seq) AS rn FROM (
+    SELECT *, max(event_timestamp) OVER (ORDER BY event_seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ahead
+    FROM ({PARSED_EVENTS}))
+  WHERE event_id IS NOT NULL AND event_timestamp IS NOT NULL AND (ahead IS NULL OR event_timestamp >= ahead - INTERVAL 7 DAY))
+WHERE rn = 1
+"""
+
 HOURLY_STATUS = f"""
 SELECT pharmacy_id, date_trunc('hour', event_timestamp) AS window_start,
   count(*) FILTER (WHERE status = 'APPROVED') AS approved, count(*) FILTER (WHERE status = 'REJECTED') AS rejected,
@@ -327,7 +338,7 @@ WITH claims AS (
 SELECT e.event_id, e.fill_id, e.status, c.fill_id IS NOT NULL AS fill_found,
   CASE c.rej WHEN 1 THEN 'REJECTED' WHEN 0 THEN 'APPROVED' END AS claim_status,
   e.status = CASE c.rej WHEN 1 THEN 'REJECTED' WHEN 0 THEN 'APPROVED' END AS agrees
-FROM ({EVENT_DEDUPE}) e LEFT JOIN claims c ON e.fill_id = c.fill_id
+FROM ({DISTINCT_EVENTS}) e LEFT JOIN claims c ON e.fill_id = c.fill_id
 """
 
 QUALITY_PROFILE = f"""

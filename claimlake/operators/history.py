@@ -76,14 +76,6 @@ def classify_changes(incoming: DataFrame, current: DataFrame, key: str, hash_col
     return joined.withColumn("class", cls).drop("__ck", "__chash")
 
 
-def detect_changes(
-    incoming: DataFrame, current: DataFrame, key: str, hash_col: str = HASH
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(changed, new, unchanged) incoming rows, from one classification plan."""
-    classified = classify_changes(incoming, current, key, hash_col)
-    return tuple(classified.filter(F.col("class") == c).drop("class") for c in (CHANGED, NEW, UNCHANGED))
-
-
 def apply_extract(
     history: DataFrame,
     extract: DataFrame,

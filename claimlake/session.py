@@ -28,8 +28,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints, made the SparkContext's checkpoint folder.
 
     ``spark.checkpoint.dir`` (the folder the cluster names) when the session has it;
-    otherwise a ``_checkpoints`` folder under the lake root, which lives in the
-    configured lake or warehouse location, never in a machine-local temporary folder.
+    otherwise a ``_checkpoints`` folder under the lake root.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or f"{lake_root(spark)}/_checkpoints"
     spark.sparkContext.setCheckpointDir(path)
@@ -46,8 +45,8 @@ def lake_root(spark: SparkSession) -> str:
     """Root folder of the bronze, silver and gold tables.
 
     ``claimlake.lake.root`` when set; else a folder under the shared checkpoint folder
-    (``spark.checkpoint.dir``); else one under the session's warehouse folder, the
-    location the cluster configures for managed tables.
+    (``spark.checkpoint.dir``).  With neither, a session on a single machine uses its warehouse
+    folder, and one on a cluster raises an error, as other machines might not see that folder.
     """
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
@@ -55,6 +54,8 @@ def lake_root(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None)
     if shared:
         return shared.rstrip("/") + "/claimlake"
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/claimlake"
 
 

@@ -85,14 +85,15 @@ def test_a_backlog_in_many_files_loses_no_event(spark, scratch):
         F.lit("claim_adjudicated").alias("event_type"), F.lit("f").alias("fill_id"), F.lit("p").alias("pharmacy_id"),
         F.lit("APPROVED").alias("status"),
         F.timestamp_seconds(1_735_689_600 + (F.col("id") % 1000) * 7200).alias("event_timestamp"),  # over 80 days
+        F.col("id").alias("event_seq"),
     )
     bronze = f"{scratch}/backlog/bronze"
     rows.repartition(12).write.parquet(bronze)
     for part in os.listdir(bronze)[:6]:
         os.utime(f"{bronze}/{part}", (1_600_000_000, 1_600_000_000))  # files with an old time count too
     events = SE.stream_of_table(spark, bronze, rows.schema)
-    SE.dedupe_events(events, f"{scratch}/backlog/silver", f"{scratch}/backlog/side", f"{scratch}/backlog/state")
-    silver = spark.read.parquet(f"{scratch}/backlog/silver")
+    SE.sort_events(events, f"{scratch}/backlog/silver", f"{scratch}/backlog/state")
+    silver = SE.EventTable(spark, f"{scratch}/backlog/silver").events()
     assert silver.columns == EVENT_COLUMNS
     assert silver.count() == silver.select("event_id").distinct().count() == 1000
 

@@ -115,7 +115,7 @@ def test_closed_versions_are_stored_once(spark, scratch):
     lake = Lake(spark, f"{scratch}/history-closed")
     PP.load_history(lake, _snapshots(spark))
     closed = PP.read_history(lake).where("NOT is_current").count()
-    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{lake.path('silver', PP.HISTORY_TABLE)}")
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(*[v.path for v in lake.versions("silver", PP.HISTORY_TABLE)])
     assert closed > 0 and stored.where("effective_end_date IS NOT NULL").count() == closed
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -71,24 +73,73 @@ def test_dedupe_across_batches_and_side_output(spark, scratch):
         return df.schema
 
     s = land(batch1, "a")
-    SE.dedupe_events(SE.stream_of_table(spark, bronze, s), f"{base}/silver", f"{base}/side", f"{base}/ck")
+    SE.sort_events(SE.stream_of_table(spark, bronze, s), f"{base}/silver", f"{base}/ck")
     land(batch2, "b")
-    SE.dedupe_events(SE.stream_of_table(spark, bronze, s), f"{base}/silver", f"{base}/side", f"{base}/ck")
-    silver = sorted(r.event_id for r in spark.read.parquet(f"{base}/silver").collect())
-    assert silver == ["e0", "e2"]
-    assert spark.read.parquet(f"{base}/side").count() == 1
-
-    gold = f"{base}/gold"
-    silver_df = spark.read.parquet(f"{base}/silver")
-    SE.hourly_counts_stream(SE.stream_of_table(spark, f"{base}/silver", silver_df.schema), gold, f"{base}/ck-gold")
-    emitted = spark.read.parquet(gold) if os.path.exists(gold) else spark.createDataFrame([], "pharmacy_id string, window_start timestamp, approved bigint, rejected bigint, events bigint")
-    final = sorted(tuple(r) for r in SE.close_open_windows(silver_df, emitted).collect())
-    assert final == [
+    SE.sort_events(SE.stream_of_table(spark, bronze, s), f"{base}/silver", f"{base}/ck")
+    table = SE.EventTable(spark, f"{base}/silver")
+    assert sorted(r.event_id for r in table.events().collect()) == ["e0", "e2"]
+    assert table.of_kind(SE.MALFORMED).count() == 1 and table.of_kind(SE.REPEATED).count() == 1
+    assert sorted(tuple(r) for r in table.all_windows().collect()) == [
         ("H1", dt.datetime(2024, 1, 1, 10), 1, 0, 1),
         ("H2", dt.datetime(2024, 1, 2, 11), 0, 1, 1),
     ]
 
 
+def made_up_messages(count=300):
+    """Messages of a month, some repeated, some up to twelve days behind, some without id or time."""
+    rng = random.Random(3)
+    rows, copies = [], []
+    for seq in range(count):
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(hours=2.4 * seq) - dt.timedelta(days=rng.choice([0] * 6 + [3, 12]), minutes=rng.randrange(90))
+        row = (f"e{seq}", "claim_adjudicated", f"F{seq}", rng.choice(["H1", "H2", None]), rng.choice(["APPROVED", "REJECTED", None]), at)
+        if copies and rng.random() < 0.3:
+            row = rng.choice(copies)
+        elif rng.random() < 0.1:
+            row = (None, *row[1:]) if rng.random() < 0.5 else (*row[:5], None)
+        else:
+            copies.append(row)
+        rows.append((seq, *row))
+    return rows
+
+
+def kinds_one_by_one(rows):
+    """The kind of each message, found by going through all of them in order."""
+    kinds, seen, greatest = {}, set(), None
+    for seq, event_id, *_, at in rows:
+        if event_id is None or at is None:
+            kinds[seq] = SE.MALFORMED
+        elif greatest and at < greatest - dt.timedelta(days=7):
+            kinds[seq] = SE.LATE
+        else:
+            kinds[seq] = SE.REPEATED if event_id in seen else SE.EVENT
+            seen.add(event_id)
+        greatest = max(filter(None, (greatest, at)), default=None)
+    return kinds
+
+
+def test_events_and_windows_do_not_depend_on_the_batches(spark, scratch, monkeypatch):
+    monkeypatch.setattr(SE, "STRETCH", 16)
+    rows = made_up_messages()
+    kinds = kinds_one_by_one(rows)
+    assert set(kinds.values()) == {SE.EVENT, SE.REPEATED, SE.LATE, SE.MALFORMED}
+    windows = Counter((r[4], r[6].replace(minute=0, second=0)) for r in rows if kinds[r[0]] == SE.EVENT)
+    schema = "event_seq long, event_id string, event_type string, fill_id string, pharmacy_id string, status string, event_timestamp timestamp"
+    cuts = {
+        "one": [rows],
+        "in order": [rows[:40], rows[40:41], rows[41:200], rows[200:]],
+        # One batch is held up, and another is read twice, as after a stop before its commit was noted.
+        "out of order": [rows[:100], rows[180:], rows[100:180], rows[180:]],
+    }
+    for name, batches in cuts.items():
+        table = SE.EventTable(spark, f"{scratch}/cuts/{name.replace(' ', '-')}")
+        for batch in batches:
+            table.add(spark.createDataFrame(batch, schema))
+        assert {r.event_seq: r.kind for r in table.messages().collect()} == kinds, name
+        counted = table.all_windows().collect()
+        assert {(r.pharmacy_id, r.window_start): r.events for r in counted} == windows and len(counted) == len(windows), name
+        assert table.closed_windows().count() > 0.5 * len(windows)
+
+
 def _write_csv(path, header, rows, mtime):
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
