@@ -28,7 +28,7 @@ from claimlake.llm.shared import settle
 #: Words whose ids a task remembers; it starts anew beyond that.
 REMEMBERED_WORDS = 1_000_000
 #: A letter and the marks that end its word, which a tokenizer that ignores case and space keeps apart.
-WORD_AND_MARKS = r"([a-zà-ÿ])([.,;:!?#$%&*]+) "
+WORD_AND_MARKS = r"([a-zà-öø-ÿ])([.,;:!?#$%&*]+) "
 
 
 class WordTokenizer:
