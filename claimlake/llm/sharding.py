@@ -49,14 +49,33 @@ def _range_of(bounds: list[tuple[int, int]]) -> Column:
     return F.when(block == 0, 0).otherwise((block - 1) * step + below(inside))
 
 
+def _placed_groups(rows: DataFrame, count: int, total: int, shards: int) -> tuple[list[tuple[int, int]], list[float]]:
+    """Shards for the texts that fill over a hundredth of one, and the bytes that these leave free in each shard.
+
+    There are at most two hundred such texts for each shard.  The largest go first, each into the emptiest
+    shard.  One that fits into none whole gets the shard -1 and has to be split.
+    """
+    groups = rows.groupBy("text_hash").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    large = groups.where((F.col("bytes") * 100 * shards > total) | (F.col("n") * 100 * shards > count)).collect()
+    free, placed = [total / shards] * shards, []
+    for g in sorted(large, key=lambda g: (-g["bytes"], g["text_hash"])):
+        emptiest = max(range(shards), key=free.__getitem__)
+        if g["n"] > 1 and g["bytes"] > free[emptiest] + total / shards / 100:
+            placed.append((g["text_hash"], -1))
+            continue
+        free[emptiest] -= g["bytes"]
+        placed.append((g["text_hash"], emptiest))
+    return placed, free
+
+
 def assign_shards(docs: DataFrame, shards: int = 8, rows_per_range: int = 500_000, least_ranges: int = 256) -> DataFrame:
     """The shard of every document and its place there, with shards of nearly equal size.
 
     ``docs`` needs ``doc_id`` and ``text``.  Returns one row per input row: ``doc_id``,
     ``size`` (bytes of the text plus one), ``text_crc32``, ``shard`` (from 0) and ``slot``
-    (from 0, without gaps in each shard).  Equal texts share a shard, unless together they
-    hold over a hundredth of a shard's share and lie across its end.  A null text is placed
-    like an empty one.  An empty table gives an empty result.
+    (from 0, without gaps in each shard).  Equal texts share a shard, unless they fill so much
+    of one that the sizes could not be balanced.  A null text is placed like an empty one.  An
+    empty table gives an empty result.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
@@ -68,38 +87,34 @@ def assign_shards(docs: DataFrame, shards: int = 8, rows_per_range: int = 500_00
     rows = settle(rows.withColumn("spread", F.xxhash64(F.monotonically_increasing_id())))
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
     ranges = max(least_ranges, count // rows_per_range)
+    large, free = _placed_groups(rows, count, total, shards)
+    fixed = docs.sparkSession.createDataFrame(large, "text_hash long, fixed int")
     ranged = rows.withColumn("range", _range_of(_boundaries(rows, max(count, 1), total, ranges, 40)))
+    # Texts with a shard of their own take no room in the order by which the others are dealt out.
+    ranged = ranged.join(F.broadcast(fixed), "text_hash", "left").withColumn("room", F.when(F.col("fixed") >= 0, 0).otherwise(F.col("size")))
 
     order = Window.partitionBy("range").orderBy("text_hash", "spread")
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
     placed = settle(
-        ranged.withColumns({"end": F.sum("size").over(so_far), "nth": F.row_number().over(order)})
-        .withColumn("begin", F.col("end") - F.col("size"))
-        .withColumns(
-            {
-                "group_begin": F.first("begin").over(Window.partitionBy("range", "text_hash").orderBy("spread")),
-                "group_size": F.sum("size").over(Window.partitionBy("range", "text_hash")),
-            }
-        )
+        ranged.withColumn("begin", F.sum("room").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("room"))
+        .withColumn("group_begin", F.first("begin").over(Window.partitionBy("range", "text_hash").orderBy("spread")))
+        .drop("text_hash")
     )
     earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # one row per range
-    offsets = (
-        placed.groupBy("range")
-        .agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-        .select(
-            "range",
-            F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("bytes_before"),
-            F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("rows_before"),
-        )
+    offsets = placed.groupBy("range").agg(F.sum("room").alias("room")).select(
+        "range", F.coalesce(F.sum("room").over(earlier), F.lit(0)).alias("before")
     )
-    whole = F.col("group_size") * 100 * shards <= total
-    start = F.col("bytes_before") + F.when(whole, F.col("group_begin")).otherwise(F.col("begin"))
+    start = F.col("before") + F.when(F.col("fixed").isNull(), F.col("group_begin")).otherwise(F.col("begin"))
+    ends = F.array(*[F.lit(float(sum(free[: i + 1]))) for i in range(shards - 1)]).cast("array<double>")
     sharded = placed.join(F.broadcast(offsets), "range").select(
-        "doc_id", "size", "text_crc32",
-        F.floor(start * shards / F.lit(total)).cast("int").alias("shard"),
-        (F.col("rows_before") + F.col("nth")).alias("place"),
+        "doc_id", "size", "text_crc32", "range", "spread",
+        F.when(F.col("fixed") >= 0, F.col("fixed")).otherwise(F.size(F.filter(ends, lambda end: end <= start))).alias("shard"),
+    )
+    # Places in a shard: those of its rows in earlier ranges come first.
+    before = Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sharded.groupBy("shard", "range").agg(F.count("*").alias("n")).select(
+        "shard", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first")
     )
-    firsts = sharded.groupBy("shard").agg(F.min("place").alias("first"))
-    return sharded.join(F.broadcast(firsts), "shard").select(
-        "doc_id", "size", "text_crc32", "shard", (F.col("place") - F.col("first")).alias("slot")
+    nth = F.row_number().over(Window.partitionBy("range", "shard").orderBy("spread"))
+    return sharded.withColumn("nth", nth).join(firsts, ["shard", "range"]).select(
+        "doc_id", "size", "text_crc32", "shard", (F.col("first") + F.col("nth") - 1).alias("slot")
     )
