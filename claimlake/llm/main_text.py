@@ -29,6 +29,7 @@ UNSEEN = re.compile(
     r"|<(noscript|template|svg|iframe|textarea|select|object)\b[^>]*>(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>)?",
     re.I | re.S,
 )
+ROOMY = re.compile(r"<(?:svg|iframe|textarea|select|object)\b", re.I)
 TAG = re.compile(r"(<[!/?a-zA-Z](?:[^<>\"']++|\"[^\"<>]*+\"|'[^'<>]*+'|[\"'])*+>?)")
 NAME = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)")
 INLINE = frozenset(
@@ -42,15 +43,16 @@ ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"
 LISTS = frozenset("ul ol dl table".split())
 ASIDE = frozenset("nav footer aside form menu dialog button header".split())
 ASIDE_WORD = re.compile(
-    r"ads?|advert\w*|banner|sidebar|side|menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|notices?|consent|"
+    r"ads?|advert\w*|banner|sidebar|side|\w*menu|nav\w*|breadcrumbs?|footer|masthead|cookies?|notices?|consent|"
     r"gdpr|popup|modal|overlay|newsletter|subscri\w*|social|shar(?:e|ing)|related|recommend\w*|promo\w*|sponsor\w*|"
-    r"comments?|commentlist|respond|replies|disqus|widget|toolbar|pag(?:er|ination)|login|signup|search|alert",
+    r"comments?|commentlist|respond|replies|disqus|widgets?|toolbar|pag(?:er|ination)|login|signup|search|alert",
     re.I,
 )
 #: Words that may stand beside those in a name; with any other, as in "no-sidebar", the name says something else.
 PLACE_WORD = re.compile(
     r"site|main|page|primary|secondary|top|bottom|left|right|global|post|entry|article|bar|box|list|links?|items?|"
-    r"section|area|block|wrap(?:per)?|container|inner|outer|\d*",
+    r"section|area|block|wrap(?:per)?|container|inner|outer|posts|articles|readers?|users?|threads?|form|title|text|wp|slot|units?|"
+    r"google|leaderboard|policy|privacy|collapse|trail|buttons?|icons?|\d*",
     re.I,
 )
 #: Menus and comments may well be longer than a short article.
@@ -80,6 +82,11 @@ def _aside_share(name: str, tag: str, in_article: bool) -> float:
     return max(shares, default=0) or (0.5 if re.search(r"\shidden(?=[\s>=])", tag) else 0)
 
 
+def _in_place_of(unseen: re.Match) -> str:
+    """What stays of something unseen: a space for an element that takes up room on the page, else nothing."""
+    return " " if ROOMY.match(unseen[0]) else ""
+
+
 def lines_of(html: str) -> tuple[list[tuple[str, int]], list[int], list[bool]]:
     """The text of each block in page order, with a number for the element that holds it.
 
@@ -111,7 +118,7 @@ def lines_of(html: str) -> tuple[list[tuple[str, int]], list[int], list[bool]]:
             if opened[i][0] in within:
                 return
 
-    for part in TAG.split(UNSEEN.sub(" ", html)):
+    for part in TAG.split(UNSEEN.sub(_in_place_of, html)):
         match = NAME.match(part) if part.startswith("<") else None
         if match is None:
             if not part.startswith(("<!", "<?", "</")):

@@ -214,6 +214,40 @@ def test_shards_are_balanced_and_gapless(spark, texts):
     assert sharding.assign_shards(corpus(spark, [])).count() == 0
 
 
+def test_equal_texts_share_a_shard_unless_that_breaks_the_balance(spark):
+    rng = random.Random(7)
+    single = [" ".join(words(rng, rng.randint(5, 80))) for _ in range(400)]
+    copies = [t for i in range(12) for t in [" ".join(words(rng, 60 + i))] * rng.choice([2, 5, 20])]
+    hot = [" ".join(words(rng, 50))] * 400  # about a third of all bytes: more than a shard
+    texts = single + copies + hot + [""] * 300
+    rows = sharding.assign_shards(corpus(spark, texts), 8).collect()
+    homes, sizes, slots = {}, Counter(), {}
+    for r in rows:
+        homes.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+        slots.setdefault(r.shard, []).append(r.slot)
+    assert [t for t, home in homes.items() if len(home) > 1] == [hot[0]]
+    assert max(sizes.values()) - min(sizes.values()) < 0.04 * sum(sizes.values()) / 8 + 2 * max(map(len, texts))
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values()) and len(slots) == 8
+
+
+def test_main_text_without_named_asides_and_with_what_they_wrap():
+    names = """reader-comments user-comments comment-thread comment-form comments-title wp-block-comments ad-slot ad-unit google-ad
+        leaderboard-ad related-posts related-articles recommended-articles cookie-policy cookie-banner-text privacy-notice notice-text
+        mainmenu navbar-collapse breadcrumb-trail footer-widgets share-buttons social-icons""".split()
+    story = "A paragraph that is long enough to be the main text of a page, whatever stands beside it or around it in the markup."
+    for name in names:
+        beside = f"<body><div><p>{story}</p><p>{story}</p><div class='{name}'>Something else that is no part of it</div></div></body>"
+        assert main_text.main_text(beside) == f"{story}\n{story}", name
+        around = f"<body><div class='{name}'><article><p>{story}</p></article></div><footer>(c)</footer></body>"
+        assert main_text.main_text(around) == story, name
+
+
+def test_main_text_of_words_with_comments_inside():
+    text = "These words re<!-- x -->act by 5<!-- -->% to a comment<script>1</script>s and styles, which leave no room between letters."
+    assert main_text.main_text(f"<p>{text}</p>") == "These words react by 5% to a comments and styles, which leave no room between letters."
+
+
 def test_main_text_of_differently_built_pages():
     story = ["A title", "A long paragraph that says a good deal about nothing in particular & goes on.", "Short.", "Another long one, so that the middle of the page is full of text, as it should be."]
     body = "<h1>{}</h1><p>{}</p><p>{}<p>{}</p>".format(*[s.replace("&", "&amp;") for s in story])
