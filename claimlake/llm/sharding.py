@@ -7,6 +7,8 @@ several ranges is subdivided.  Exact sizes of the ranges then place every docume
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _range_of(bounds: list[tuple[int, int]]) -> Column:
     return F.when(block == 0, 0).otherwise((block - 1) * step + below(inside))
 
 
-def _placed_groups(rows: DataFrame, count: int, total: int, shards: int) -> tuple[list[tuple[int, int]], list[float]]:
+def _placed_groups(rows: DataFrame, count: int, total: int, shards: int) -> tuple[list[dict[str, int]], list[float]]:
     """Shards for the texts that fill over a hundredth of one, and the bytes that these leave free in each shard.
 
     There are at most two hundred such texts for each shard.  The largest go first, each into the emptiest
@@ -61,10 +63,10 @@ def _placed_groups(rows: DataFrame, count: int, total: int, shards: int) -> tupl
     for g in sorted(large, key=lambda g: (-g["bytes"], g["text_hash"])):
         emptiest = max(range(shards), key=free.__getitem__)
         if g["n"] > 1 and g["bytes"] > free[emptiest] + total / shards / 100:
-            placed.append((g["text_hash"], -1))
+            placed.append({"text_hash": g["text_hash"], "fixed": -1})
             continue
         free[emptiest] -= g["bytes"]
-        placed.append((g["text_hash"], emptiest))
+        placed.append({"text_hash": g["text_hash"], "fixed": emptiest})
     return placed, free
 
 
@@ -88,7 +90,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, rows_per_range: int = 500_00
     count, total = rows.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(1))).first()
     ranges = max(least_ranges, count // rows_per_range)
     large, free = _placed_groups(rows, count, total, shards)
-    fixed = docs.sparkSession.createDataFrame(large, "text_hash long, fixed int")
+    rows_of_large = F.from_json(F.lit(json.dumps(large)), "array<struct<text_hash: long, fixed: int>>")
+    fixed = docs.sparkSession.range(1).select(F.inline(rows_of_large))
     ranged = rows.withColumn("range", _range_of(_boundaries(rows, max(count, 1), total, ranges, 40)))
     # Texts with a shard of their own take no room in the order by which the others are dealt out.
     ranged = ranged.join(F.broadcast(fixed), "text_hash", "left").withColumn("room", F.when(F.col("fixed") >= 0, 0).otherwise(F.col("size")))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +31,30 @@ def settle_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: The folder for intermediate rows inside a ``scratch`` block.
+_scratch: ContextVar[str | None] = ContextVar("scratch", default=None)
+
+
 def new_folder(spark: SparkSession, name: str) -> str:
     """A name for a folder of this run in the cluster's shared checkpoint folder."""
-    return f"{session.checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{(_scratch.get() or session.checkpoint_dir(spark)).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Intermediate rows written inside the block lie in a folder of their own, which goes at its end.
+
+    What the block computes must be written elsewhere before it ends.
+    """
+    folder = new_folder(spark, "scratch")
+    token = _scratch.set(folder)
+    spark.sparkContext.setCheckpointDir(folder)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        session.checkpoint_dir(spark)
+        discard(spark, folder)
 
 
 def discard(spark: SparkSession, path: str) -> None:

@@ -120,6 +120,43 @@ def test_repeated_passages_of_short_lines_go_whole(spark):
         assert out[i] == (lines if i < len(passages) else [lines[0], lines[-1]])
 
 
+def test_repeated_passages_equal_a_search_of_all_pairs_of_lines(spark):
+    """A line goes if it stood earlier beside an equal neighbour, and such lines in a row have 40 words."""
+    rng = random.Random(10)
+    pool = [[" ".join(words(rng, rng.randint(3, 19), 10**6)) for _ in range(rng.randint(2, 14))] for _ in range(12)]
+    texts = []
+    for _ in range(70):
+        parts = [[" ".join(words(rng, 7, 10**6))] * rng.randint(0, 2) for _ in range(3)]
+        for k in range(2):
+            passage = rng.choice(pool)
+            first = rng.randrange(len(passage))
+            parts.insert(2 * k + 1, passage[first : first + rng.randint(2, 14)])
+        texts.append([line for part in parts for line in part])
+    first = {}
+    for i, lines in enumerate(texts):
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            first.setdefault(pair, (i, k))
+    expected = {}
+    for i, lines in enumerate(texts):
+        again = [False] * (len(lines) + 1)
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            if first[pair] != (i, k):
+                again[k] = again[k + 1] = True
+        kept, run = [], []
+        for line, repeated in zip([*lines, None], again):
+            if repeated:
+                run.append(line)
+                continue
+            kept += run if sum(len(x.split()) for x in run) < 40 else []
+            kept += [line] if line is not None else []
+            run = []
+        expected[i] = "\n".join(kept)
+    docs = corpus(spark, ["\n".join(lines) for lines in texts])
+    assert {r.doc_id: r.text for r in line_chunks.drop_repeated_passages(docs).collect()} == expected
+    found, _ = line_chunks.repeated_lines(docs.withColumn("doc", F.col("doc_id")))
+    assert found.count() > 100 and line_chunks.chunks(docs.withColumn("doc", F.col("doc_id"))).where("key IS NOT NULL").count() > 100
+
+
 def test_odd_texts_pass_the_passage_removal(spark, texts):
     docs = corpus(spark, texts)
     out = {r.doc_id: r for r in line_chunks.drop_repeated_passages(docs.union(docs.limit(3))).collect()}
@@ -364,3 +401,20 @@ def test_pipeline_keeps_columns_and_ends_in_sequences(spark):
         assert left.columns == docs.columns and 0 < left.count() <= docs.count()
         assert stage(spark, docs.limit(0), tables).count() == 0
     assert json.loads(corpus_pipeline.run(spark, tables).limit(1).toJSON().first())["length"] > 0
+
+
+def test_pipeline_keeps_clashing_columns_and_leaves_only_its_result(spark):
+    import corpus_pipeline
+
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    names = ["n_words", "kept", "votes", "_counts", "removed_lines", "row", "doc", "maybe", "fingerprint"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").limit(60)
+    docs = docs.select("*", *[F.concat(F.lit(f"{n} "), F.col("doc_id")).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, tables).collect()
+        assert rows and all(r[n] == f"{n} {r.doc_id}" for r in rows for n in names), name
+    shared = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(shared))
+    assert corpus_pipeline.run(spark, tables).count() > 0
+    new = [n for n in set(os.listdir(shared)) - before if os.listdir(f"{shared}/{n}")]
+    assert len(new) == 1 and new[0].startswith("corpus-")
