@@ -7,23 +7,21 @@ as Parquet to the cluster's shared folder, so a stage never repeats the work of
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlake import session
-from claimlake.llm import decontaminate, line_chunks, queries, rule_votes, simhash
+from claimlake.llm import decontaminate, line_chunks, queries, rule_votes, shared, simhash
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the weighted quality rules keep."""
-    return rule_votes.judge(docs).where("kept").select(docs.columns)
+    """Documents that the weighted quality rules keep, with all their columns, whatever these are called."""
+    rows = docs.select(F.struct("*").alias("row"), "text")
+    return rule_votes.judge(rows, carried=["row"]).where("kept").select("row.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that stood in others before; ``n_chars`` follows the text."""
-    rest = line_chunks.drop_repeated_passages(docs)
+    rest = line_chunks.drop_repeated_passages(docs, counted=False)
     if "n_chars" in docs.columns:
         rest = rest.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rest.select(docs.columns)
@@ -54,11 +52,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table."""
-    docs = queries.table(spark, tables_dir, "documents")
-    folder = f"{session.checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}.parquet"
-        stage(spark, docs, tables_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    """Apply all stages to the ``documents`` table.
+
+    Only the result of the last stage stays in the shared folder.
+    """
+    docs, earlier = queries.table(spark, tables_dir, "documents"), None
+    for _, stage in STAGES:
+        path = shared.new_folder(spark, "corpus")
+        with shared.scratch(spark):
+            stage(spark, docs, tables_dir).write.parquet(path)
+        if earlier:
+            shared.discard(spark, earlier)
+        docs, earlier = spark.read.parquet(path), path
     return docs
