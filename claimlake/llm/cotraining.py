@@ -152,11 +152,12 @@ def _sample(rows: DataFrame, count: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Fit both views on about ``sample`` labelled documents and half as many unlabelled ones.
 
     A document is good if its ``quality`` is 1 and its ``toxic`` is not.  Rows without
     ``quality`` are unlabelled.  The bound keeps what the driver holds independent of the corpus.
+    Returns None if no document is labelled.
     """
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1).otherwise(0)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("y"))
@@ -177,7 +178,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> tuple[np.
     table = rows.mapInArrow(features, "content array<int>, metadata array<int>, y int").toArrow().combine_chunks()
     y = table["y"].to_numpy()
     if not (y >= 0).any():
-        raise ValueError("no labelled document to learn from")
+        return None
     views = []
     for name in ("content", "metadata"):
         column = pa.chunked_array(table[name]).combine_chunks() if isinstance(table[name], list) else table[name]
@@ -214,5 +215,12 @@ def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], thr
 
 
 def classify(docs: DataFrame, labels: DataFrame, sample: int = 12_000, threshold: float = 0.5) -> DataFrame:
-    """Train on a bounded sample of ``labels`` and score every document."""
-    return score(docs, train(docs, labels, sample), threshold)
+    """Train on a bounded sample of ``labels`` and score every document.
+
+    Without any labelled document all scores and ``kept`` are null.  Without documents the result is empty.
+    """
+    model = train(docs, labels, sample)
+    if model is None:
+        unknown = {"content_score": "double", "metadata_score": "double", "good_probability": "double", "kept": "boolean"}
+        return docs.select(F.col("doc_id").cast("long"), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
+    return score(docs, model, threshold)

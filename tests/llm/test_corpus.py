@@ -391,6 +391,13 @@ def test_classifier_on_documents_it_has_not_seen(spark):
     assert cotraining.classify(docs, labels).where("good_probability IS NULL").count() == 0
 
 
+def test_classifier_without_labels_or_documents(spark):
+    docs, labels = corpus(spark, ["some text", None]), spark.createDataFrame([(0, 1, 0)], "doc_id int, quality int, toxic int")
+    rows = cotraining.classify(docs, labels.limit(0)).collect()
+    assert sorted(r.doc_id for r in rows) == [0, 1] and all(r.kept is None and r.good_probability is None for r in rows)
+    assert cotraining.classify(corpus(spark, []), labels).count() == 0
+
+
 def test_pipeline_keeps_columns_and_ends_in_sequences(spark):
     import corpus_pipeline
 
