@@ -83,6 +83,9 @@ JOBS = {
     "opioid_benzodiazepine_overlap": marts.opioid_benzodiazepine_overlap,
     "rejection_resolution": marts.rejection_resolution,
     "plan_cost_per_member": marts.plan_cost_per_member,
+    "claims_lag_triangle": marts.claims_lag_triangle,
+    "generic_switch_savings": marts.generic_switch_savings,
+    "unenrolled_paid_fills": marts.unenrolled_paid_fills,
     "lake_refresh_cycle": lake.refresh_cycle,
     "refresh_failure_recovery": lake.refresh_recovery,
     "claims_report_pack": lake.report_pack,

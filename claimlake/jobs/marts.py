@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimlake.jobs.common import gold_fact, source
 from claimlake.operators import coverage as CV
 from claimlake.operators import marts as MT
+from claimlake.operators import payer as PY
 from claimlake.plans.patients import history_in_one_pass
 
 
@@ -70,3 +71,21 @@ def plan_cost_per_member(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly members, gains, losses and plan-paid cost per member of each health plan."""
     t = source(spark, tables_dir)
     return MT.plan_cost_per_member(gold_fact(t), history_in_one_pass(t.read("patient_snapshots")), t.read("health_plans"))
+
+
+def claims_lag_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's claims and plan cost grew as late and resubmitted claims arrived."""
+    t = source(spark, tables_dir)
+    return PY.claims_lag_triangle(t.read("fills_raw"), t.read("prescriber_roster"))
+
+
+def generic_switch_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each plan would save at list prices by cheaper generics in place of brand drugs."""
+    t = source(spark, tables_dir)
+    return PY.generic_switch_savings(gold_fact(t), t.read("formulary_drugs"))
+
+
+def unenrolled_paid_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paid claims of patients who were not enrolled when the drug was dispensed."""
+    t = source(spark, tables_dir)
+    return PY.unenrolled_paid_fills(gold_fact(t), t.read("patient_snapshots"))

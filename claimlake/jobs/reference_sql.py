@@ -640,6 +640,59 @@ FROM w, LATERAL (
   FROM ({_flagged("(SELECT * FROM fills_raw WHERE w.window_end IS NULL OR _file_modified_at <= w.window_end)")})) t
 """
 
+# The claims known at the end of every month are cleansed anew for each of them.
+CLAIMS_LAG_TRIANGLE = f"""
+WITH r AS (SELECT *, date_trunc('month', {_parse_iso_local('_ingested_at')}) AS received FROM fills_raw),
+latest AS (SELECT max(received) AS m FROM r),
+final AS (
+  SELECT DISTINCT date_trunc('month', fill_date_parsed) AS fill_month
+  FROM ({FLAGGED_FILLS}) WHERE NOT quarantined AND fill_date_parsed IS NOT NULL),
+lags AS (
+  SELECT fill_month, CAST(unnest(range(0, greatest(coalesce(date_diff('month', fill_month, m), 0), 0) + 1)) AS INTEGER) AS lag_months
+  FROM final, latest),
+ends AS (SELECT DISTINCT fill_month + to_months(lag_months) AS known_in FROM lags),
+known AS (
+  SELECT ends.known_in, date_trunc('month', k.fill_date_parsed) AS fill_month, count(*) AS fills, sum(k.plan_paid_amount) AS plan_paid
+  FROM ends, LATERAL ({_flagged("(SELECT * EXCLUDE (received) FROM r WHERE received IS NULL OR received <= ends.known_in)")}) k
+  WHERE NOT k.quarantined GROUP BY ALL),
+grown AS (
+  SELECT l.fill_month, l.lag_months, coalesce(k.fills, 0) AS fills, CAST(coalesce(k.plan_paid, 0) AS DECIMAL(20,2)) AS plan_paid
+  FROM lags l LEFT JOIN known k ON k.fill_month = l.fill_month AND k.known_in = l.fill_month + to_months(l.lag_months))
+SELECT CAST(fill_month AS DATE) AS fill_month, lag_months, fills, plan_paid,
+  CAST(plan_paid AS DOUBLE) / nullif(CAST(max_by(plan_paid, lag_months) OVER (PARTITION BY fill_month) AS DOUBLE), 0) AS completion
+FROM grown
+"""
+
+GENERIC_SWITCH_SAVINGS = f"""
+WITH drugs AS ({ONE_DRUG_PER_CODE}),
+brand AS (
+  SELECT plan_id, ndc, count(*) AS fills, CAST(coalesce(sum(quantity_dispensed) FILTER (WHERE quantity_dispensed > 0), 0) AS BIGINT) AS quantity
+  FROM ({GOLD_FACT}) WHERE {_PAID} AND NOT is_generic GROUP BY ALL),
+cheaper AS (
+  SELECT b.ndc, g.ndc AS replacement_ndc, b.awp_unit_price - g.awp_unit_price AS saved
+  FROM drugs b JOIN drugs g ON g.is_generic AND g.awp_unit_price < b.awp_unit_price
+    AND lower(trim(g.generic_name)) = lower(trim(b.generic_name))
+    AND lower(trim(g.strength)) = lower(trim(b.strength)) AND lower(trim(g.form)) = lower(trim(b.form))
+  QUALIFY row_number() OVER (PARTITION BY b.ndc ORDER BY g.awp_unit_price, g.ndc) = 1)
+SELECT plan_id, brand.ndc, fills, quantity, replacement_ndc, CAST(coalesce(quantity * saved, 0) AS DECIMAL(20,2)) AS savings
+FROM brand LEFT JOIN cheaper ON brand.ndc = cheaper.ndc
+"""
+
+UNENROLLED_PAID_FILLS = f"""
+WITH f AS (
+  SELECT *, fill_date_parsed AT TIME ZONE 'UTC' AS at FROM ({GOLD_FACT})
+  WHERE {_PAID} AND patient_id IS NOT NULL AND fill_date_parsed IS NOT NULL),
+looked AS (
+  SELECT fill_id, patient_id, plan_id, fill_date_parsed, plan_paid_amount,
+    (SELECT max(snapshot_at) FROM patient_snapshots s WHERE s.snapshot_at <= f.at) AS before,
+    (SELECT min(snapshot_at) FROM patient_snapshots s WHERE s.snapshot_at > f.at) AS after,
+    (SELECT max(snapshot_at) FROM patient_snapshots s WHERE s.snapshot_at <= f.at AND s.patient_id = f.patient_id) AS last_listed,
+    (SELECT min(snapshot_at) FROM patient_snapshots s WHERE s.snapshot_at > f.at AND s.patient_id = f.patient_id) AS next_listed
+  FROM f)
+SELECT * EXCLUDE (before, after) FROM looked
+WHERE before IS NOT NULL AND last_listed IS DISTINCT FROM before AND (after IS NULL OR next_listed IS DISTINCT FROM after)
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -702,4 +755,7 @@ BY_JOB = {
     "entity_loads": ENTITY_LOADS,
     "load_run_metrics": RUN_METRICS,
     "batch_replay": BATCH_REPLAY,
+    "claims_lag_triangle": CLAIMS_LAG_TRIANGLE,
+    "generic_switch_savings": GENERIC_SWITCH_SAVINGS,
+    "unenrolled_paid_fills": UNENROLLED_PAID_FILLS,
 }
