@@ -79,6 +79,7 @@ JOBS = {
     "pos_event_stream_dedupe": events.event_dedupe,
     "event_status_hourly_stream": events.hourly_status,
     "event_status_reconcile": events.status_reconcile,
+    "claim_status_stream": events.claim_status,
     "medication_adherence": marts.medication_adherence,
     "opioid_benzodiazepine_overlap": marts.opioid_benzodiazepine_overlap,
     "rejection_resolution": marts.rejection_resolution,

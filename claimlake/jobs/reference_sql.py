@@ -693,6 +693,16 @@ SELECT * EXCLUDE (before, after) FROM looked
 WHERE before IS NOT NULL AND last_listed IS DISTINCT FROM before AND (after IS NULL OR next_listed IS DISTINCT FROM after)
 """
 
+CLAIM_STATUS = f"""
+SELECT fill_id, status, pharmacy_id, event_timestamp AS status_at, events
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY fill_id ORDER BY event_timestamp DESC, event_id DESC, event_seq DESC) AS rn,
+    count(DISTINCT event_id) OVER (PARTITION BY fill_id) AS events
+  FROM ({PARSED_EVENTS})
+  WHERE event_id IS NOT NULL AND fill_id IS NOT NULL AND status IS NOT NULL AND event_timestamp IS NOT NULL)
+WHERE rn = 1
+"""
+
 # Job name -> reference SQL.
 BY_JOB = {
     "dedupe_raw_fills": DEDUPE_RAW_FILLS,
@@ -755,6 +765,7 @@ BY_JOB = {
     "entity_loads": ENTITY_LOADS,
     "load_run_metrics": RUN_METRICS,
     "batch_replay": BATCH_REPLAY,
+    "claim_status": CLAIM_STATUS,
     "claims_lag_triangle": CLAIMS_LAG_TRIANGLE,
     "generic_switch_savings": GENERIC_SWITCH_SAVINGS,
     "unenrolled_paid_fills": UNENROLLED_PAID_FILLS,

@@ -177,6 +177,17 @@ class Lake:
         """The table's latest committed version, if it has any."""
         return next(reversed(self.versions(layer, table)), None)
 
+    def series(self, layer: str, table: str) -> list[Version]:
+        """The versions that lie in one series with the table's latest one, oldest first."""
+        current = self.current_version(layer, table)
+        folder = current.path.rsplit("/", 1)[0] if current else None
+        return [v for v in self.versions(layer, table) if v.path.rsplit("/", 1)[0] == folder]
+
+    def read_series(self, layer: str, table: str, schema: T.StructType | str) -> DataFrame:
+        """The rows of all versions in the table's latest series (empty if it was never written)."""
+        paths = [v.path for v in self.series(layer, table)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def tables(self, layer: str) -> list[str]:
         """The names of all replaceable tables of a layer."""
         return sorted({v.table for v in self._versions() if v.layer == layer})

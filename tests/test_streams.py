@@ -16,6 +16,7 @@ from claimlake.plans import fills as P
 from claimlake.sinks.tables import Lake
 from claimlake.streaming import events as SE
 from claimlake.streaming import files as SF
+from claimlake.streaming import status as ST
 
 MESSAGE_SCHEMA = "event_seq long, enqueued_at timestamp, payload string"
 
@@ -174,3 +175,31 @@ def test_fill_file_stream_loads_each_file_once_even_with_old_mtime(spark, scratc
     assert clean.exceptAll(expected.filter(~F.col("quarantined")).drop("quarantined")).count() == 0
     assert expected.filter(~F.col("quarantined")).drop("quarantined").exceptAll(clean).count() == 0
     assert quarantine.count() == expected.filter(F.col("quarantined")).count()
+
+
+def test_claim_status_does_not_depend_on_order_batches_or_restarts(spark, scratch, monkeypatch):
+    rng = random.Random(8)
+    start = dt.datetime(2024, 1, 1)
+    pick = lambda values: rng.choice(values)
+    rows = [
+        (seq, pick([None, *(f"e{i}" for i in range(60))]), "t", "HOT" if seq % 3 == 0 else pick([None, "F1", "F2"]),
+         pick([None, "H1"]), pick(["APPROVED", "rejected ", None]), start + dt.timedelta(days=rng.randrange(400)), "raw")
+        for seq in range(300)
+    ]
+    schema = "event_seq long, event_id string, event_type string, fill_id string, pharmacy_id string, status string, event_timestamp timestamp, _raw string"
+    good = [r for r in rows if None not in (r[1], r[3], r[5])]
+    expected = set()
+    for fill in {r[3] for r in good}:
+        own = [r for r in good if r[3] == fill]
+        last = max(own, key=lambda r: (r[6], r[1], r[0]))
+        expected.add((fill, last[5], last[4], last[6], len({r[1] for r in own})))
+    monkeypatch.setattr(ST, "MERGE_AFTER", 3)
+    for name, size in (("one", 300), ("many", 60)):
+        root, mixed = f"{scratch}/claim-status-{name}", rng.sample(rows, len(rows))
+        for at in [*range(0, 300, size), 0]:  # the first batch comes twice
+            # A new object each time, as after a restart.
+            ST.ClaimStatusTable(Lake(spark, root)).add(spark.createDataFrame(mixed[at : at + size], schema))
+        table = ST.ClaimStatusTable(Lake(spark, root))
+        found = [tuple(r) for r in table.status().collect()]
+        assert len(found) == len(expected) and set(found) == expected
+        assert sorted(r.event_seq for r in table.unusable().collect()) == [r[0] for r in rows if r not in good]
