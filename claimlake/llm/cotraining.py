@@ -1,7 +1,7 @@
 """A quality classifier whose two views of a document, its content and its metadata, teach each other.
 
-Each view has a classifier of its own.  In every round each classifier labels the unlabelled
-documents it is surest about, and the other one learns from them too.  At the end both are
+Each view has a classifier of its own.  In every round both score all unlabelled documents, and each
+also learns from documents of every source that the other one is sure about.  At the end both are
 calibrated and combined on labelled documents that neither has seen, and score the corpus.
 """
 
@@ -14,13 +14,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimlake.llm.shared import settle_columns
 from claimlake.llm.words import word_hashes
 
 BUCKETS = 1 << 16
 METADATA = ("source", "lang", "n_chars")
+VIEWS = ("content", "metadata")
 
 
 @dataclass
@@ -37,9 +39,25 @@ class Features:
         row = new[self.row]
         return Features(row[row >= 0], self.feature[row >= 0], len(chosen))
 
+    def with_rows(self, others: Features) -> Features:
+        return Features(
+            np.concatenate([self.row, self.rows + others.row]), np.concatenate([self.feature, others.feature]), self.rows + others.rows
+        )
+
     def scores(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, weights[self.feature], self.rows) + weights[-1]
 
+    def lists(self) -> pa.Array:
+        """The features of each row as a list."""
+        order = np.argsort(self.row, kind="stable")
+        ends = np.concatenate(([0], np.cumsum(np.bincount(self.row, minlength=self.rows)))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(self.feature[order].astype(np.int32)))
+
+    @staticmethod
+    def of_lists(lists: pa.Array) -> Features:
+        counts = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+        return Features(np.repeat(np.arange(len(lists)), counts), pc.list_flatten(lists).to_numpy().astype(np.int64), len(lists))
+
 
 def _binned(name: str, values: np.ndarray) -> np.ndarray:
     """A feature for each row that says in which of a few ranges its value lies."""
@@ -118,109 +136,120 @@ def calibrated(scores: np.ndarray, y: np.ndarray, steps: int = 3000) -> np.ndarr
     return np.append(weights[:-1] / spread, weights[-1])
 
 
-def cotrain(
-    views: tuple[Features, Features], y: np.ndarray, rounds: int = 3, sure: float = 0.95, most: float = 0.2
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weights of the two views' classifiers and of their combination.
-
-    ``y`` is 1 (good), 0 (bad) or -1 (unlabelled).  A fifth of the labelled rows is held back
-    for calibration.  In each round a view passes on at most the share ``most`` of the
-    unlabelled rows, those of either class with a probability of at least ``sure``.
-    """
-    labelled, pool = np.flatnonzero(y >= 0), np.flatnonzero(y < 0)
-    held, train = labelled[::5], labelled[np.arange(len(labelled)) % 5 != 0]
-    lessons = [(train, y[train])] * 2
-    for last in [False] * rounds + [True]:
-        weights = [fit(view.take(rows), known) for view, (rows, known) in zip(views, lessons)]
-        if last or not len(pool):
-            break
-        for learner, teacher in ((0, 1), (1, 0)):
-            score = views[teacher].take(pool).scores(weights[teacher])
-            limit = max(np.log(sure / (1 - sure)), np.quantile(np.abs(score), 1 - most))
-            told = np.abs(score) >= limit
-            lessons[learner] = (
-                np.concatenate([train, pool[told]]),
-                np.concatenate([y[train], (score[told] > 0).astype(int)]),
-            )
-    both = np.column_stack([view.take(held).scores(w) for view, w in zip(views, weights)])
-    return weights[0], weights[1], calibrated(both, y[held])
+def viewed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``source``, a ``key`` and the features of both views of every document, from its whole text."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                lists = [content_features(batch.column(3)).lists(), metadata_features(batch).lists()]
+                yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in (0, 1, 2)), *lists], ["doc_id", "source", "key", *VIEWS])
 
-def _sample(rows: DataFrame, count: int) -> DataFrame:
-    """About ``count`` rows, chosen by a hash of ``doc_id``, so that every run takes the same ones."""
-    share = min(1.0, count / max(rows.count(), 1))
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    key = F.xxhash64("doc_id", *METADATA).alias("key")
+    columns = [F.col("doc_id").cast("long"), F.col("source").cast("string"), key, F.col("text").cast("string"), "lang", "n_chars"]
+    return docs.select(*columns).mapInArrow(run, "doc_id long, source string, key long, content array<int>, metadata array<int>")
 
 
-def train(docs: DataFrame, labels: DataFrame, sample: int = 12_000) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
-    """Fit both views on about ``sample`` labelled documents and half as many unlabelled ones.
+def sure_ones(pool: DataFrame, weights: list[np.ndarray], count: int, sure: float) -> DataFrame:
+    """About ``count`` documents of ``pool`` for each view to learn from, about which the other one is sure.
 
-    A document is good if its ``quality`` is 1 and its ``toxic`` is not.  Rows without
-    ``quality`` are unlabelled.  The bound keeps what the driver holds independent of the corpus.
-    Returns None if no document is labelled.
+    All documents are scored.  Those with a probability of at least ``sure`` for either class are taken from
+    all sources in turn, so that a rare source is heard like a frequent one.  Returns ``learner`` (the
+    number of the view), ``y`` and the features.
     """
-    good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1).otherwise(0)
-    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(F.min(good).alias("y"))
-    chosen = _sample(known, sample)
-    taught = docs.join(chosen, "doc_id").select("text", *METADATA, "y")
-    others = _sample(docs.select("doc_id", "text", *METADATA), sample // 2).join(known, "doc_id", "left_anti")
-    rows = taught.unionByName(others.select("text", *METADATA, F.lit(-1).alias("y")))
+    shared = pool.sparkSession.sparkContext.broadcast(weights)
+    limit = np.log(sure / (1 - sure))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = []
-            for x in (content_features(batch.column(0)), metadata_features(batch)):
-                order = np.argsort(x.row, kind="stable")
-                ends = np.concatenate(([0], np.cumsum(np.bincount(x.row, minlength=x.rows)))).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(x.feature[order].astype(np.int32))))
-            yield pa.RecordBatch.from_arrays([*lists, batch.column(batch.num_columns - 1)], ["content", "metadata", "y"])
-
-    table = rows.mapInArrow(features, "content array<int>, metadata array<int>, y int").toArrow().combine_chunks()
-    y = table["y"].to_numpy()
-    if not (y >= 0).any():
+            for teacher, learner in ((0, 1), (1, 0)):
+                score = Features.of_lists(batch.column(2 + teacher)).scores(shared.value[teacher])
+                told = np.flatnonzero(np.abs(score) >= limit)
+                columns = [batch.column(0).take(pa.array(told)), batch.column(1).take(pa.array(told))]
+                y = pa.array((score[told] > 0).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(told), learner, np.int32)), y], ["source", "key", "learner", "y"])
+
+    told = pool.select("source", "key", *VIEWS).mapInArrow(run, "source string, key long, learner int, y int")
+    # Both ranks are limited in every task before rows move, so no source is gathered whole.
+    turn = F.row_number().over(Window.partitionBy("learner", "source").orderBy("key"))
+    place = F.row_number().over(Window.partitionBy("learner").orderBy("turn", "key"))
+    chosen = told.withColumn("turn", turn).where(F.col("turn") <= count).withColumn("place", place).where(F.col("place") <= count)
+    chosen = chosen.select("key", "learner", "y").distinct()
+    return pool.select("key", *VIEWS).join(F.broadcast(chosen), "key").dropDuplicates(["key", "learner"])
+
+
+def _gathered(rows: DataFrame, *others: str) -> tuple[list[Features], list[np.ndarray]]:
+    """The features of a bounded number of rows in both views, and the values of other columns."""
+    table = rows.select(*VIEWS, *others).toArrow()
+    lists = [pa.concat_arrays(table[v].chunks) if table.num_rows else pa.array([], pa.list_(pa.int32())) for v in VIEWS]
+    return [Features.of_lists(x) for x in lists], [table[c].to_numpy() for c in others]
+
+
+def train(
+    rows: DataFrame, sample: int = 12_000, told: int = 6_000, rounds: int = 3, sure: float = 0.95
+) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Weights of the two views' classifiers and of their combination; None if no document is labelled.
+
+    ``rows`` come from :func:`viewed`, with ``y``: 1 (good), 0 (bad) or null (unlabelled).  About ``sample``
+    labelled documents are used, a fifth of them for calibration only.  In each round each view gets
+    up to ``told`` more from the other one (see :func:`sure_ones`).  These bounds keep what the
+    driver holds independent of the corpus.
+    """
+    labelled, pool = rows.where("y IS NOT NULL"), rows.where("y IS NULL")
+    share = min(1.0, sample / max(labelled.count(), 1))
+    chosen = labelled.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    views, (y, _) = _gathered(chosen.orderBy("key"), "y", "key")
+    if not len(y):
         return None
-    views = []
-    for name in ("content", "metadata"):
-        column = pa.chunked_array(table[name]).combine_chunks() if isinstance(table[name], list) else table[name]
-        counts = pc.list_value_length(column).to_numpy()
-        flat = pc.list_flatten(column).to_numpy()
-        views.append(Features(np.repeat(np.arange(len(y)), counts), flat.astype(np.int64), len(y)))
-    return cotrain((views[0], views[1]), y)
+    held = np.arange(len(y)) % 5 == 0
+    own = [view.take(np.flatnonzero(~held)) for view in views]
+    weights = [fit(x, y[~held]) for x in own]
+    for _ in range(rounds):
+        lessons, (learner, answer) = _gathered(sure_ones(pool, weights, told, sure), "learner", "y")
+        weights = [
+            fit(x.with_rows(lesson.take(np.flatnonzero(learner == i))), np.concatenate([y[~held], answer[learner == i]]))
+            for i, (x, lesson) in enumerate(zip(own, lessons))
+        ]
+    both = np.column_stack([view.take(np.flatnonzero(held)).scores(w) for view, w in zip(views, weights)])
+    return weights[0], weights[1], calibrated(both, y[held])
 
 
-def score(docs: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], threshold: float = 0.5) -> DataFrame:
+def score(rows: DataFrame, model: tuple[np.ndarray, np.ndarray, np.ndarray], threshold: float = 0.5) -> DataFrame:
     """``doc_id``, the ``content_score`` and ``metadata_score`` (log-odds), ``good_probability`` and ``kept``.
 
-    ``kept`` tells whether the probability that the document is good reaches
-    ``threshold``.  One row per input row; null texts and metadata count as missing.
+    ``kept`` tells whether the probability that the document is good reaches ``threshold``.  One row per row
+    of ``rows``, which come from :func:`viewed`.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         content, metadata, combined = shared.value
-        for whole in batches:
-            for at in range(0, whole.num_rows, 1000):
-                batch = whole.slice(at, 1000)
-                a = content_features(batch.column(1)).scores(content)
-                b = metadata_features(batch).scores(metadata)
-                p = 1 / (1 + np.exp(-np.clip(combined[0] * a + combined[1] * b + combined[2], -30, 30)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(a), pa.array(b), pa.array(p), pa.array(p >= threshold)],
-                    ["doc_id", "content_score", "metadata_score", "good_probability", "kept"],
-                )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *METADATA).mapInArrow(
+        for batch in batches:
+            a, b = (Features.of_lists(batch.column(i)).scores(w) for i, w in ((1, content), (2, metadata)))
+            p = 1 / (1 + np.exp(-np.clip(combined[0] * a + combined[1] * b + combined[2], -30, 30)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(a), pa.array(b), pa.array(p), pa.array(p >= threshold)],
+                ["doc_id", "content_score", "metadata_score", "good_probability", "kept"],
+            )
+
+    return rows.select("doc_id", *VIEWS).mapInArrow(
         run, "doc_id long, content_score double, metadata_score double, good_probability double, kept boolean"
     )
 
 
-def classify(docs: DataFrame, labels: DataFrame, sample: int = 12_000, threshold: float = 0.5) -> DataFrame:
-    """Train on a bounded sample of ``labels`` and score every document.
+def classify(docs: DataFrame, labels: DataFrame, sample: int = 12_000, told: int = 6_000, threshold: float = 0.5) -> DataFrame:
+    """Train on ``labels`` and on what the views tell each other, and score every document.
 
-    Without any labelled document all scores and ``kept`` are null.  Without documents the result is empty.
+    A document is good if its ``quality`` is 1 and its ``toxic`` is not.  Rows without ``quality`` are unlabelled,
+    and one of several labels that says bad prevails.  Null texts and metadata count as missing.  Without any labelled document all
+    scores and ``kept`` are null.  Without documents the result is empty.  See :func:`train` for the two bounds.
     """
-    model = train(docs, labels, sample)
+    good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1).otherwise(0)
+    known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("y"))
+    rows = settle_columns(viewed(docs).join(known, "doc_id", "left"))
+    model = train(rows, sample, told)
     if model is None:
         unknown = {"content_score": "double", "metadata_score": "double", "good_probability": "double", "kept": "boolean"}
-        return docs.select(F.col("doc_id").cast("long"), *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
-    return score(docs, model, threshold)
+        return rows.select("doc_id", *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])
+    return score(rows, model, threshold)

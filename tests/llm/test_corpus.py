@@ -391,6 +391,21 @@ def test_classifier_on_documents_it_has_not_seen(spark):
     assert cotraining.classify(docs, labels).where("good_probability IS NULL").count() == 0
 
 
+def test_views_learn_from_every_source(spark):
+    """All unlabelled documents are asked, and a source with five of them is heard beside one with thousands."""
+    docs = spark.range(3000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") < 5, "rare").otherwise("frequent").alias("source"),
+        F.lit("en").alias("lang"), F.lit(9).alias("n_chars"), F.lit("fine words").alias("text"),
+    )
+    rows = cotraining.viewed(docs)
+    weights = [np.zeros(cotraining.BUCKETS + 1) for _ in range(2)]
+    weights[0][-1] = 5.0  # the content view is sure that all are good, the metadata view knows nothing
+    told = cotraining.sure_ones(rows, weights, 20, 0.95).collect()
+    assert {(r.learner, r.y) for r in told} == {(1, 1)} and len({r.key for r in told}) == len(told) == 20
+    rare = {r.key for r in rows.where("source = 'rare'").collect()}
+    assert rare <= {r.key for r in told}
+
+
 def test_classifier_without_labels_or_documents(spark):
     docs, labels = corpus(spark, ["some text", None]), spark.createDataFrame([(0, 1, 0)], "doc_id int, quality int, toxic int")
     rows = cotraining.classify(docs, labels.limit(0)).collect()
