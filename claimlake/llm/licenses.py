@@ -132,8 +132,17 @@ def _spaced(pattern: str) -> re.Pattern:
 
 
 #: What may begin a sentence of ``PATTERNS`` or a notice.
-PATTERN_START = re.compile(r"\b(?:licen[sc]ed|released|distributed|available|published|covered|names? of|to the extent|redistribute)\b")
+PATTERN_START = re.compile(
+    r"\b(?:licen[sc]ed|released|distributed|available|published|covered|names? of|to the extent|redistribute)\b"
+    r"|\blicen[sc]e identifier\b|^licen[sc]e\b|\bpublic licen[sc]e$|^apache licen[sc]e$"
+)
 NOTICE = _spaced(r"\b(?:licen[sc]ed|released|distributed|available|published|covered) under (?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?")
+#: What turns a notice into its opposite, right before it.
+NEGATION = re.compile(r"\b(?:not(?! only)|never|no longer|cannot|nor|\w+n t)(?:\s+\w+){0,2}\s+$")
+#: A line that gives the licence after a colon, like "License: MIT" or "SPDX-License-Identifier: MIT".
+TAG = _spaced(r"(?:.*\bspdx licen[sc]e identifier|licen[sc]e) (?:the )?")
+#: The title of a whole licence text, whose version has a date.
+TITLE = _spaced(r"(?=(?:gnu|apache|mozilla)\b[a-z ]* licen[sc]e version [\d ]+ [a-z]+ \d{4}\b)")
 _END = r"(?: licen[sc]e\b|(?=\n|$))"
 #: Licences by the names that notices give them.
 NAMES = {
@@ -182,9 +191,14 @@ def _worded(parts: list[str], raw: list[str]) -> tuple[str, int] | None:
         match = pattern.search(text)
         if match and match.start() <= len(parts[0]):
             return name, text.count("\n", 0, match.end()) + 1
+    if label := (TAG.match(text) if ":" in raw[0] else None) or TITLE.match(text):
+        if found := _named(text, label.end(), " ".join(raw)):
+            return f"notice {found[0]}", text.count("\n", 0, found[1]) + 1
     for match in NOTICE.finditer(text):
         if match.start() > len(parts[0]):
             break
+        if NEGATION.search(text, 0, match.start()):
+            continue
         if found := _named(text, match.end(), " ".join(raw)):
             return f"notice {found[0]}", text.count("\n", 0, found[1]) + 1
     return None
@@ -255,7 +269,7 @@ def scan(docs: DataFrame) -> DataFrame:
     """The licences stated in each document: ``doc_id``, ``license``, ``kind``, ``first_part``, ``last_part``.
 
     One row per statement, so a document may have several rows or none.  Null texts state
-    nothing; repeated rows are scanned one by one.
+    nothing; repeated rows are scanned one by one.  Without documents the result is empty.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

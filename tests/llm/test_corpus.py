@@ -362,6 +362,31 @@ def test_licences_with_names_and_in_other_words():
     assert licenses.licences("The book was published under MIT Press rules, available under the name of its author.") == []
 
 
+def test_licence_labels_titles_and_denials(spark):
+    stated = {
+        "// SPDX-License-Identifier: MIT\nint main() {}": "MIT",
+        "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "Name: tool\nLicense: Apache-2.0\nAuthor: Jo": "Apache-2.0",
+        "licence: BSD-3-Clause": "BSD-3-Clause",
+        "  GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble": "GPL-3.0-only",
+        "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999": "LGPL-2.1-only",
+        "Apache License\nVersion 2.0, January 2004": "Apache-2.0",
+        "This is not only fun but licensed under the MIT License.": "MIT",
+    }
+    for text, licence in stated.items():
+        assert [f[0] for f in licenses.licences(text)] == [licence], text
+    silent = [
+        "It is not licensed under the MIT License.", "The code isn't released under the MIT license.", "It can never be distributed under the MIT License.",
+        "License: see the office.", "License plates: MIT students collect them.", None, "",
+    ]
+    for text in silent:
+        assert licenses.licences(text) == [], text
+    texts = [*stated, *silent, next(iter(stated))]
+    rows = licenses.scan(corpus(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in rows) == [*enumerate(stated.values()), (len(texts) - 1, "MIT")]
+    assert licenses.scan(corpus(spark, [])).count() == 0
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     changes = spark.sql("""SELECT list, pattern, action, timestamp(at) AS changed_at FROM VALUES
         ('spam', 'bad.org', 'add', '2024-01-10'), ('spam', 'bad.org', 'remove', '2024-03-01'),
