@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from claimlake.operators import cleanse as C
 from claimlake.operators import marks as M
+from claimlake.operators.dedupe import repeated_keys
 from claimlake.plans import runs
 from claimlake.schemas import CLEAN_FILL_SCHEMA, RAW_FILL_SCHEMA
 from claimlake.session import stored
@@ -24,6 +25,8 @@ BRONZE_FILLS = "fact_fills_raw"
 # Clean and quarantined claims, one table partitioned by ``quarantined``: its
 # ``quarantined=false`` folder is the clean fills table, ``quarantined=true`` the quarantine.
 FLAGGED_FILLS = "fact_fills"
+# Up to so many resubmitted claims are looked up by every executor (about 100 MB); with more, all claims are shuffled.
+MOST_LOOKED_UP = 4_000_000
 
 
 @dataclass
@@ -42,9 +45,13 @@ def cleanse_to_silver(lake: Lake, bronze: DataFrame, drugs: DataFrame, prescribe
     partition folders.  Nothing is cached, so the data is never held twice, and both
     tables are replaced together once all rows are written (never an append).  The counts are
     those in the footers of the stored files, so tasks that Spark ran twice don't matter.
+    Claims are mostly submitted once, so the resubmitted ones are found first, and only they are shuffled.
     """
     known = stored(C.distinct_keys(prescribers, "prescriber_id"))
-    flagged = C.cleanse(bronze, drugs, known, unique_prescribers=True)
+    repeated = stored(repeated_keys(bronze, ["fill_id"]))
+    flagged = C.cleanse(
+        bronze, drugs, known, unique_prescribers=True, repeated=repeated if repeated.count() <= MOST_LOOKED_UP else None
+    )
     lake.overwrite(flagged, "silver", FLAGGED_FILLS, partition_by=["quarantined"])
     clean_rows, quarantined_rows = read_clean(lake).count(), read_quarantine(lake).count()
     return CleanseCounts(bronze.count(), clean_rows + quarantined_rows, clean_rows, quarantined_rows)
