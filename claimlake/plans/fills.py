@@ -120,8 +120,14 @@ def land_new_files(lake: Lake, landing: DataFrame, old_mark, upper_mark=None) ->
     # Only files newer than the mark can have been landed by an unfinished earlier run;
     # the time filter lets the bronze scan skip everything older.
     already = M.files_between(read_bronze(lake), old_mark, upper_mark).select("_source_file").distinct()
-    to_land = candidates.join(already, "_source_file", "left_anti").select(*RAW_FILL_SCHEMA.fieldNames())
-    lake.append(to_land, "bronze", BRONZE_FILLS)
+    # Rows are compared with the landed files only if an earlier run landed some of the files but not all.
+    to_land = candidates
+    if not already.isEmpty():
+        to_land = candidates.join(already, "_source_file", "left_anti")
+        if candidates.select("_source_file").distinct().join(already, "_source_file", "left_anti").isEmpty():
+            to_land = None
+    if to_land is not None:
+        lake.append(to_land.select(*RAW_FILL_SCHEMA.fieldNames()), "bronze", BRONZE_FILLS)
     summary = (
         M.files_between(read_bronze(lake), old_mark, upper_mark)
         .groupBy("_source_file")

@@ -75,6 +75,17 @@ def test_incremental_retry_lands_nothing_twice(spark, scratch, tiny_tables):
     assert result.files_landed == files and result.rows_clean + result.rows_quarantined == result.distinct_fills
 
 
+def test_a_retry_writes_no_landed_file_again(spark, scratch, tiny_tables):
+    lake, landing = Lake(spark, f"{scratch}/retry-files"), source(spark, tiny_tables).read("fills_raw")
+    half = landing.filter(F.crc32("_source_file") % 2 == 0)
+    P.land_new_files(lake, half, SEED)
+    files = P.read_bronze(lake).inputFiles()
+    P.land_new_files(lake, half, SEED)
+    assert P.read_bronze(lake).inputFiles() == files
+    P.land_new_files(lake, landing, SEED)  # an earlier run landed only some of these
+    assert P.read_bronze(lake).count() == landing.count()
+
+
 def test_failed_load_logs_real_error_and_keeps_mark(spark, scratch, tiny_tables):
     t = source(spark, tiny_tables)
     lake = Lake(spark, f"{scratch}/failure")
