@@ -15,10 +15,11 @@ from claimlake.functions.parsing import (
     parse_timestamp_formats,
     utc,
 )
-from claimlake.functions.text import mask_date, mask_name, row_hash, row_hash_null_safe, spread_nulls
+from claimlake.functions.text import fingerprint, mask_date, mask_name, row_hash, row_hash_null_safe, spread_nulls
 
 __all__ = [
     "date_key",
+    "fingerprint",
     "instant",
     "mask_date",
     "mask_name",

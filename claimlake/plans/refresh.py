@@ -56,15 +56,18 @@ def table_changes(old: DataFrame | None, new: DataFrame, keys: list[str]) -> Dat
     """One row with the size of ``new`` and how many keys were inserted, updated and deleted since ``old``.
 
     A key is updated if any other column differs, null being equal to null.  Rows are compared
-    by digests, so a table is shuffled by key without its columns.
+    by digests, so a table is shuffled by key without its columns; a first version is only counted.
     """
+    if old is None:
+        size, none = F.count(F.lit(1)), F.lit(0).cast("long")
+        return new.agg(size.alias("row_count"), size.alias("inserted"), none.alias("updated"), none.alias("deleted"))
     rest = [c for c in new.columns if c not in keys]
 
     def digests(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], CF.row_hash_null_safe(*rest).alias(name))
+        return df.select(*[F.col(k).alias(f"{name}_{k}") for k in keys], CF.fingerprint(*rest).alias(name))
 
     same = [F.col(f"before_{k}").eqNullSafe(F.col(f"after_{k}")) for k in keys]
-    both = digests(new.limit(0) if old is None else old, "before").join(digests(new, "after"), same, "full_outer")
+    both = digests(old, "before").join(digests(new, "after"), same, "full_outer")
     before, after = F.col("before"), F.col("after")
     return both.agg(
         F.count(after).alias("row_count"),

@@ -93,6 +93,14 @@ def test_table_changes_count_keys(spark):
     assert tuple(R.table_changes(None, new, ["id"]).first()) == (4, 4, 0, 0)
 
 
+def test_a_first_version_is_counted_without_moving_rows(spark):
+    rows = spark.range(10).selectExpr("id", "IF(id < 5, 'a', NULL) AS x", "IF(id < 5, NULL, 'a') AS y")
+    assert "SinglePartition" in (plan := R.table_changes(None, rows, ["id"])._jdf.queryExecution().toString())
+    assert "hashpartitioning" not in plan
+    swapped = rows.selectExpr("id", "y AS x", "x AS y")  # a null that changes its place is a change
+    assert tuple(R.table_changes(rows, swapped, ["id"]).first()) == (10, 0, 10, 0)
+
+
 def test_reports_come_from_stored_gold_and_run_again(spark, scratch, tiny_tables):
     summary = {r.report_name: (r.row_count, r.fills_covered) for r in JL.report_pack(spark, tiny_tables).collect()}
     fills = common.gold_fact(common.source(spark, tiny_tables)).count()
