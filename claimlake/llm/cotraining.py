@@ -151,10 +151,10 @@ def viewed(docs: DataFrame) -> DataFrame:
     return docs.select(*columns).mapInArrow(run, "doc_id long, source string, key long, content array<int>, metadata array<int>")
 
 
-def sure_ones(pool: DataFrame, weights: list[np.ndarray], count: int, sure: float) -> DataFrame:
+def sure_ones(pool: DataFrame, weights: list[np.ndarray], count: int, sure: float, labelled: DataFrame | None = None) -> DataFrame:
     """About ``count`` documents of ``pool`` for each view to learn from, about which the other one is sure.
 
-    All documents are scored.  Those with a probability of at least ``sure`` for either class are taken from
+    All documents are scored, and those with a ``key`` in ``labelled`` are left out.  Those with a probability of at least ``sure`` for either class are taken from
     all sources in turn, so that a rare source is heard like a frequent one.  Returns ``learner`` (the
     number of the view), ``y`` and the features.
     """
@@ -171,6 +171,8 @@ def sure_ones(pool: DataFrame, weights: list[np.ndarray], count: int, sure: floa
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(told), learner, np.int32)), y], ["source", "key", "learner", "y"])
 
     told = pool.select("source", "key", *VIEWS).mapInArrow(run, "source string, key long, learner int, y int")
+    if labelled is not None:
+        told = told.join(labelled, "key", "left_anti")
     # Both ranks are limited in every task before rows move, so no source is gathered whole.
     turn = F.row_number().over(Window.partitionBy("learner", "source").orderBy("key"))
     place = F.row_number().over(Window.partitionBy("learner").orderBy("turn", "key"))
@@ -187,18 +189,19 @@ def _gathered(rows: DataFrame, *others: str) -> tuple[list[Features], list[np.nd
 
 
 def train(
-    rows: DataFrame, sample: int = 12_000, told: int = 6_000, rounds: int = 3, sure: float = 0.95
+    rows: DataFrame, labelled: DataFrame, sample: int = 12_000, told: int = 6_000, rounds: int = 3, sure: float = 0.95
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Weights of the two views' classifiers and of their combination; None if no document is labelled.
 
-    ``rows`` come from :func:`viewed`, with ``y``: 1 (good), 0 (bad) or null (unlabelled).  About ``sample``
+    ``rows`` come from :func:`viewed`; ``labelled`` has the ``key`` of each labelled one and ``y``: 1 (good) or
+    0 (bad).  Only features of documents to learn from are moved between machines.  About ``sample``
     labelled documents are used, a fifth of them for calibration only.  In each round each view gets
     up to ``told`` more from the other one (see :func:`sure_ones`).  These bounds keep what the
     driver holds independent of the corpus.
     """
-    labelled, pool = rows.where("y IS NOT NULL"), rows.where("y IS NULL")
     share = min(1.0, sample / max(labelled.count(), 1))
     chosen = labelled.where(F.pmod(F.xxhash64("key", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30)))
+    chosen = rows.join(F.broadcast(chosen.distinct()), "key")
     views, (y, _) = _gathered(chosen.orderBy("key"), "y", "key")
     if not len(y):
         return None
@@ -206,7 +209,7 @@ def train(
     own = [view.take(np.flatnonzero(~held)) for view in views]
     weights = [fit(x, y[~held]) for x in own]
     for _ in range(rounds):
-        lessons, (learner, answer) = _gathered(sure_ones(pool, weights, told, sure), "learner", "y")
+        lessons, (learner, answer) = _gathered(sure_ones(rows, weights, told, sure, labelled), "learner", "y")
         weights = [
             fit(x.with_rows(lesson.take(np.flatnonzero(learner == i))), np.concatenate([y[~held], answer[learner == i]]))
             for i, (x, lesson) in enumerate(zip(own, lessons))
@@ -247,8 +250,9 @@ def classify(docs: DataFrame, labels: DataFrame, sample: int = 12_000, told: int
     """
     good = F.when((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) != 1), 1).otherwise(0)
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(good).alias("y"))
-    rows = settle_columns(viewed(docs).join(known, "doc_id", "left"))
-    model = train(rows, sample, told)
+    rows = settle_columns(viewed(docs))
+    labelled = settle_columns(rows.select("doc_id", "key").join(known, "doc_id").select("key", "y"))
+    model = train(rows, labelled, sample, told)
     if model is None:
         unknown = {"content_score": "double", "metadata_score": "double", "good_probability": "double", "kept": "boolean"}
         return rows.select("doc_id", *[F.lit(None).cast(t).alias(c) for c, t in unknown.items()])

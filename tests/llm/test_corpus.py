@@ -431,6 +431,21 @@ def test_views_learn_from_every_source(spark):
     assert rare <= {r.key for r in told}
 
 
+def test_classifier_writes_features_where_they_are_made(spark, monkeypatch):
+    """Labels are joined without moving the features of the whole corpus."""
+    plans, write = [], cotraining.settle_columns
+
+    def noted(df):
+        if "content" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df)
+
+    monkeypatch.setattr(cotraining, "settle_columns", noted)
+    labels = spark.createDataFrame([(0, 1, 0), (1, 0, 0)], "doc_id int, quality int, toxic int")
+    assert cotraining.classify(corpus(spark, ["fine words", "dreadful words", "words"]), labels).count() == 3
+    assert plans and not any("Exchange" in p for p in plans)
+
+
 def test_classifier_without_labels_or_documents(spark):
     docs, labels = corpus(spark, ["some text", None]), spark.createDataFrame([(0, 1, 0)], "doc_id int, quality int, toxic int")
     rows = cotraining.classify(docs, labels.limit(0)).collect()
