@@ -32,6 +32,8 @@ LANE = 256
 PAIRS = 4096
 #: Bits for an id of the second tokenizer in the number of a pair of ids.
 ID_BITS = 20
+#: Bits for the place of a pair in its block, as long as Spark's arrays can be.
+AT_BITS = 31
 
 Table = tuple[np.ndarray, np.ndarray]
 
@@ -135,7 +137,10 @@ def written_groups(
 
 
 class Aligner:
-    """Aligns the texts of a task, given the definitions of both tokenizers."""
+    """Aligns the texts of a task, given the definitions of both tokenizers.
+
+    At the end of a ``with`` block it forgets the pieces of these texts, as Python processes outlive their tasks.
+    """
 
     def __init__(self, definition: str, model: bytes):
         self.encoder = encoder(definition, special=False, model=model)
@@ -145,6 +150,13 @@ class Aligner:
             raise ValueError("a tokenizer has too many tokens")
         self.words = np.array([f"{i}{mark}" for i in range(most) for mark in ",|;"], dtype=object)
 
+    def __enter__(self) -> Aligner:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.encoder.forget()
+        pa.default_memory_pool().release_unused()
+
     def _tokens(self, texts: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
         """Which texts both tokenizers give back, and the ids and bounds of those by tokenizer."""
         spaced = pc.binary_join_element_wise(" ", texts, "")
@@ -202,14 +214,15 @@ def _blocks(docs: DataFrame, definition: str, model: bytes, digests: bool) -> Da
     """Stored blocks of aligned documents; ``groups`` holds digests of the groups instead of their text if wanted."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, number = Aligner(definition, model), TaskContext.get().partitionId() << 32
-        for whole in batches:
-            for batch in portions(whole, 1, 2_500_000):
-                row = aligner.align(batch.column(0), batch.column(1), number)
-                number += 1
-                if digests:
-                    row["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in row["groups"]]
-                yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
+        number = TaskContext.get().partitionId() << 32
+        with Aligner(definition, model) as aligner:
+            for whole in batches:
+                for batch in portions(whole, 1, 2_500_000):
+                    row = aligner.align(batch.column(0), batch.column(1), number)
+                    number += 1
+                    if digests:
+                        row["groups"] = [hashlib.sha256(g.encode()).hexdigest() if g else "" for g in row["groups"]]
+                    yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
 
     types = {"long": pa.int64(), "array<long>": pa.list_(pa.int64()), "array<string>": pa.list_(pa.string()), "binary": pa.binary()}
     schema = pa.schema([(name, types[kind]) for name, kind in (f.split() for f in BLOCKS.split(", "))])
@@ -226,7 +239,7 @@ def pair_counts(blocks: DataFrame) -> DataFrame:
     )
     first = F.shiftright("pair", ID_BITS)
     most = counts.groupBy(first.alias("a")).agg(F.max("n").alias("most"))
-    return settle(counts.withColumn("a", first).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best")))
+    return counts.withColumn("a", first).join(most, "a").select("pair", "n", (F.col("n") == F.col("most")).alias("best"))
 
 
 def align(docs: DataFrame, definition: str, model: bytes, digests: bool = False) -> DataFrame:
@@ -246,8 +259,10 @@ def align(docs: DataFrame, definition: str, model: bytes, digests: bool = False)
     blocks = _blocks(docs, definition, model, digests)
     counts = pair_counts(blocks)
     wanted = blocks.select("block", F.posexplode("pairs").alias("at", "pair")).join(counts, "pair")
-    # One row per distinct pair in a block, whose size is bounded, so these lists are too.
-    answers = wanted.groupBy("block").agg(F.collect_list(F.struct("at", "n", "best")).alias("answers"))
+    # One row per distinct pair in a block, whose size is bounded, so these lists are too.  Each answer is one
+    # number, negative for the best: structs would take several times the memory.
+    answer = (F.col("n") * F.lit(1 << AT_BITS) + F.col("at")) * F.when(F.col("best"), -1).otherwise(1)
+    answers = wanted.groupBy("block").agg(F.collect_list(answer).alias("answers"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,10 +271,10 @@ def align(docs: DataFrame, definition: str, model: bytes, digests: bool = False)
                 docs, size = len(row["doc_ids"]), row["size"].as_py()
                 n_best = count_sum = np.zeros(docs, np.int64)
                 if size:
-                    answer = row["answers"].values
-                    at = answer.field("at").to_numpy()
+                    answer = row["answers"].values.to_numpy()
+                    at = np.abs(answer) & (1 << AT_BITS) - 1
                     n, best = np.empty((2, len(at)), np.int64)
-                    n[at], best[at] = answer.field("n").to_numpy(), answer.field("best").to_numpy(zero_copy_only=False)
+                    n[at], best[at] = np.abs(answer) >> AT_BITS, answer < 0
                     of, place, times = (
                         np.frombuffer(pa.decompress(row[name].as_buffer(), size * int(kind[-1]), "zstd"), kind)
                         for name, kind in (("of", "<u4"), ("place", "<i4"), ("times", "<i8"))

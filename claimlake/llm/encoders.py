@@ -45,9 +45,10 @@ class Encoder:
     def __init__(self, *tokenizers: tuple[Callable[[list[str]], list[list[int]]], str]):
         self.encode = [encode for encode, _ in tokenizers]
         self.uncut = "|".join([CUT, *(pattern for _, pattern in tokenizers)])
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give back the memory of all remembered pieces."""
         self.known: dict[str, int] = {}
         self.characters = 0
         self.pools = [(np.empty(0, np.uint32), np.empty(0, np.int64)) for _ in self.encode]
@@ -65,7 +66,7 @@ class Encoder:
         """The numbers under which ``words`` are remembered, after tokenising those not known yet."""
         distinct = words.to_numpy(zero_copy_only=False).tolist()
         if self.characters > REMEMBERED:
-            self._forget()
+            self.forget()
         new = [w for w in distinct if w not in self.known]
         self.characters += sum(map(len, new))
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))

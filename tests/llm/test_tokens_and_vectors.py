@@ -100,6 +100,14 @@ def test_alignment_equals_brute_force(spark, texts, tokenizers):
     assert alignment.align(documents(spark, []), definition, model).count() == 0
 
 
+def test_a_finished_task_remembers_no_texts(texts, tokenizers):
+    """Python processes outlive their tasks, and later steps need the memory."""
+    with alignment.Aligner(*tokenizers[:2]) as aligner:
+        aligner.align(pa.array(range(len(texts))), pa.array(texts, pa.string()), 0)
+        assert aligner.encoder.known
+    assert not aligner.encoder.known
+
+
 def test_large_groups_are_counted_by_distinct_ids():
     rng = np.random.default_rng(1)
     a, b = rng.integers(0, 9, 300), rng.integers(0, 9, 200)
