@@ -123,7 +123,7 @@ def write(docs: DataFrame, definition: str, path: str, end_id: int = 0, segment:
             return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in zip(row, SCHEMA.types)], schema=SCHEMA)
 
         for whole in batches:
-            for batch in portions(whole, 1):
+            for batch in portions(whole, 1, 8_000_000):
                 ((ids, bounds),) = tokenizer.ids(batch.column(1))
                 for doc, first, last in zip(batch.column(0).to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                     doc_ids.append(doc)

@@ -58,6 +58,26 @@ def test_pieces_give_the_ids_of_whole_texts(texts, tokenizers, special):
             assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == expected
 
 
+def test_a_full_memory_keeps_the_frequent_pieces(tokenizers, monkeypatch):
+    definition, _, whole, _ = tokenizers
+    whole.encode_special_tokens = False
+    monkeypatch.setattr(encoders, "REMEMBERED", 2000)
+    encode, uncut = encoders.byte_level(definition, True)
+    asked = Counter()
+
+    def counted(pieces):
+        asked.update(pieces)
+        return encode(pieces)
+
+    encoder = encoders.Encoder((counted, uncut))
+    for n in range(40):
+        texts = [f"so the end comes x{n}y{i}z, the\x00end" if i == 5 else f"so the end comes x{n}y{i}z" for i in range(30)]
+        ((ids, bounds),) = encoder.ids(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.characters == sum(map(len, encoder.known)) < 3000
+    assert [asked[w] for w in ("so", " the", " end", " comes")] == [1] * 4
+
+
 def brute_alignment(texts, definition, whole, pieces):
     """Groups by comparing the byte offsets of all token ends, and links by pairing all tokens of a group."""
     whole.encode_special_tokens = True
